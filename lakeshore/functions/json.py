@@ -31,7 +31,7 @@ def json_kind(text: Column | str, parsed: Column | None = None) -> Column:
     structure is never walked."""
     t = _col(text)
     v = parse(t) if parsed is None else parsed
-    first = F.substring(F.ltrim(F.lit(JSON_SPACE), t), 1, 1)
+    first = F.substring(F.ltrim(t, F.lit(JSON_SPACE)), 1, 1)
     kind = (F.when(first == "{", "OBJECT").when(first == "[", "ARRAY").when(first == '"', "VARCHAR")
             .when(first.isin("t", "f"), "BOOLEAN").when(first == "n", "NULL").otherwise("DOUBLE"))
     return F.when(t.isNull(), F.lit(None).cast("string")).when(v.isNull(), F.lit("INVALID")).otherwise(kind)
