@@ -47,3 +47,57 @@ def moving_average(df: DataFrame, partition: Sequence[str] | str, order: Sequenc
     """Mean of this row and up to n - 1 preceding rows."""
     w = Window.partitionBy(*_keys(partition)).orderBy(*order).rowsBetween(-(n - 1), Window.currentRow)
     return df.withColumn(name, F.avg(column).over(w))
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL matches NULL, keeping the left key columns."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def number_rows_bucketed(df: DataFrame, partition: Sequence[str], bucket: str, within: Sequence[Column],
+                         name: str = "row_num") -> DataFrame:
+    """``row_number()`` over (partition ORDER BY bucket NULLS LAST, within...) without putting a
+    whole partition in one task: rows are numbered inside each (partition, bucket)
+    and shifted by the number of rows in earlier buckets, taken from a running sum
+    over the small table of bucket counts."""
+    keys = list(partition) + [bucket]
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    before = (Window.partitionBy(*partition).orderBy(F.col(bucket).asc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    rn = F.row_number().over(Window.partitionBy(*keys).orderBy(*within))
+    return _join_null_safe(df, offsets, keys).withColumn(name, (F.col("_off") + rn).cast("int")).drop("_off")
+
+
+def moving_average_bucketed(df: DataFrame, partition: Sequence[str], bucket: str, within: Sequence[Column],
+                            column: str, n: int = 3, name: str = "moving_avg") -> DataFrame:
+    """Mean of a row and up to n - 1 preceding rows in (partition ORDER BY bucket,
+    within...) order, computed per (partition, bucket). The rows a bucket needs
+    from earlier buckets (its halo) come from the last n - 1 values of each
+    bucket, so only bounded arrays ever cross bucket boundaries."""
+    keys = list(partition) + [bucket]
+    wb = Window.partitionBy(*keys).orderBy(*within)
+    ranked = df.withColumn("_rn", F.row_number().over(wb)).withColumn(
+        "_size", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+    tails = (ranked.where(F.col("_rn") > F.col("_size") - (n - 1))
+             .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_rn", F.col(column).alias("_v"))))
+                                 .alias("_tail")))
+    prev = Window.partitionBy(*partition).orderBy(F.col(bucket).asc_nulls_last()).rowsBetween(-(n - 1), -1)
+    halos = tails.select(*keys, F.flatten(F.transform(
+        F.array_sort(F.collect_list(F.struct(F.col(bucket).isNull().alias("_null"), F.col(bucket).alias("_b"),
+                                             F.col("_tail"))).over(prev)),
+        lambda x: F.transform(x["_tail"], lambda t: t["_v"]))).alias("_halo"))
+    with_halo = _join_null_safe(ranked, halos, keys, "left")
+    values = [F.col(column)]
+    for k in range(1, n):
+        inside = F.lag(column, k).over(wb)
+        outside = F.try_element_at(F.col("_halo"), -(F.lit(k) - F.col("_rn") + 1))
+        values.append(F.when(F.col("_rn") > k, inside).otherwise(outside))
+    arr = F.filter(F.array(*values), lambda x: x.isNotNull())
+    mean = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x) / F.size(arr)
+    return with_halo.withColumn(name, mean).drop("_rn", "_size", "_halo")

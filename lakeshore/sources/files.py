@@ -32,9 +32,13 @@ def scan_json(spark: SparkSession, path: str, multiline: bool = False, schema: s
     return r.json(path)
 
 
+CSV_WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """CSV with a header; a folder of part files."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    """CSV with a header; a folder of part files. Text is written as it is
+    (Spark would otherwise trim padding on write)."""
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def write_dated_csv(df: DataFrame, root: str, as_of, date_col: str = "as_of_date",
@@ -42,7 +46,7 @@ def write_dated_csv(df: DataFrame, root: str, as_of, date_col: str = "as_of_date
     """One export per run date under ``root/run_date=<date>``; a rerun for the same
     date replaces only that folder (dynamic partition overwrite)."""
     (df.withColumn(partition_col, F.lit(as_of).cast("date"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", "true")
+       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_WRITE_OPTIONS)
        .partitionBy(partition_col).csv(root))
 
 
