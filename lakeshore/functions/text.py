@@ -18,9 +18,12 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+WHITESPACE = " \t\n\u000b\f\r"
+
+
 def strip_spaces(c: Column | str) -> Column:
     """Remove leading and trailing white space of any kind (tabs included)."""
-    return F.regexp_replace(_col(c).cast("string"), r"^\s+|\s+$", "")
+    return F.btrim(_col(c).cast("string"), F.lit(WHITESPACE))
 
 
 def normalize_text(c: Column | str) -> Column:
@@ -46,8 +49,15 @@ def parse_double(c: Column | str) -> Column:
 
 
 def coerce_numeric(df, cols: Iterable[str]):
-    """Convert many text columns to DOUBLE in one projection."""
-    return df.withColumns({c: parse_double(c) for c in cols})
+    """Convert many text columns to DOUBLE with the rules of ``parse_double``.
+
+    The work is split into three narrow projections (trim, validate and cast,
+    reject overflow) so each text is trimmed once and the generated code for a
+    wide table stays small enough to compile."""
+    cols = list(cols)
+    trimmed = df.withColumns({c: strip_spaces(c) for c in cols})
+    cast = trimmed.withColumns({c: F.when(F.col(c).rlike(DECIMAL_TEXT), F.col(c).try_cast("double")) for c in cols})
+    return cast.withColumns({c: F.when(F.abs(F.col(c)) != F.lit(float("inf")), F.col(c)) for c in cols})
 
 
 def parse_iso_date(c: Column | str) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.numeric import bucketize, classify, flag_any, weighted_score
-from lakeshore.functions.text import parse_boolean, parse_double, parse_iso_date
+from lakeshore.functions.text import coerce_numeric, parse_boolean, parse_iso_date
 from lakeshore.operators.aggregates import rate
 from lakeshore.operators.filters import filter_groups, filter_recent
 from lakeshore.sources.files import write_csv
@@ -33,9 +33,9 @@ RANK_WEIGHTS = {  # weights of the cohort rank score, applied to cohort means
 
 def clean_social_users(raw: DataFrame) -> DataFrame:
     """Typed users: raw keys, ISO login date, four flags and 37 measures."""
-    return raw.select(*SOCIAL_KEYS, parse_iso_date("last_login_date").alias("last_login_date"),
-                      *[parse_boolean(c).alias(c) for c in SOCIAL_FLAGS],
-                      *[parse_double(c).alias(c) for c in SOCIAL_MEASURES])
+    typed = raw.select(*SOCIAL_KEYS, parse_iso_date("last_login_date").alias("last_login_date"),
+                       *[parse_boolean(c).alias(c) for c in SOCIAL_FLAGS], *SOCIAL_MEASURES)
+    return coerce_numeric(typed, SOCIAL_MEASURES)
 
 
 def social_user_features(raw: DataFrame) -> DataFrame:
