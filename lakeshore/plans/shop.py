@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.numeric import cents_to_units
@@ -37,23 +37,26 @@ class Staged:
 
 
 def stage_customers(raw_customers: DataFrame) -> DataFrame:
-    """One row per customer id; exact repeats collapse (rows equal in id are copies)."""
-    return (raw_customers.dropDuplicates(["id"])
+    """One row per distinct raw row (rows equal in id are copies, so one per id).
+    ``distinct`` keys a hash aggregate on the whole row, which stays hash-based for
+    text columns, unlike keeping the first value per id."""
+    return (raw_customers.distinct()
             .select(F.col("id").alias("customer_id"), "first_name", "last_name"))
 
 
 def stage_orders(raw_orders: DataFrame) -> DataFrame:
     """Latest landed version of each order (greatest updated_at), keys renamed.
-    One hash aggregation on the order id picks the version."""
-    latest = (raw_orders.groupBy("id")
-              .agg(F.max_by(F.struct("user_id", "order_date", "status"), "updated_at").alias("v")))
-    return latest.select(F.col("id").alias("order_id"), F.col("v.user_id").alias("customer_id"),
-                         F.col("v.order_date").alias("order_date"), F.col("v.status").alias("status"))
+    Rows are hash-partitioned by order id and the newest version is picked with a
+    window; rows equal in id and updated_at are copies, so any one of them will do."""
+    newest = Window.partitionBy("id").orderBy(F.col("updated_at").desc())
+    latest = raw_orders.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1)
+    return latest.select(F.col("id").alias("order_id"), F.col("user_id").alias("customer_id"), "order_date",
+                         "status")
 
 
 def stage_payments(raw_payments: DataFrame) -> DataFrame:
     """One row per payment id; amount converted from cents to DECIMAL(20,2)."""
-    return (raw_payments.dropDuplicates(["id"])
+    return (raw_payments.distinct()
             .select(F.col("id").alias("payment_id"), "order_id", "payment_method",
                     cents_to_units("amount", 20).alias("amount")))
 

@@ -60,7 +60,7 @@ def daily_orders_after_runs(raw_orders: DataFrame, m0: dt.date, runs: int) -> Da
     def month_index(c):
         return F.months_between(F.trunc(c, "month"), F.lit(m0)).cast("int")
 
-    versions = raw_orders.dropDuplicates(["id", "updated_at"])
+    versions = raw_orders.distinct()
     nxt = F.lead("updated_at").over(Window.partitionBy("id").orderBy("updated_at"))
     vv = (versions.withColumn("_next", nxt)
           .withColumn("a", month_index(F.col("updated_at")) + 1)
@@ -118,12 +118,11 @@ def daily_orders_incremental_job(spark: SparkSession, source_dir: str, warehouse
 def daily_observations(raw_orders: DataFrame) -> DataFrame:
     """What each daily snapshot run sees change: per order and UTC day with a landed
     version, the day's latest version, seen at the following midnight."""
-    v = raw_orders.dropDuplicates(["id", "updated_at"])
-    per_day = (v.groupBy("id", F.to_date("updated_at").alias("_day"))
-               .agg(F.max_by(F.struct("user_id", "order_date", "status"), "updated_at").alias("_v")))
-    return per_day.select(F.col("id").alias("order_id"), F.col("_v.user_id").alias("customer_id"),
-                          F.col("_v.order_date").alias("order_date"), F.col("_v.status").alias("status"),
-                          F.date_add("_day", 1).cast("timestamp").alias("seen_at"))
+    day = F.to_date("updated_at")
+    newest = Window.partitionBy("id", day).orderBy(F.col("updated_at").desc())
+    per_day = raw_orders.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1)
+    return per_day.select(F.col("id").alias("order_id"), F.col("user_id").alias("customer_id"), "order_date",
+                          "status", F.date_add(day, 1).cast("timestamp").alias("seen_at"))
 
 
 def orders_status_snapshot_table(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> Scd2Table:
@@ -245,12 +244,12 @@ def layered_star_build_job(spark: SparkSession, source_dir: str, warehouse: Ware
     def clean(c):
         return F.regexp_replace(F.col(c), r"^\s+|\s+$", "")
 
-    stg_customers = wh.replace(raw["raw_customers"].dropDuplicates(["id"]).select(
+    stg_customers = wh.replace(raw["raw_customers"].distinct().select(
         F.col("id").alias("customer_id"), clean("first_name").alias("first_name"),
         clean("last_name").alias("last_name")), "stage", "customers")
     stg_orders = wh.replace(stage_orders(raw["raw_orders"]).withColumn("status", F.lower(clean("status"))),
                             "stage", "orders")
-    stg_payments = wh.replace(raw["raw_payments"].dropDuplicates(["id"]).select(
+    stg_payments = wh.replace(raw["raw_payments"].distinct().select(
         F.col("id").alias("payment_id"), "order_id", F.lower(clean("payment_method")).alias("payment_method"),
         (F.col("amount").cast("decimal(18,0)") / 100).cast("decimal(20,2)").alias("amount")), "stage", "payments")
     as_of = raw["raw_orders"].agg(F.max("updated_at")).first()[0] or dt.datetime(1970, 1, 1)
