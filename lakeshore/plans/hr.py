@@ -87,20 +87,30 @@ def employee_lookup(employees: DataFrame, departments: DataFrame, dept_emp: Data
                     salaries: DataFrame, emp_nos, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The snapshot columns for chosen employees (a list or a DataFrame of emp_no),
     leavers included: current values come from the open row with the greatest
-    from_date and are NULL without one. Department means use all staff."""
-    spark = employees.sparkSession
-    keys = (emp_nos.select("emp_no") if isinstance(emp_nos, DataFrame)
-            else spark.createDataFrame([(int(e),) for e in emp_nos], "emp_no BIGINT")).distinct()
+    from_date and are NULL without one. Department means use all staff.
+
+    A list becomes an ``IN`` filter that reaches every Parquet scan; a DataFrame of
+    keys is applied with semi-joins."""
+    if isinstance(emp_nos, DataFrame):
+        keys = emp_nos.select("emp_no").distinct()
+
+        def chosen(df: DataFrame) -> DataFrame:
+            return df.join(keys, "emp_no", "left_semi")
+    else:
+        wanted = [int(e) for e in emp_nos]
+
+        def chosen(df: DataFrame) -> DataFrame:
+            return df.where(F.col("emp_no").isin(wanted))
 
     def latest_open(df: DataFrame, value: str) -> DataFrame:
-        return (_open_distinct(df).join(keys, "emp_no", "left_semi").groupBy("emp_no")
+        return (chosen(_open_distinct(df)).groupBy("emp_no")
                 .agg(F.max_by(value, F.struct("from_date", value)).alias(value)))
 
-    people = (employees.distinct().join(keys, "emp_no", "left_semi")
+    people = (chosen(employees.distinct())
               .join(latest_open(dept_emp, "dept_no"), "emp_no", "left")
               .join(latest_open(titles, "title"), "emp_no", "left")
               .join(latest_open(salaries, "salary"), "emp_no", "left")
-              .join(salary_raises(salaries.join(keys, "emp_no", "left_semi")), "emp_no", "left"))
+              .join(salary_raises(chosen(salaries)), "emp_no", "left"))
     out = (people.join(departments.distinct(), "dept_no", "left")
            .join(department_salary_benchmark(dept_emp, salaries), "dept_no", "left"))
     return _snapshot_columns(out, as_of)

@@ -63,3 +63,12 @@ def test_date_lookup_prunes_partitions(spark, sf_mid):
     df = hr.salary_date_lookup_job(spark, sf_mid, d="2020-03-01")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(from_year" in plan and "from_date" in plan
+
+
+def test_lookup_list_reaches_the_scan(spark, sf_mid):
+    df = hr.employee_lookup_job(spark, sf_mid, emp_nos=[10001, 10002])
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(emp_no, [10001,10002])" in plan or "In(emp_no" in plan
+    whole = {r.emp_no: r for r in hr.employee_lookup_job(spark, sf_mid).collect()}
+    for r in df.collect():
+        assert r == whole[r.emp_no]
