@@ -78,41 +78,44 @@ class Scd2Table:
     """A type-2 history of ``columns`` keyed by ``key``; a new version opens when
     any of ``check_cols`` differs (NULL-safe) from the open version.
 
-    Layout under ``root``: ``closed/run_seq=<n>`` (versions closed by run n),
-    ``open/v<n>`` (all open versions after run n) and ``runs`` (run_seq,
-    run_time, open_version), the log every reader starts from."""
+    Layout under ``root``: ``versions/run_seq=<n>/state=closed`` holds the versions
+    run n closed (append-only history), ``versions/run_seq=<n>/state=open`` the whole
+    open set after run n, and ``runs`` the log (run_seq, run_time, open_version)
+    every reader starts from. A run is one partitioned write followed by one log
+    row; until the log row lands the run is invisible, and a retried run overwrites
+    its own folder."""
 
     def __init__(self, spark: SparkSession, root: str, key: str, columns: Sequence[str],
                  check_cols: Sequence[str]):
         self.spark, self.root, self.key = spark, root.rstrip("/"), key
         self.columns, self.check_cols = list(columns), list(check_cols)
+        self.cols = [key, *self.columns, "scd_id", "updated_at", "valid_from", "valid_to"]
 
     # -- reading
-    def _runs(self) -> DataFrame | None:
-        path = f"{self.root}/runs"
-        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
-
     def last_run(self) -> tuple[int, dt.datetime, int] | tuple[None, None, None]:
-        runs = self._runs()
-        if runs is None:
+        path = f"{self.root}/runs"
+        if not path_exists(self.spark, path):
             return None, None, None
-        row = runs.orderBy(F.col("run_seq").desc()).first()
+        row = self.spark.read.parquet(path).orderBy(F.col("run_seq").desc()).first()
         return (row.run_seq, row.run_time, row.open_version) if row else (None, None, None)
 
+    def _versions(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/versions")
+
     def history(self) -> DataFrame:
         seq, _, open_v = self.last_run()
-        cols = [self.key, *self.columns, "scd_id", "updated_at", "valid_from", "valid_to"]
         if seq is None:
             raise ValueError(f"no snapshot run has been made under {self.root}")
-        opened = self.spark.read.parquet(f"{self.root}/open/v{open_v:06d}").select(*cols)
-        closed_path = f"{self.root}/closed"
-        if not path_exists(self.spark, closed_path):
-            return opened
-        closed = self.spark.read.parquet(closed_path).where(F.col("run_seq") <= seq).select(*cols)
-        return closed.unionByName(opened)
+        v = self._versions()
+        keep = (((F.col("state") == "closed") & (F.col("run_seq") <= seq))
+                | ((F.col("state") == "open") & (F.col("run_seq") == open_v)))
+        return v.where(keep).select(*self.cols)
 
     def current(self) -> DataFrame:
-        return self.history().where(F.col("valid_to").isNull())
+        seq, _, open_v = self.last_run()
+        if seq is None:
+            raise ValueError(f"no snapshot run has been made under {self.root}")
+        return self._versions().where((F.col("state") == "open") & (F.col("run_seq") == open_v)).select(*self.cols)
 
     # -- writing
     def _version_rows(self, df: DataFrame, as_of: Column) -> DataFrame:
@@ -121,72 +124,86 @@ class Scd2Table:
                          as_of.alias("updated_at"), as_of.alias("valid_from"),
                          F.lit(None).cast("timestamp").alias("valid_to"))
 
-    def _log(self, seq: int, as_of, open_version: int) -> None:
+    def _run_path(self, seq: int) -> str:
+        return f"{self.root}/versions/run_seq={seq}"
+
+    def _write_run(self, df: DataFrame, seq: int) -> DataFrame:
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("state") \
+            .parquet(self._run_path(seq))
+        return self.spark.read.parquet(self._run_path(seq))
+
+    def _log(self, seq: int, as_of: dt.datetime, open_version: int) -> None:
         self.spark.createDataFrame([(seq, as_of, open_version)],
                                    "run_seq BIGINT, run_time TIMESTAMP, open_version BIGINT") \
             .write.mode("append").parquet(f"{self.root}/runs")
 
+    def _reject_duplicates(self, written: DataFrame) -> None:
+        if written.where(F.col("state") == "open").groupBy(self.key).count().where("count > 1").limit(1).count():
+            raise ValueError(f"source has duplicate {self.key} values")
+
     def load_history(self, history: DataFrame, as_of) -> None:
         """Start the table from an already built history (for a backfill)."""
         if self.last_run()[0] is not None:
             raise ValueError("history table already has runs")
-        cols = [self.key, *self.columns, "scd_id", "updated_at", "valid_from", "valid_to"]
-        (history.where(F.col("valid_to").isNotNull()).select(*cols).withColumn("run_seq", F.lit(1).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_seq")
-         .parquet(f"{self.root}/closed"))
-        history.where(F.col("valid_to").isNull()).select(*cols).write.mode("overwrite") \
-            .parquet(f"{self.root}/open/v{1:06d}")
-        self._log(1, as_of, 1)
+        state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
+        self._write_run(history.select(*self.cols, F.lit("load").alias("action"), state.alias("state")), 1)
+        self._log(1, _as_timestamp(as_of), 1)
 
     def run(self, source: DataFrame, as_of) -> int:
         """Merge one source snapshot taken at ``as_of``; returns the number of new
         versions. Rejects duplicate source keys and a run time before the last."""
-        if source.groupBy(self.key).count().where("count > 1").limit(1).count() > 0:
-            raise ValueError(f"source has duplicate {self.key} values")
         seq, last_time, open_v = self.last_run()
-        as_of_ts = F.lit(as_of).cast("timestamp")
-        as_of_py = self.spark.range(1).select(as_of_ts.alias("t")).first().t
+        as_of_py = _as_timestamp(as_of)
+        as_of_ts = F.lit(as_of_py).cast("timestamp")
         if last_time is not None and as_of_py < last_time:
             raise ValueError(f"run time {as_of_py} is earlier than the last run {last_time}")
         src = source.select(self.key, *self.columns)
         if seq is None:
-            self._version_rows(src, as_of_ts).write.mode("overwrite").parquet(f"{self.root}/open/v{1:06d}")
+            written = self._write_run(self._version_rows(src, as_of_ts).withColumn("action", F.lit("new"))
+                                      .withColumn("state", F.lit("open")), 1)
+            self._reject_duplicates(written)
             self._log(1, as_of_py, 1)
-            return self.spark.read.parquet(f"{self.root}/open/v{1:06d}").count()
+            return written.count()
 
-        opened = self.spark.read.parquet(f"{self.root}/open/v{open_v:06d}")
+        opened = self._versions().where((F.col("state") == "open") & (F.col("run_seq") == open_v)).select(*self.cols)
         s = src.select(self.key, *[F.col(c).alias(f"_s_{c}") for c in self.columns], F.lit(True).alias("_in_src"))
         j = opened.join(s, self.key, "full")
         same = F.lit(True)
         for c in self.check_cols:
             same = same & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
         has_open = F.col("valid_from").isNotNull()
-        flagged = j.withColumn("_action", F.when(F.col("_in_src").isNull(), "keep")
-                               .when(~has_open, "new").when(same, "keep").otherwise("change"))
-        staging = f"{self.root}/_staging/{uuid.uuid4().hex}"
-        flagged.write.parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        changes = staged.where(F.col("_action") != "keep").count()
+        action = F.when(F.col("_in_src").isNull(), "keep").when(~has_open, "new").when(same, "keep").otherwise("change")
+        flagged = j.withColumn("action", action)
+        kept = flagged.where((F.col("action") == "keep") & has_open).select(*self.cols, "action",
+                                                                            F.lit("open").alias("state"))
+        fresh = self._version_rows(
+            flagged.where(F.col("action") != "keep").select(self.key, *[F.col(f"_s_{c}").alias(c)
+                                                                        for c in self.columns]), as_of_ts)
+        fresh = fresh.withColumn("action", F.lit("new")).withColumn("state", F.lit("open"))
+        closed = (flagged.where(F.col("action") == "change").select(*self.cols)
+                  .withColumn("valid_to", as_of_ts).withColumn("action", F.lit("closed"))
+                  .withColumn("state", F.lit("closed")))
         new_seq = seq + 1
+        written = self._write_run(kept.unionByName(fresh).unionByName(closed), new_seq)
+        self._reject_duplicates(written)
+        changes = written.where(F.col("action") == "new").count()
         if changes == 0:
+            _delete_own(self.spark, self._run_path(new_seq))
             self._log(new_seq, as_of_py, open_v)
-            _delete_own(self.spark, staging)
-            return 0
-        cols = [self.key, *self.columns, "scd_id", "updated_at", "valid_from", "valid_to"]
-        closed = (staged.where(F.col("_action") == "change").select(*cols)
-                  .withColumn("valid_to", as_of_ts).withColumn("run_seq", F.lit(new_seq).cast("bigint")))
-        closed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_seq") \
-            .parquet(f"{self.root}/closed")
-        kept = staged.where((F.col("_action") == "keep") & has_open).select(*cols)
-        fresh = self._version_rows(
-            staged.where(F.col("_action") != "keep").select(self.key, *[F.col(f"_s_{c}").alias(c)
-                                                                        for c in self.columns]), as_of_ts)
-        kept.unionByName(fresh).write.mode("overwrite").parquet(f"{self.root}/open/v{new_seq:06d}")
-        self._log(new_seq, as_of_py, new_seq)
-        _delete_own(self.spark, staging)
+        else:
+            self._log(new_seq, as_of_py, new_seq)
         return changes
 
 
+def _as_timestamp(value) -> dt.datetime:
+    """A run time given as datetime, date or ISO text, as a naive datetime."""
+    if isinstance(value, dt.datetime):
+        return value.replace(tzinfo=None)
+    if isinstance(value, dt.date):
+        return dt.datetime(value.year, value.month, value.day)
+    return dt.datetime.fromisoformat(str(value))
+
+
 def scd2_from_observations(observations: DataFrame, key: str, columns: Sequence[str], check_cols: Sequence[str],
                            seen_at: str) -> DataFrame:
     """The history that successive snapshot runs would build, computed in one pass.

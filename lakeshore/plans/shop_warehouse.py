@@ -60,7 +60,7 @@ def daily_orders_after_runs(raw_orders: DataFrame, m0: dt.date, runs: int) -> Da
     def month_index(c):
         return F.months_between(F.trunc(c, "month"), F.lit(m0)).cast("int")
 
-    versions = raw_orders.distinct()
+    versions = raw_orders.repartition("id").distinct()
     nxt = F.lead("updated_at").over(Window.partitionBy("id").orderBy("updated_at"))
     vv = (versions.withColumn("_next", nxt)
           .withColumn("a", month_index(F.col("updated_at")) + 1)
@@ -120,7 +120,7 @@ def daily_observations(raw_orders: DataFrame) -> DataFrame:
     version, the day's latest version, seen at the following midnight."""
     day = F.to_date("updated_at")
     newest = Window.partitionBy("id", day).orderBy(F.col("updated_at").desc())
-    per_day = raw_orders.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1)
+    per_day = raw_orders.repartition("id").withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1)
     return per_day.select(F.col("id").alias("order_id"), F.col("user_id").alias("customer_id"), "order_date",
                           "status", F.date_add(day, 1).cast("timestamp").alias("seen_at"))
 
@@ -132,11 +132,13 @@ def orders_status_snapshot_table(spark: SparkSession, source_dir: str, warehouse
     raw = read_table(spark, source_dir, "raw_orders")
     table = Scd2Table(spark, wh.path("snapshots", "orders_snapshot"), "order_id", SNAPSHOT_COLUMNS, ["status"])
     obs = daily_observations(raw)
-    last = obs.agg(F.max("seen_at")).first()[0]
-    if last is None:
+    days = [r[0] for r in raw.select(F.to_date("updated_at").alias("d")).where(F.col("d").isNotNull())
+            .distinct().orderBy(F.col("d").desc()).limit(2).collect()]
+    if not days:
         return table
+    last = dt.datetime.combine(days[0] + dt.timedelta(days=1), dt.time())
+    previous = dt.datetime.combine(days[1] + dt.timedelta(days=1), dt.time()) if len(days) > 1 else None
     earlier = obs.where(F.col("seen_at") < F.lit(last))
-    previous = earlier.agg(F.max("seen_at")).first()[0]
     if previous is not None and table.last_run()[0] is None:
         table.load_history(scd2_from_observations(earlier, "order_id", SNAPSHOT_COLUMNS, ["status"], "seen_at"),
                            previous)
@@ -180,12 +182,20 @@ def shop_data_tests(spark: SparkSession, staged: Staged, customers: DataFrame, o
 
 
 def shop_data_tests_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build the two models, evaluate the 20 declared tests and write the report."""
+    """Build the two models, evaluate the 20 declared tests and write the report.
+    The staging views are cached while the models and tests read them several
+    times (a lost cache block is recomputed from its lineage)."""
     wh = warehouse or Warehouse(spark, job="shop")
     s = stage_shop(spark, source_dir, wh)
-    customers = wh.replace(customer_profile(s.customers, s.orders, s.payments), "models", "customers")
-    orders = wh.replace(order_payment_breakdown(s.orders, s.payments), "models", "orders")
-    return wh.replace(shop_data_tests(spark, s, customers, orders), "audit", "shop_data_tests")
+    cached = Staged(s.customers.persist(), s.orders.persist(), s.payments.persist())
+    try:
+        customers = wh.replace(customer_profile(cached.customers, cached.orders, cached.payments), "models",
+                               "customers")
+        orders = wh.replace(order_payment_breakdown(cached.orders, cached.payments), "models", "orders")
+        return wh.replace(shop_data_tests(spark, cached, customers, orders), "audit", "shop_data_tests")
+    finally:
+        for df in (cached.customers, cached.orders, cached.payments):
+            df.unpersist()
 
 
 def duplicate_payment_ids_job(spark: SparkSession, source_dir: str) -> DataFrame:
