@@ -39,11 +39,28 @@ def month_key(c: Column) -> Column:
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
+def year_key(c: Column) -> Column:
+    """The year of a date as an integer partition value."""
+    return F.year(c).cast("int")
+
+
+PERIOD_KEYS = {"month": month_key, "year": year_key}
+
+
 # ---------------------------------------------------------------- incremental refresh
 
+def write_period_partitions(df: DataFrame, path: str, partition_col: str, dynamic: bool = False) -> None:
+    """Write a table partitioned by a period column with one file per period: rows
+    are clustered by the partition value first, so a task never scatters small
+    files over every period folder."""
+    (df.repartition(partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
+     .partitionBy(partition_col).parquet(path))
+
+
 def incremental_refresh(spark: SparkSession, target: str, source: DataFrame,
                         build: Callable[[DataFrame], DataFrame], date_col: str, full_refresh: bool = False,
-                        partition_col: str = "part_month") -> DataFrame:
+                        partition_col: str = "part_period", period: str = "year") -> DataFrame:
     """One run of an incremental mart keyed by ``date_col``.
 
     First run, an empty target, a target without any non-NULL date, or
@@ -51,23 +68,23 @@ def incremental_refresh(spark: SparkSession, target: str, source: DataFrame,
     greatest date in the target, rows of ``build(source)`` for dates >= M replace
     the target rows of those dates; every other target row is left as it is, so
     changes that arrive for earlier dates are not picked up (by design of the
-    high-water mark). Only the month partitions holding replaced dates are
-    rewritten. Returns the target as stored."""
+    high-water mark). Only the partitions holding replaced dates are rewritten:
+    one per ``period``, a year by default, since the mart holds one row per date.
+    Returns the target as stored."""
+    key = PERIOD_KEYS[period]
     has_data = path_exists(spark, target) and any(not n.startswith(("_", ".")) for n in list_children(spark, target))
     high = spark.read.parquet(target).agg(F.max(date_col)).first()[0] if has_data and not full_refresh else None
     if high is None:
-        (build(source).withColumn(partition_col, month_key(F.col(date_col)))
-         .write.mode("overwrite").option("partitionOverwriteMode", "static")
-         .partitionBy(partition_col).parquet(target))
+        write_period_partitions(build(source).withColumn(partition_col, key(F.col(date_col))), target,
+                               partition_col)
     else:
         fresh = build(source.where(F.col(date_col) >= F.lit(high))).withColumn(
-            partition_col, month_key(F.col(date_col)))
-        current = spark.read.parquet(target).where(F.col(partition_col) >= month_key(F.lit(high)))
+            partition_col, key(F.col(date_col)))
+        current = spark.read.parquet(target).where(F.col(partition_col) >= key(F.lit(high)))
         kept = current.join(fresh.select(date_col), date_col, "left_anti")
         staging = f"{target}/_staging/{uuid.uuid4().hex}"
-        fresh.unionByName(kept).write.mode("overwrite").partitionBy(partition_col).parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(target))
+        write_period_partitions(fresh.unionByName(kept), staging, partition_col)
+        write_period_partitions(spark.read.parquet(staging), target, partition_col, dynamic=True)
         _delete_own(spark, staging)
     return spark.read.parquet(target).drop(partition_col)
 

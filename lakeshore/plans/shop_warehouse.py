@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.quality import Test, check_not_null, check_relationship, check_unique, run_checks, \
     unaccepted_value_counts
-from lakeshore.operators.warehouse import Scd2Table, assign_keys, incremental_refresh, month_key, \
-    scd2_from_observations
+from lakeshore.operators.warehouse import Scd2Table, assign_keys, incremental_refresh, scd2_from_observations, \
+    write_period_partitions, year_key
 from lakeshore.plans.shop import ORDER_STATUSES, PAYMENT_METHODS, Staged, customer_lifetime_value, \
     customer_profile, daily_orders, order_payment_breakdown, stage_orders, stage_shop
 from lakeshore.sources.raw import RAW_TABLES, read_table
@@ -46,28 +46,34 @@ def monthly_cutoffs(raw_orders: DataFrame) -> tuple[dt.date, int]:
     return m0, _months_between(m0, _month_start(hi)) + 1
 
 
-def daily_orders_after_runs(raw_orders: DataFrame, m0: dt.date, runs: int) -> DataFrame:
-    """The incremental daily-orders mart as it stands after monthly runs 1..runs.
-
-    A landed order version v is the latest one for runs a..b (first run after its
-    updated_at, up to the run at or before the next version's updated_at). Runs up
-    to f (the first run after which the target holds a non-NULL date) rebuild
-    fully; a later run j redoes dates >= M_j, the running maximum date seen before
-    it. So a date d is last rewritten by the greatest run r <= r(d) whose source
-    holds d, where r(d) = min(runs, max(f, A(d))) and A(d) is the first run that
-    sees a later date. Each step is a small aggregate keyed by date, or one
-    window per order id; no run is replayed."""
+def order_version_runs(raw_orders: DataFrame, m0: dt.date, runs: int) -> DataFrame:
+    """Each distinct landed order version with the runs a..b (of 1..runs) for which
+    it is the order's latest version: from the first run after its updated_at up to
+    the last run at or before the next version's updated_at. Versions no run sees
+    are dropped. One shuffle by order id serves the de-duplication and the window."""
     def month_index(c):
         return F.months_between(F.trunc(c, "month"), F.lit(m0)).cast("int")
 
     versions = raw_orders.repartition("id").distinct()
     nxt = F.lead("updated_at").over(Window.partitionBy("id").orderBy("updated_at"))
-    vv = (versions.withColumn("_next", nxt)
-          .withColumn("a", month_index(F.col("updated_at")) + 1)
-          .withColumn("b", F.when(F.col("_next").isNull(), F.lit(runs))
-                      .otherwise(F.least(month_index(F.col("_next")), F.lit(runs))))
-          .where(F.col("a") <= F.col("b"))
-          .select("id", "user_id", "order_date", "a", "b"))
+    return (versions.withColumn("_next", nxt)
+            .withColumn("a", month_index(F.col("updated_at")) + 1)
+            .withColumn("b", F.when(F.col("_next").isNull(), F.lit(runs))
+                        .otherwise(F.least(month_index(F.col("_next")), F.lit(runs))))
+            .where(F.col("a") <= F.col("b"))
+            .select("id", "user_id", "order_date", "a", "b"))
+
+
+def daily_orders_from_version_runs(vv: DataFrame, runs: int) -> DataFrame:
+    """The incremental daily-orders mart as it stands after monthly runs 1..runs,
+    from ``order_version_runs``.
+
+    Runs up to f (the first run after which the target holds a non-NULL date)
+    rebuild fully; a later run j redoes dates >= M_j, the running maximum date seen
+    before it. So a date d is last rewritten by the greatest run r <= r(d) whose
+    source holds d, where r(d) = min(runs, max(f, A(d))) and A(d) is the first run
+    that sees a later date. Each step is an aggregate keyed by date (a table bounded
+    by the calendar) or a join back on the date; no run is replayed."""
     dated = vv.where(F.col("order_date").isNotNull())
     first_dated = dated.agg(F.min("a")).first()[0]
     f = runs if first_dated is None else min(first_dated, runs)
@@ -92,21 +98,29 @@ def daily_orders_after_runs(raw_orders: DataFrame, m0: dt.date, runs: int) -> Da
     return dated_rows.unionByName(null_rows)
 
 
+def daily_orders_after_runs(raw_orders: DataFrame, m0: dt.date, runs: int) -> DataFrame:
+    """The incremental daily-orders mart as it stands after monthly runs 1..runs."""
+    return daily_orders_from_version_runs(order_version_runs(raw_orders, m0, runs), runs)
+
+
 def daily_orders_incremental_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                                  full_refresh: bool = False) -> DataFrame:
     """Monthly incremental runs of the daily-orders mart, ending at the month after
     the latest change. Earlier runs are caught up in one pass into the persisted
-    target; the final run is a real incremental run against it."""
+    target (the version table is stored once on the way, which also cuts the
+    lineage); the final run is a real incremental run against the target."""
     wh = warehouse or Warehouse(spark, job="shop_incremental")
     raw = read_table(spark, source_dir, "raw_orders")
     target = wh.path("marts", "daily_orders_incremental")
     m0, runs = monthly_cutoffs(raw)
-    last_cutoff = dt.datetime.combine(dt.date(m0.year + (m0.month - 1 + runs) // 12, (m0.month - 1 + runs) % 12 + 1, 1),
-                                      dt.time())
+    y, m = divmod(m0.month - 1 + runs, 12)
+    last_cutoff = dt.datetime(m0.year + y, m + 1, 1)
     if runs > 1 and not full_refresh:
-        (daily_orders_after_runs(raw, m0, runs - 1).withColumn("part_month", month_key(F.col("order_date")))
-         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("part_month")
-         .parquet(target))
+        staged = wh.path("staging", "order_version_runs")
+        order_version_runs(raw, m0, runs - 1).write.mode("overwrite").parquet(staged)
+        caught_up = daily_orders_from_version_runs(spark.read.parquet(staged), runs - 1)
+        write_period_partitions(caught_up.withColumn("part_period", year_key(F.col("order_date"))), target,
+                                "part_period")
     source = stage_orders(raw.where(F.col("updated_at") < F.lit(last_cutoff)))
     out = incremental_refresh(spark, target, source, daily_orders, "order_date", full_refresh=full_refresh)
     out.createOrReplaceTempView("daily_orders_incremental")
