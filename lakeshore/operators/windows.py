@@ -74,30 +74,55 @@ def number_rows_bucketed(df: DataFrame, partition: Sequence[str], bucket: str, w
     return _join_null_safe(df, offsets, keys).withColumn(name, (F.col("_off") + rn).cast("int")).drop("_off")
 
 
-def moving_average_bucketed(df: DataFrame, partition: Sequence[str], bucket: str, within: Sequence[Column],
-                            column: str, n: int = 3, name: str = "moving_avg") -> DataFrame:
-    """Mean of a row and up to n - 1 preceding rows in (partition ORDER BY bucket,
-    within...) order, computed per (partition, bucket). The rows a bucket needs
-    from earlier buckets (its halo) come from the last n - 1 values of each
-    bucket, so only bounded arrays ever cross bucket boundaries."""
+def preceding_values_bucketed(df: DataFrame, partition: Sequence[str], bucket: str, within: Sequence[Column],
+                              column: str, k: int, prefix: str = "_prev") -> DataFrame:
+    """Add ``<prefix>1`` .. ``<prefix>k``: the values of ``column`` 1..k rows earlier
+    in (partition ORDER BY bucket NULLS LAST, within...) order, NULL before the
+    first row. Computed per (partition, bucket); the rows a bucket needs from
+    earlier buckets (its halo) come from the last k values of each bucket, so
+    only bounded arrays cross bucket boundaries."""
     keys = list(partition) + [bucket]
     wb = Window.partitionBy(*keys).orderBy(*within)
     ranked = df.withColumn("_rn", F.row_number().over(wb)).withColumn(
         "_size", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    tails = (ranked.where(F.col("_rn") > F.col("_size") - (n - 1))
+    tails = (ranked.where(F.col("_rn") > F.col("_size") - k)
              .groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("_rn", F.col(column).alias("_v"))))
                                  .alias("_tail")))
-    prev = Window.partitionBy(*partition).orderBy(F.col(bucket).asc_nulls_last()).rowsBetween(-(n - 1), -1)
+    prev = Window.partitionBy(*partition).orderBy(F.col(bucket).asc_nulls_last()).rowsBetween(-k, -1)
     halos = tails.select(*keys, F.flatten(F.transform(
         F.array_sort(F.collect_list(F.struct(F.col(bucket).isNull().alias("_null"), F.col(bucket).alias("_b"),
                                              F.col("_tail"))).over(prev)),
         lambda x: F.transform(x["_tail"], lambda t: t["_v"]))).alias("_halo"))
-    with_halo = _join_null_safe(ranked, halos, keys, "left")
-    values = [F.col(column)]
-    for k in range(1, n):
-        inside = F.lag(column, k).over(wb)
-        outside = F.try_element_at(F.col("_halo"), -(F.lit(k) - F.col("_rn") + 1))
-        values.append(F.when(F.col("_rn") > k, inside).otherwise(outside))
-    arr = F.filter(F.array(*values), lambda x: x.isNotNull())
+    out = _join_null_safe(ranked, halos, keys, "left")
+    for i in range(1, k + 1):
+        inside = F.lag(column, i).over(wb)
+        outside = F.try_element_at(F.col("_halo"), -(F.lit(i) - F.col("_rn") + 1))
+        out = out.withColumn(f"{prefix}{i}", F.when(F.col("_rn") > i, inside).otherwise(outside))
+    return out.drop("_rn", "_size", "_halo")
+
+
+def moving_average_bucketed(df: DataFrame, partition: Sequence[str], bucket: str, within: Sequence[Column],
+                            column: str, n: int = 3, name: str = "moving_avg") -> DataFrame:
+    """Mean of a row and up to n - 1 preceding rows in (partition ORDER BY bucket,
+    within...) order, without putting a whole partition in one task."""
+    with_prev = preceding_values_bucketed(df, partition, bucket, within, column, n - 1, "_ma")
+    arr = F.filter(F.array(F.col(column), *[F.col(f"_ma{i}") for i in range(1, n)]), lambda x: x.isNotNull())
     mean = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x) / F.size(arr)
-    return with_halo.withColumn(name, mean).drop("_rn", "_size", "_halo")
+    return with_prev.withColumn(name, mean).drop(*[f"_ma{i}" for i in range(1, n)])
+
+
+def running_total_bucketed(df: DataFrame, partition: Sequence[str], bucket: str, within: Sequence[Column],
+                           column: str, name: str = "running_total") -> DataFrame:
+    """Cumulative sum in (partition ORDER BY bucket NULLS LAST, within...) order:
+    the sum inside the bucket plus the totals of earlier buckets, taken from a
+    running sum over the small table of bucket totals."""
+    keys = list(partition) + [bucket]
+    totals = df.groupBy(*keys).agg(F.sum(column).alias("_t"))
+    before = (Window.partitionBy(*partition).orderBy(F.col(bucket).asc_nulls_last())
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.withColumn("_off", F.sum("_t").over(before)).drop("_t")
+    inside = F.sum(column).over(Window.partitionBy(*keys).orderBy(*within)
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    total = F.when(F.col("_off").isNull(), inside).when(inside.isNull(), F.col("_off")).otherwise(
+        F.col("_off") + inside)
+    return _join_null_safe(df, offsets, keys).withColumn(name, total).drop("_off")

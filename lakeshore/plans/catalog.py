@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.numeric import rounded_ratio
-from lakeshore.operators.windows import moving_average_bucketed, number_rows_bucketed
+from lakeshore.operators.windows import moving_average_bucketed, number_rows_bucketed, \
+    preceding_values_bucketed, running_total_bucketed
 
 
 def interesting_films(cinema: DataFrame) -> DataFrame:
@@ -36,17 +37,17 @@ def cancellation_rate(trips: DataFrame, users: DataFrame, lo, hi) -> DataFrame:
 def daily_sales_windows(sales: DataFrame) -> DataFrame:
     """Window measures over daily sales.
 
-    Region-wide measures (row numbers, three-row moving average) are computed per
-    (region, day) with offsets and halos from neighbouring days, so a region is
-    never one task; region-day totals share that partitioning; customer measures
-    (running total, change from the previous sale) are windows per customer."""
+    Every measure is computed per (group, day) bucket, with offsets and halos from
+    earlier days, so neither a region (a fifth of all sales) nor a hot customer is
+    ever one task: row numbers and the three-row moving average per region, the
+    region-day total, and the running total and change from the previous sale per
+    customer."""
     out = number_rows_bucketed(sales, ["region"], "sale_date", [F.col("amount").desc(), F.col("sale_id")], "row_num")
     out = out.withColumn("region_day_total", F.sum("amount").over(Window.partitionBy("region", "sale_date")))
     out = moving_average_bucketed(out, ["region"], "sale_date", [F.col("sale_id")], "amount", 3, "moving_avg_3")
-    by_customer = Window.partitionBy("customer_id").orderBy(F.col("sale_date").asc_nulls_last(), "sale_id")
-    out = (out.withColumn("running_total", F.sum("amount").over(
-        by_customer.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-        .withColumn("change", F.col("amount") - F.coalesce(F.lag("amount").over(by_customer), F.lit(0.0))))
+    out = running_total_bucketed(out, ["customer_id"], "sale_date", [F.col("sale_id")], "amount", "running_total")
+    out = preceding_values_bucketed(out, ["customer_id"], "sale_date", [F.col("sale_id")], "amount", 1, "_prev")
+    out = out.withColumn("change", F.col("amount") - F.coalesce(F.col("_prev1"), F.lit(0.0)))
     return out.select("sale_id", "sale_date", "region", "customer_id", "amount", "row_num", "running_total",
                       "region_day_total", "change", "moving_avg_3")
 

@@ -165,3 +165,16 @@ def test_rollup_multiplies_department_and_salary_rows(spark):
     r = hr.employee_rollup(emp, depts, de, sal).first()
     assert (r.salary_records, r.departments_worked, r.first_dept_no, r.salary_growth) == (6, 2, "d1", 30)
     assert hr.employee_history(emp, depts, de, sal).count() == 6
+
+
+def test_bucketed_customer_measures_match_plain_windows(spark):
+    from pyspark.sql import Window
+    rows = [(i, _d("2024-01-01") + dt.timedelta(days=(i * 5) % 9) if i % 7 else None, "R", i % 3 if i % 11 else None,
+             float((i * 13) % 17) if i % 5 else None) for i in range(60)]
+    sales = spark.createDataFrame(rows, "sale_id BIGINT, sale_date DATE, region STRING, customer_id BIGINT, "
+                                        "amount DOUBLE")
+    got = {r.sale_id: (r.running_total, r.change) for r in catalog.daily_sales_windows(sales).collect()}
+    w = Window.partitionBy("customer_id").orderBy(F.col("sale_date").asc_nulls_last(), "sale_id")
+    plain = sales.select("sale_id", F.sum("amount").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("rt"),
+                         (F.col("amount") - F.coalesce(F.lag("amount").over(w), F.lit(0.0))).alias("ch"))
+    assert got == {r.sale_id: (r.rt, r.ch) for r in plain.collect()}
