@@ -126,3 +126,33 @@ def running_total_bucketed(df: DataFrame, partition: Sequence[str], bucket: str,
     total = F.when(F.col("_off").isNull(), inside).when(inside.isNull(), F.col("_off")).otherwise(
         F.col("_off") + inside)
     return _join_null_safe(df, offsets, keys).withColumn(name, total).drop("_off")
+
+
+def running_total_and_previous_bucketed(df: DataFrame, partition: Sequence[str], bucket: str,
+                                        within: Sequence[Column], column: str, total_name: str = "running_total",
+                                        previous_name: str = "previous") -> DataFrame:
+    """Running total and previous value of ``column`` in (partition ORDER BY bucket
+    NULLS LAST, within...) order, in one pass over (partition, bucket) groups.
+
+    Inside each bucket one window gives the partial running sum and the previous
+    value; a table with one row per bucket (its total and its last value) gives,
+    through a window per partition, the sum of all earlier buckets and the last
+    value of the bucket before. NULL values are skipped by the sums, as in a plain
+    window."""
+    keys = list(partition) + [bucket]
+    wb = Window.partitionBy(*keys).orderBy(*within)
+    rows = (df.withColumn("_rn", F.row_number().over(wb))
+            .withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
+            .withColumn("_inside", F.sum(column).over(wb.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("_lag", F.lag(column).over(wb)))
+    buckets = (rows.where(F.col("_rn") == F.col("_size"))
+               .select(*keys, F.col("_inside").alias("_t"), F.col(column).alias("_last")))
+    order = Window.partitionBy(*partition).orderBy(F.col(bucket).asc_nulls_last())
+    edges = buckets.select(*keys, F.sum("_t").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("_off"),
+                           F.lag("_last").over(order).alias("_before"))
+    off, inside = F.col("_off"), F.col("_inside")
+    total = F.when(off.isNull(), inside).when(inside.isNull(), off).otherwise(off + inside)
+    return (_join_null_safe(rows, edges, keys)
+            .withColumn(total_name, total)
+            .withColumn(previous_name, F.when(F.col("_rn") > 1, F.col("_lag")).otherwise(F.col("_before")))
+            .drop("_rn", "_size", "_inside", "_lag", "_off", "_before"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.numeric import rounded_ratio
 from lakeshore.operators.windows import moving_average_bucketed, number_rows_bucketed, \
-    preceding_values_bucketed, running_total_bucketed
+    running_total_and_previous_bucketed
 
 
 def interesting_films(cinema: DataFrame) -> DataFrame:
@@ -45,9 +45,9 @@ def daily_sales_windows(sales: DataFrame) -> DataFrame:
     out = number_rows_bucketed(sales, ["region"], "sale_date", [F.col("amount").desc(), F.col("sale_id")], "row_num")
     out = out.withColumn("region_day_total", F.sum("amount").over(Window.partitionBy("region", "sale_date")))
     out = moving_average_bucketed(out, ["region"], "sale_date", [F.col("sale_id")], "amount", 3, "moving_avg_3")
-    out = running_total_bucketed(out, ["customer_id"], "sale_date", [F.col("sale_id")], "amount", "running_total")
-    out = preceding_values_bucketed(out, ["customer_id"], "sale_date", [F.col("sale_id")], "amount", 1, "_prev")
-    out = out.withColumn("change", F.col("amount") - F.coalesce(F.col("_prev1"), F.lit(0.0)))
+    out = running_total_and_previous_bucketed(out, ["customer_id"], "sale_date", [F.col("sale_id")], "amount",
+                                              "running_total", "_prev")
+    out = out.withColumn("change", F.col("amount") - F.coalesce(F.col("_prev"), F.lit(0.0)))
     return out.select("sale_id", "sale_date", "region", "customer_id", "amount", "row_num", "running_total",
                       "region_day_total", "change", "moving_avg_3")
 
