@@ -1,5 +1,6 @@
 """Simulation-episode profiling: typed episodes with durations, counts per type,
-duration statistics (exact or approximate quartiles) and episodes per day.
+duration statistics (exact or approximate quartiles), episodes per day and per
+competition.
 
 Start and end times are month/day/year texts with or without zero padding;
 anything else gives NULL. Negative durations (an end before the start) are kept.
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import duration_seconds, parse_timestamp
+from lakeshore.functions.text import normalize_text
 from lakeshore.operators.aggregates import describe_numeric
 from lakeshore.sources.raw import read_table
 from lakeshore.sources.warehouse import Warehouse
@@ -50,6 +52,21 @@ def episodes_per_day(typed: DataFrame, k: int = 10) -> DataFrame:
             .orderBy(F.col("day").asc_nulls_last()).limit(k))
 
 
+def episodes_per_competition(typed: DataFrame) -> DataFrame:
+    """Per competition: episodes, public and validation episodes (type compared
+    trimmed and lower-cased), median duration in seconds (exact, NULL durations
+    skipped) and the first and last start. Counts and extremes combine map-side, and
+    the median's buffer holds distinct durations, so the competition holding a
+    tenth of all episodes is never gathered row by row in one task."""
+    kind = normalize_text("Type")
+    return typed.groupBy("CompetitionId").agg(
+        F.count(F.lit(1)).alias("n_episodes"),
+        F.count_if(kind == "public").alias("public_episodes"),
+        F.count_if(kind == "validation").alias("validation_episodes"),
+        F.median("duration_sec").cast("double").alias("median_duration_sec"),
+        F.min("create_ts").alias("first_created"), F.max("create_ts").alias("last_created"))
+
+
 def episode_analysis_report(typed: DataFrame, k: int = 10) -> DataFrame:
     """The profiling run as one long table (section, label, value): the schema,
     row count, counts per type, the duration summary and the earliest days."""
@@ -98,6 +115,10 @@ def episodes_per_day_job(spark: SparkSession, source_dir: str, k: int = 10) -> D
     return episodes_per_day(typed_episodes(read_table(spark, source_dir, "episodes")), k)
 
 
+def episodes_per_competition_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return episodes_per_competition(typed_episodes(read_table(spark, source_dir, "episodes")))
+
+
 def episode_analysis_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return episode_analysis_report(typed_episodes_job(spark, source_dir))
 
@@ -127,3 +148,12 @@ EPISODES_PER_DAY_SQL = f"""
 SELECT create_ts::DATE AS day, count(*)::BIGINT AS n_episodes FROM ({TYPED_EPISODES_SQL})
 GROUP BY 1 ORDER BY 1 ASC NULLS LAST LIMIT 10
 """
+
+EPISODES_PER_COMPETITION_SQL = f"""
+SELECT CompetitionId, count(*)::BIGINT AS n_episodes,
+       count(*) FILTER (WHERE lower(trim(Type)) = 'public')::BIGINT AS public_episodes,
+       count(*) FILTER (WHERE lower(trim(Type)) = 'validation')::BIGINT AS validation_episodes,
+       median(duration_sec)::DOUBLE AS median_duration_sec, min(create_ts) AS first_created,
+       max(create_ts) AS last_created
+FROM ({TYPED_EPISODES_SQL}) GROUP BY CompetitionId
+"""

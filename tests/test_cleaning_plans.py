@@ -25,6 +25,7 @@ CASES = [
     (episodes.episode_type_counts_job, episodes.EPISODE_TYPE_COUNTS_SQL, ["episodes"]),
     (episodes.episode_duration_stats_job, episodes.EPISODE_DURATION_STATS_SQL, ["episodes"]),
     (episodes.episodes_per_day_job, episodes.EPISODES_PER_DAY_SQL, ["episodes"]),
+    (episodes.episodes_per_competition_job, episodes.EPISODES_PER_COMPETITION_SQL, ["episodes"]),
     (payloads.flatten_order_payloads_job, payloads.FLATTEN_ORDER_PAYLOADS_SQL, ["order_payloads"]),
     (payloads.payload_json_kinds_job, payloads.PAYLOAD_JSON_KINDS_SQL, ["order_payloads"]),
     (payloads.payload_line_items_job, payloads.PAYLOAD_LINE_ITEMS_SQL, ["order_payloads"]),
@@ -53,7 +54,6 @@ def test_activity_bins(spark):
 
 
 def test_heavy_usage_and_pressure(spark):
-    cols = ["user_id", "country", "gender", "income_level", "last_login_date"]
     from lakeshore.sources.raw import SOCIAL_COLUMNS
     base = {c: None for c in SOCIAL_COLUMNS}
 
@@ -71,7 +71,6 @@ def test_heavy_usage_and_pressure(spark):
     out = {r.user_id: r for r in social.social_user_features(df).collect()}
     assert [out[k].heavy_usage for k in "1234"] == [True, False, False, False]
     assert [out[k].bp_category for k in "1234"] == ["high", "elevated", "normal", "normal"]
-    assert cols  # keys stay raw text
 
 
 def test_exact_quartiles(spark):
