@@ -123,7 +123,7 @@ def episode_analysis_report_job(spark: SparkSession, source_dir: str) -> DataFra
     return episode_analysis_report(typed_episodes_job(spark, source_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _TS = "CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}:[0-9]{{2}}') " \
       "THEN try_strptime({c}, '%m/%d/%Y %H:%M:%S') END"

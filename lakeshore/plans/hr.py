@@ -239,7 +239,7 @@ def replicated_salary_page_job(spark: SparkSession, source_dir: str, emp_no=None
     return replicated_page(s, key, n, offset, page)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _OPEN = f"DATE '{OPEN_END}'"
 

@@ -89,7 +89,7 @@ def payload_item_messages_job(spark: SparkSession, source_dir: str, template: st
     return payload_item_messages(_payloads(spark, source_dir), template)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _VALID = "(SELECT order_id, raw_payload, CASE WHEN json_valid(raw_payload) THEN raw_payload END AS j FROM order_payloads)"
 _IS_OBJ = "(json_type(j) = 'OBJECT')"

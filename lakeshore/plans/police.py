@@ -81,7 +81,7 @@ def police_stops_report_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return police_stops_report(_stops(spark, source_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 _STOP_TS = "try_strptime(stop_date || ' ' || stop_time, '%Y-%m-%d %H:%M')"
 

@@ -159,7 +159,7 @@ def daily_orders_job(spark: SparkSession, source_dir: str, warehouse: Warehouse
     return wh.replace(daily_orders(s.orders), "marts", "daily_orders")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, over the raw tables)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB, over the raw tables)
 
 STAGE_CUSTOMERS_SQL = """
 SELECT DISTINCT id AS customer_id, first_name, last_name FROM raw_customers

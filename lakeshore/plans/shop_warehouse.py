@@ -313,7 +313,7 @@ def shop_warehouse_build_job(spark: SparkSession, source_dir: str, warehouse: Wa
     return mart
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 DUPLICATE_PAYMENT_IDS_SQL = """
 SELECT id, count(*)::BIGINT AS n_rows FROM raw_payments WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2

@@ -1,4 +1,4 @@
-"""Social-app survey export: cleaning, derived user features and cohort rankings.
+"""Social-app questionnaire export: cleaning, derived user features and cohort rankings.
 
 Every column lands as text. Cleaning turns numbers held as text into DOUBLE
 (anything that is not a finite decimal number becomes NULL), yes/no and
@@ -133,7 +133,7 @@ def social_cohort_medians_approx_job(spark: SparkSession, source_dir: str) -> Da
     return social_cohort_medians_approx(read_table(spark, source_dir, "social_users"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- expected-result SQL (DuckDB)
 
 def _num_sql(c: str) -> str:
     t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SOCIAL_KEYS = ["user_id", "country", "gender", "income_level"]
 SOCIAL_FLAGS = ["uses_premium_features", "two_factor_auth_enabled", "biometric_login_used", "has_children"]
-# The 37 numeric survey measures, in export order.
+# The 37 numeric questionnaire measures, in export order.
 SOCIAL_MEASURES = [
     "age", "exercise_hours_per_week", "sleep_hours_per_night", "perceived_stress_score",
     "self_reported_happiness", "body_mass_index", "blood_pressure_systolic", "blood_pressure_diastolic",

@@ -76,6 +76,6 @@ def load_seed(warehouse: Warehouse, path: str, name: str, schema: str, layer: st
 
 def create_table(warehouse: Warehouse, layer: str, name: str, schema: str, rows: list[tuple]) -> DataFrame:
     """Drop and recreate a typed table in a layer and insert the given rows (small
-    reference or seed data written out by the caller)."""
+    lookup or seed data written out by the caller)."""
     df = warehouse.spark.createDataFrame(rows, schema)
     return warehouse.replace(df, layer, name)

@@ -1,4 +1,4 @@
-"""Social cohorts, traffic stops, episodes and JSON payloads against reference
+"""Social cohorts, traffic stops, episodes and JSON payloads against expected-result
 SQL, plus hand-made edge cases for the cleaning rules."""
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,tables", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql, tables):
+def test_matches_expected_sql(spark, request, which, job, sql, tables):
     source = request.getfixturevalue(which)
     check_against_sql(job(spark, source), sql, source, tables)
 

@@ -1,4 +1,4 @@
-"""Employee analytics against reference SQL, plus the documented edge rules."""
+"""Employee analytics against expected-result SQL, plus the documented edge rules."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_hr_matches_reference_sql(spark, request, which, job, sql):
+def test_hr_matches_expected_sql(spark, request, which, job, sql):
     source = request.getfixturevalue(which)
     check_against_sql(job(spark, source), sql, source, HR)
 

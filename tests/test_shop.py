@@ -1,4 +1,4 @@
-"""Shop staging, models and marts against their reference SQL, on regular and
+"""Shop staging, models and marts against their expected-result SQL, on regular and
 odd (nulls, repeats, repeated keys) tables."""
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_shop_matches_reference_sql(spark, request, which, job, sql):
+def test_shop_matches_expected_sql(spark, request, which, job, sql):
     source = request.getfixturevalue(which)
     check_against_sql(job(spark, source), sql, source, SHOP)
 

@@ -157,7 +157,7 @@ CHECKS = [
 
 
 @pytest.mark.parametrize("job,sql", CHECKS, ids=[c[0].__name__ for c in CHECKS])
-def test_checks_match_reference_sql(spark, odd_dir, job, sql):
+def test_checks_match_expected_sql(spark, odd_dir, job, sql):
     check_against_sql(job(spark, odd_dir), sql, odd_dir, SHOP)
 
 
