@@ -2,9 +2,9 @@
 
 ``check_*`` return the offending rows (an empty result passes). ``run_checks``
 evaluates a list of declared tests into one report with a failure count per
-test: NOT NULL and accepted-values tests of one table share a single counting
-pass; uniqueness and relationship tests each need one aggregation or anti-join.
-The report is a DataFrame, so a failing test never stops the others.
+test: all uniqueness, NOT NULL and accepted-values tests of one table share one
+aggregation; each relationship test is one anti-join. The report is a
+DataFrame, so a failing test never stops the others.
 """
 
 from __future__ import annotations
@@ -59,33 +59,54 @@ class Test:
 REPORT_SCHEMA = "model STRING, column_name STRING, test STRING, failures BIGINT"
 
 
+def _row_failure(t: Test):
+    c = F.col(t.column)
+    return c.isNull() if t.test == "not_null" else (c.isNotNull() & ~c.isin(list(t.values)))
+
+
+def _report_rows(model: str, tests: Sequence[Test], wide: DataFrame) -> DataFrame:
+    stack = ", ".join(f"'{t.column}', '{t.test}', `{t.column}|{t.test}`" for t in tests)
+    return wide.selectExpr(f"'{model}' AS model", f"stack({len(tests)}, {stack}) AS (column_name, test, failures)")
+
+
 def run_checks(spark: SparkSession, tables: Mapping[str, DataFrame], tests: Sequence[Test]) -> DataFrame:
     """Evaluate declared tests; one report row per test with ``failures`` and ``passed``.
 
     ``failures`` counts offending rows, except for ``unique`` where it counts the
-    non-NULL values that occur twice or more."""
+    non-NULL values that occur twice or more. All tests of one model share one
+    pass: when the model has a uniqueness test, rows are grouped by that column
+    with partial counts of every row-level failure (map-side combined), and one
+    small aggregate over the groups yields every count. Relationship tests are an
+    anti-join each."""
     parts: list[DataFrame] = []
-    by_model: dict[str, list[Test]] = {}
-    for t in tests:
-        if t.test in ("not_null", "accepted_values"):
-            by_model.setdefault(t.model, []).append(t)
-    for model, ts in by_model.items():
-        counts = []
-        for t in ts:
-            c = F.col(t.column)
-            bad = c.isNull() if t.test == "not_null" else (c.isNotNull() & ~c.isin(list(t.values)))
-            counts.append(F.count_if(bad).alias(f"{t.column}|{t.test}"))
-        wide = tables[model].agg(*counts)
-        stack = ", ".join(f"'{t.column}', '{t.test}', `{t.column}|{t.test}`" for t in ts)
-        parts.append(wide.selectExpr(f"'{model}' AS model",
-                                     f"stack({len(ts)}, {stack}) AS (column_name, test, failures)"))
+    models: dict[str, list[Test]] = {}
     for t in tests:
-        if t.test == "unique":
-            dup = check_unique(tables[t.model], t.column)
+        if t.test != "relationships":
+            models.setdefault(t.model, []).append(t)
+    for model, ts in models.items():
+        uniques = [t for t in ts if t.test == "unique"]
+        rowwise = [t for t in ts if t.test in ("not_null", "accepted_values")]
+        df = tables[model]
+        if len(uniques) == 1:
+            key = uniques[0].column
+            groups = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"),
+                                         *[F.count_if(_row_failure(t)).alias(f"{t.column}|{t.test}")
+                                           for t in rowwise])
+            wide = groups.agg(
+                F.count_if(F.col(key).isNotNull() & (F.col("_n") >= 2)).alias(f"{key}|unique"),
+                *[F.coalesce(F.sum(f"{t.column}|{t.test}"), F.lit(0)).alias(f"{t.column}|{t.test}") for t in rowwise])
+            parts.append(_report_rows(model, [*uniques, *rowwise], wide))
+            continue
+        if rowwise:
+            wide = df.agg(*[F.count_if(_row_failure(t)).alias(f"{t.column}|{t.test}") for t in rowwise])
+            parts.append(_report_rows(model, rowwise, wide))
+        for t in uniques:
+            dup = check_unique(df, t.column)
             parts.append(dup.agg(F.count(F.lit(1)).alias("failures"))
                          .select(F.lit(t.model).alias("model"), F.lit(t.column).alias("column_name"),
                                  F.lit(t.test).alias("test"), "failures"))
-        elif t.test == "relationships":
+    for t in tests:
+        if t.test == "relationships":
             orphans = check_relationship(tables[t.model], t.column, tables[t.to_model], t.to_column)
             parts.append(orphans.agg(F.count(F.lit(1)).alias("failures"))
                          .select(F.lit(t.model).alias("model"), F.lit(t.column).alias("column_name"),

@@ -49,7 +49,6 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_lakeshore_state"
-        spark.conf.set("spark.checkpoint.dir", root)
         try:
             spark.sparkContext.setCheckpointDir(root)
         except Exception:

@@ -148,3 +148,19 @@ def test_functions(spark):
     assert str(r.units) == "12.50" and str(r.ratio) == "0.15"
     assert (r.filled, r.clipped, r.clipped_null) == (4, 0, None)
     assert str(r.years) == "31.10" and r.score == 14.5 and r.mapped == 1 and r.kind == "OBJECT"
+
+
+def test_run_checks_single_pass_matches_single_checks(spark):
+    from lakeshore.operators.quality import Test, check_not_null, run_checks
+    df = spark.createDataFrame([(1, "a", None), (1, "b", 2), (None, "zz", 3), (2, None, None), (3, "a", 1)],
+                               "id INT, v STRING, w INT")
+    parent = spark.createDataFrame([(1,), (2,)], "id INT")
+    tests = [Test("t", "id", "unique"), Test("t", "id", "not_null"), Test("t", "v", "accepted_values", ("a", "b")),
+             Test("t", "w", "not_null"), Test("t", "id", "relationships", to_model="p", to_column="id"),
+             Test("p", "id", "not_null")]
+    report = {(r.model, r.column_name, r.test): r.failures for r in run_checks(spark, {"t": df, "p": parent},
+                                                                                 tests).collect()}
+    assert report == {("t", "id", "unique"): check_unique(df, "id").count(),
+                      ("t", "id", "not_null"): check_not_null(df, "id").count(),
+                      ("t", "v", "accepted_values"): check_accepted_values(df, "v", ["a", "b"]).count(),
+                      ("t", "w", "not_null"): 2, ("t", "id", "relationships"): 1, ("p", "id", "not_null"): 0}
