@@ -29,8 +29,14 @@ SNAPSHOT_COLUMNS = ["emp_no", "first_name", "last_name", "current_department", "
                     "sum_of_salary_raises", "avg_salary_of_department", "delta_vs_dept_avg"]
 
 
+def _by_employee(df: DataFrame) -> DataFrame:
+    """Exact repeats removed after one shuffle by emp_no; the hash partitioning also
+    serves every later join and window on emp_no, so each input moves once."""
+    return df.repartition("emp_no").distinct()
+
+
 def _open_distinct(df: DataFrame) -> DataFrame:
-    return df.where(is_open("to_date")).distinct()
+    return _by_employee(df.where(is_open("to_date")))
 
 
 def department_salary_benchmark(dept_emp: DataFrame, salaries: DataFrame) -> DataFrame:
@@ -48,7 +54,7 @@ def salary_raises(salaries: DataFrame) -> DataFrame:
     """Per employee: number of raises and their total; cuts and equal salaries add 0.
     Rows are hash-partitioned by emp_no once; de-duplication, the lag window and
     the final aggregate all reuse that partitioning."""
-    s = salaries.repartition("emp_no").distinct()
+    s = _by_employee(salaries)
     w = Window.partitionBy("emp_no").orderBy("from_date", "to_date", "salary")
     change = F.col("salary") - F.coalesce(F.lag("salary").over(w), F.col("salary"))
     return (s.withColumn("change", change)
@@ -76,7 +82,7 @@ def employee_snapshot(employees: DataFrame, departments: DataFrame, dept_emp: Da
     de = _open_distinct(dept_emp).select("emp_no", "dept_no")
     t = _open_distinct(titles).select("emp_no", "title")
     s = _open_distinct(salaries).select("emp_no", "salary")
-    people = (employees.distinct().join(de, "emp_no").join(t, "emp_no").join(s, "emp_no")
+    people = (_by_employee(employees).join(de, "emp_no").join(t, "emp_no").join(s, "emp_no")
               .join(salary_raises(salaries), "emp_no", "left"))
     out = (people.join(departments.distinct(), "dept_no")
            .join(department_salary_benchmark(dept_emp, salaries), "dept_no", "left"))
@@ -106,7 +112,7 @@ def employee_lookup(employees: DataFrame, departments: DataFrame, dept_emp: Data
         return (chosen(_open_distinct(df)).groupBy("emp_no")
                 .agg(F.max_by(value, F.struct("from_date", value)).alias(value)))
 
-    people = (chosen(employees.distinct())
+    people = (chosen(_by_employee(employees))
               .join(latest_open(dept_emp, "dept_no"), "emp_no", "left")
               .join(latest_open(titles, "title"), "emp_no", "left")
               .join(latest_open(salaries, "salary"), "emp_no", "left")
@@ -120,10 +126,10 @@ def employee_history(employees: DataFrame, departments: DataFrame, dept_emp: Dat
                      salaries: DataFrame) -> DataFrame:
     """Each department row of an employee paired with each of their salary rows,
     whatever the dates; employees and departments must exist."""
-    de = dept_emp.distinct().select("emp_no", "dept_no")
-    s = salaries.distinct().select("emp_no", "salary", F.col("from_date").alias("salary_from_date"),
-                                   F.col("to_date").alias("salary_to_date"))
-    return (employees.distinct().join(de, "emp_no").join(s, "emp_no")
+    de = _by_employee(dept_emp).select("emp_no", "dept_no")
+    s = _by_employee(salaries).select("emp_no", "salary", F.col("from_date").alias("salary_from_date"),
+                                      F.col("to_date").alias("salary_to_date"))
+    return (_by_employee(employees).join(de, "emp_no").join(s, "emp_no")
             .join(departments.distinct(), "dept_no")
             .select("emp_no", "birth_date", "first_name", "last_name", "gender", "hire_date", "dept_no",
                     "dept_name", "salary", "salary_from_date", "salary_to_date"))
@@ -134,15 +140,15 @@ def employee_rollup(employees: DataFrame, departments: DataFrame, dept_emp: Data
     """One summary row per employee of the history view. Every salary row occurs once
     per department row, so counts multiply and the mean is the salary mean; both
     sides are aggregated separately and joined one-to-one."""
-    dept_side = (dept_emp.distinct().join(departments.distinct(), "dept_no")
+    dept_side = (_by_employee(dept_emp).join(departments.distinct(), "dept_no")
                  .groupBy("emp_no")
                  .agg(F.count(F.lit(1)).alias("_dept_rows"), F.count_distinct("dept_no").alias("departments_worked"),
                       F.min("dept_no").alias("first_dept_no"), F.min("dept_name").alias("first_dept_name")))
-    pay_side = (salaries.distinct().groupBy("emp_no")
+    pay_side = (_by_employee(salaries).groupBy("emp_no")
                 .agg(F.count(F.lit(1)).alias("_pay_rows"), F.min("from_date").alias("first_salary_from_date"),
                      F.max("to_date").alias("last_salary_to_date"), F.min("salary").alias("min_salary"),
                      F.max("salary").alias("max_salary"), F.avg("salary").alias("avg_salary")))
-    return (employees.distinct().join(dept_side, "emp_no").join(pay_side, "emp_no")
+    return (_by_employee(employees).join(dept_side, "emp_no").join(pay_side, "emp_no")
             .select("emp_no", "birth_date", "first_name", "last_name", "gender", "hire_date",
                     F.col("departments_worked").cast("bigint").alias("departments_worked"),
                     "first_dept_no", "first_dept_name", "first_salary_from_date", "last_salary_to_date",
