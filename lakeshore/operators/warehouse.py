@@ -212,6 +212,15 @@ class Scd2Table:
         return changes
 
 
+def scd2_snapshot(spark: SparkSession, root: str, source: DataFrame, key: str, columns: Sequence[str],
+                  check_cols: Sequence[str], as_of) -> DataFrame:
+    """One snapshot run of the type-2 history kept under ``root``; returns the
+    history after the run."""
+    table = Scd2Table(spark, root, key, columns, check_cols)
+    table.run(source, as_of)
+    return table.history()
+
+
 def _as_timestamp(value) -> dt.datetime:
     """A run time given as datetime, date or ISO text, as a naive datetime."""
     if isinstance(value, dt.datetime):

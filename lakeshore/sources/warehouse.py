@@ -79,3 +79,25 @@ def create_table(warehouse: Warehouse, layer: str, name: str, schema: str, rows:
     lookup or seed data written out by the caller)."""
     df = warehouse.spark.createDataFrame(rows, schema)
     return warehouse.replace(df, layer, name)
+
+
+def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Create or fully replace the Parquet table at ``path`` and return it read back."""
+    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def append_table(df: DataFrame, path: str) -> DataFrame:
+    """Create the Parquet table at ``path`` when missing and append the rows; a rerun
+    appends them again."""
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def create_view(df: DataFrame, name: str) -> DataFrame:
+    """Name a query without storing it; views may be built on views."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

@@ -196,3 +196,29 @@ def test_warehouse_build_is_idempotent(spark, odd_dir):
     second = sorted(tuple(r) for r in sw.shop_warehouse_build_job(spark, odd_dir, wh).collect())
     assert first == second and snap.history().count() == versions
     assert_same_rows(first, second)
+
+
+def test_layered_star_fact_matches_brute_force(spark, odd_dir):
+    from lakeshore.sources.warehouse import Warehouse, append_table, create_view, replace_table
+    wh = Warehouse(spark, root=_folder())
+    fact = sw.layered_star_build_job(spark, odd_dir, wh)
+    payments = read_table(spark, odd_dir, "raw_payments").distinct()
+    orders = read_table(spark, odd_dir, "raw_orders").select("id").distinct()
+    expected = payments.join(orders, payments.order_id == orders.id, "left_semi").count()
+    assert fact.count() == expected
+    assert fact.where("order_sk IS NULL").count() == 0
+    assert fact.groupBy("payment_id").count().where("count > 1").count() == 0
+    path = _folder() + "/t"
+    small = spark.createDataFrame([(1,)], "x INT")
+    assert replace_table(small, path).count() == 1 and append_table(small, path).count() == 2
+    assert create_view(small, "v_small").count() == 1
+
+
+def test_scd2_snapshot_function(spark):
+    from lakeshore.operators.warehouse import scd2_snapshot
+    root = _folder() + "/s"
+    src = _src(spark, [(1, 1, _d("2024-01-01"), "placed")])
+    scd2_snapshot(spark, root, src, "order_id", sw.SNAPSHOT_COLUMNS, ["status"], "2024-01-02")
+    h = scd2_snapshot(spark, root, _src(spark, [(1, 1, _d("2024-01-01"), "shipped")]), "order_id",
+                      sw.SNAPSHOT_COLUMNS, ["status"], "2024-01-03")
+    assert sorted((r.status, r.valid_to is None) for r in h.collect()) == [("placed", False), ("shipped", True)]
