@@ -61,15 +61,22 @@ def stage_payments(raw_payments: DataFrame) -> DataFrame:
                     cents_to_units("amount", 20).alias("amount")))
 
 
-def stage_shop(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> Staged:
+def stage_shop(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
+               materialize: bool = False) -> Staged:
     """Read the raw shop tables with declared schemas and publish the staging views
-    ``stg_customers``, ``stg_orders`` and ``stg_payments``."""
+    ``stg_customers``, ``stg_orders`` and ``stg_payments``. With ``materialize`` the
+    staging layer is written once as tables, for runs in which many models and
+    tests read it."""
     customers = stage_customers(read_table(spark, source_dir, "raw_customers"))
     orders = stage_orders(read_table(spark, source_dir, "raw_orders"))
     payments = stage_payments(read_table(spark, source_dir, "raw_payments"))
-    for name, df in (("stg_customers", customers), ("stg_orders", orders), ("stg_payments", payments)):
-        df.createOrReplaceTempView(name)
-    return Staged(customers, orders, payments)
+    staged = {"stg_customers": customers, "stg_orders": orders, "stg_payments": payments}
+    for name, df in staged.items():
+        if materialize:
+            staged[name] = (warehouse or Warehouse(spark, job="shop")).replace(df, "staging", name)
+        else:
+            df.createOrReplaceTempView(name)
+    return Staged(staged["stg_customers"], staged["stg_orders"], staged["stg_payments"])
 
 
 def order_totals(payments: DataFrame) -> DataFrame:

@@ -197,19 +197,12 @@ def shop_data_tests(spark: SparkSession, staged: Staged, customers: DataFrame, o
 
 def shop_data_tests_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Build the two models, evaluate the 20 declared tests and write the report.
-    The staging views are cached while the models and tests read them several
-    times (a lost cache block is recomputed from its lineage)."""
+    The staging layer is written once and read by both models and the tests."""
     wh = warehouse or Warehouse(spark, job="shop")
-    s = stage_shop(spark, source_dir, wh)
-    cached = Staged(s.customers.persist(), s.orders.persist(), s.payments.persist())
-    try:
-        customers = wh.replace(customer_profile(cached.customers, cached.orders, cached.payments), "models",
-                               "customers")
-        orders = wh.replace(order_payment_breakdown(cached.orders, cached.payments), "models", "orders")
-        return wh.replace(shop_data_tests(spark, cached, customers, orders), "audit", "shop_data_tests")
-    finally:
-        for df in (cached.customers, cached.orders, cached.payments):
-            df.unpersist()
+    s = stage_shop(spark, source_dir, wh, materialize=True)
+    customers = wh.replace(customer_profile(s.customers, s.orders, s.payments), "models", "customers")
+    orders = wh.replace(order_payment_breakdown(s.orders, s.payments), "models", "orders")
+    return wh.replace(shop_data_tests(spark, s, customers, orders), "audit", "shop_data_tests")
 
 
 def duplicate_payment_ids_job(spark: SparkSession, source_dir: str) -> DataFrame:
