@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions.dates import OPEN_END, is_open, tenure_days, tenure_years
 from lakeshore.operators.joins import replicate_rows
 from lakeshore.operators.ordering import page_rows
+from lakeshore.sources.jdbc import key_bounds, scan_jdbc
 from lakeshore.sources.layout import date_lookup, write_clustered
 from lakeshore.sources.raw import read_table
 from lakeshore.sources.warehouse import Warehouse
@@ -214,6 +215,25 @@ def employee_rollup_job(spark: SparkSession, source_dir: str, warehouse: Warehou
     return wh.replace(employee_rollup(e, d, de, s), "marts", "emp_rollup")
 
 
+def employee_rollup_from_database(spark: SparkSession, url: str, warehouse: Warehouse | None = None,
+                                  num_partitions: int = 8, properties: dict[str, str] | None = None,
+                                  quote: str = '"') -> DataFrame:
+    """Extract the HR tables from a database and replace the ``emp_rollup`` table.
+
+    Each table keyed by employee is read in ``num_partitions`` key ranges of emp_no
+    (bounds asked of the database), so the extract runs as parallel range queries
+    instead of one cursor; the small departments table is read whole."""
+    wh = warehouse or Warehouse(spark, job="hr")
+
+    def extract(table: str) -> DataFrame:
+        lo, hi = key_bounds(spark, url, table, f"{quote}emp_no{quote}", properties)
+        return scan_jdbc(spark, url, table, "emp_no", lo, hi, num_partitions, properties)
+
+    departments = scan_jdbc(spark, url, "departments", properties=properties)
+    return wh.replace(employee_rollup(extract("employees"), departments, extract("dept_emp"), extract("salaries")),
+                      "marts", "emp_rollup")
+
+
 def cluster_salaries_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store salaries laid out for from_date and emp_no lookups; return the copy."""
     wh = warehouse or Warehouse(spark, job="hr")

@@ -72,3 +72,16 @@ def test_lookup_list_reaches_the_scan(spark, sf_mid):
     whole = {r.emp_no: r for r in hr.employee_lookup_job(spark, sf_mid).collect()}
     for r in df.collect():
         assert r == whole[r.emp_no]
+
+
+def test_rollup_from_database_equals_rollup_from_files(spark, sf_mid):
+    import uuid
+    from lakeshore.sources.jdbc import write_jdbc
+    from lakeshore.sources.raw import read_table
+    url = f"jdbc:derby:memory:hr{uuid.uuid4().hex};create=true"
+    for name in ("employees", "departments", "dept_emp", "salaries"):
+        write_jdbc(read_table(spark, sf_mid, name), url, name)
+    from_db = hr.employee_rollup_from_database(spark, url, num_partitions=4)
+    from_files = hr.employee_rollup_job(spark, sf_mid)
+    assert from_db.count() == from_files.count()
+    assert from_db.exceptAll(from_files).count() == 0
