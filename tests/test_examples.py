@@ -178,3 +178,24 @@ def test_bucketed_customer_measures_match_plain_windows(spark):
     plain = sales.select("sale_id", F.sum("amount").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("rt"),
                          (F.col("amount") - F.coalesce(F.lag("amount").over(w), F.lit(0.0))).alias("ch"))
     assert got == {r.sale_id: (r.rt, r.ch) for r in plain.collect()}
+
+
+def test_city_export_with_join_in_the_database(spark):
+    import uuid
+    from lakeshore.sources.jdbc import write_jdbc
+    url = f"jdbc:derby:memory:city{uuid.uuid4().hex};create=true"
+    customers = spark.createDataFrame([(1, "Kyiv"), (2, "Lviv"), (3, "Odesa"), (4, "Kyiv")],
+                                      "customer_id INT, city STRING")
+    orders = spark.createDataFrame(
+        [(1, 1, "120.50", "paid"), (2, 1, "75.00", "paid"), (3, 4, "99.99", "paid"), (4, 2, "200.00", "cancelled"),
+         (5, 2, "50.00", "paid"), (6, 3, "300.00", "paid")], "order_id INT, customer_id INT, a STRING, status STRING") \
+        .withColumn("amount_usd", F.col("a").cast("decimal(10,2)")).drop("a")
+    write_jdbc(customers, url, "customers", column_types="city VARCHAR(64)")
+    write_jdbc(orders, url, "orders", column_types="status VARCHAR(16)")
+    root = tempfile.mkdtemp(dir="/tmp") + "/exports"
+    out = retail.export_city_metrics_from_database(spark, url, "2025-01-31", root)
+    pushed = retail.scan_jdbc_query(spark, url, retail.PAID_ORDERS_QUERY.format(
+        q='"', orders="orders", customers="customers")).where(F.col("status") == "paid")
+    assert "EqualTo(status,paid)" in pushed._jdf.queryExecution().executedPlan().toString()
+    assert {r.city: (r.paid_orders_cnt, float(r.paid_revenue_usd)) for r in out.collect()} == {
+        "Kyiv": (3, 295.49), "Lviv": (1, 50.0), "Odesa": (1, 300.0)}
