@@ -196,6 +196,6 @@ def test_city_export_with_join_in_the_database(spark):
     out = retail.export_city_metrics_from_database(spark, url, "2025-01-31", root)
     pushed = retail.scan_jdbc_query(spark, url, retail.PAID_ORDERS_QUERY.format(
         q='"', orders="orders", customers="customers")).where(F.col("status") == "paid")
-    assert "EqualTo(status,paid)" in pushed._jdf.queryExecution().executedPlan().toString()
+    assert "equalto(status,paid)" in pushed._jdf.queryExecution().executedPlan().toString().lower()
     assert {r.city: (r.paid_orders_cnt, float(r.paid_revenue_usd)) for r in out.collect()} == {
         "Kyiv": (3, 295.49), "Lviv": (1, 50.0), "Odesa": (1, 300.0)}
