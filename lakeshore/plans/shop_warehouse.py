@@ -170,6 +170,28 @@ def orders_snapshot_current_job(spark: SparkSession, source_dir: str) -> DataFra
         "order_id", "customer_id", "order_date", "status", "valid_from")
 
 
+def order_status_transitions(history: DataFrame) -> DataFrame:
+    """Status changes seen in a type-2 order history: per (from_status, to_status)
+    pair, the number of transitions and the mean days spent in the earlier status.
+    One window per order pairs each version with the next; the pair counts combine
+    map-side, so the most common transition is never one task's worth of rows."""
+    w = Window.partitionBy("order_id").orderBy("valid_from")
+    pairs = history.select(F.lag("status").over(w).alias("from_status"), F.col("status").alias("to_status"),
+                           F.lag("valid_from").over(w).alias("_since"), "valid_from",
+                           F.row_number().over(w).alias("_n"))
+    days = (F.unix_timestamp("valid_from") - F.unix_timestamp("_since")) / F.lit(86400.0)
+    return (pairs.where(F.col("_n") > 1).groupBy("from_status", "to_status")
+            .agg(F.count(F.lit(1)).alias("n_transitions"), F.avg(days).alias("avg_days_in_status")))
+
+
+def order_status_transitions_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Transitions over the full daily snapshot history of the orders, built in one
+    pass from the change feed (the history the snapshot runs store)."""
+    raw = read_table(spark, source_dir, "raw_orders")
+    history = scd2_from_observations(daily_observations(raw), "order_id", SNAPSHOT_COLUMNS, ["status"], "seen_at")
+    return order_status_transitions(history)
+
+
 # ---------------------------------------------------------------- data tests
 
 SHOP_TESTS = [
@@ -365,3 +387,14 @@ ORDERS_SNAPSHOT_CURRENT_SQL = _OBSERVATIONS_SQL + """
 SELECT order_id, customer_id, order_date, status, seen_at AS valid_from
 FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY seen_at DESC) AS k FROM ver) WHERE k = 1
 """
+
+ORDER_STATUS_TRANSITIONS_SQL = f"""
+WITH h AS ({ORDERS_STATUS_SNAPSHOT_SQL}),
+p AS (SELECT lag(status) OVER (PARTITION BY order_id ORDER BY valid_from) AS from_status, status AS to_status,
+             lag(valid_from) OVER (PARTITION BY order_id ORDER BY valid_from) AS since, valid_from,
+             row_number() OVER (PARTITION BY order_id ORDER BY valid_from) AS n
+      FROM h)
+SELECT from_status, to_status, count(*)::BIGINT AS n_transitions,
+       avg((epoch(valid_from) - epoch(since)) / 86400.0) AS avg_days_in_status
+FROM p WHERE n > 1 GROUP BY from_status, to_status
+"""

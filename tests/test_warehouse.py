@@ -153,6 +153,7 @@ CHECKS = [
     (sw.assign_order_keys_job, sw.ASSIGN_ORDER_KEYS_SQL),
     (sw.orders_status_snapshot_job, sw.ORDERS_STATUS_SNAPSHOT_SQL),
     (sw.orders_snapshot_current_job, sw.ORDERS_SNAPSHOT_CURRENT_SQL),
+    (sw.order_status_transitions_job, sw.ORDER_STATUS_TRANSITIONS_SQL),
 ]
 
 
