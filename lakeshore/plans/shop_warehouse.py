@@ -20,8 +20,9 @@ from lakeshore.operators.quality import Test, check_not_null, check_relationship
     unaccepted_value_counts
 from lakeshore.operators.warehouse import Scd2Table, assign_keys, incremental_refresh, scd2_from_observations, \
     write_period_partitions, year_key
-from lakeshore.plans.shop import ORDER_STATUSES, PAYMENT_METHODS, Staged, customer_lifetime_value, \
-    customer_profile, daily_orders, order_payment_breakdown, stage_orders, stage_shop
+from lakeshore.plans.shop import CUSTOMER_PROFILE_SQL, ORDER_PAYMENT_BREAKDOWN_SQL, ORDER_STATUSES, PAYMENT_METHODS, \
+    STAGE_CUSTOMERS_SQL, STAGE_ORDERS_SQL, STAGE_PAYMENTS_SQL, Staged, customer_lifetime_value, customer_profile, \
+    daily_orders, order_payment_breakdown, stage_orders, stage_shop
 from lakeshore.sources.raw import RAW_TABLES, read_table
 from lakeshore.sources.warehouse import Warehouse
 
@@ -398,3 +399,27 @@ SELECT from_status, to_status, count(*)::BIGINT AS n_transitions,
        avg((epoch(valid_from) - epoch(since)) / 86400.0) AS avg_days_in_status
 FROM p WHERE n > 1 GROUP BY from_status, to_status
 """
+
+
+def _test_sql(t: Test) -> str:
+    c = t.column
+    if t.test == "unique":
+        failures = (f"(SELECT count(*) FROM (SELECT {c} FROM {t.model} WHERE {c} IS NOT NULL "
+                    f"GROUP BY {c} HAVING count(*) >= 2))")
+    elif t.test == "not_null":
+        failures = f"(SELECT count(*) FROM {t.model} WHERE {c} IS NULL)"
+    elif t.test == "accepted_values":
+        values = ", ".join(f"'{v}'" for v in t.values)
+        failures = f"(SELECT count(*) FROM {t.model} WHERE {c} IS NOT NULL AND {c} NOT IN ({values}))"
+    else:
+        failures = (f"(SELECT count(*) FROM {t.model} m WHERE m.{c} IS NOT NULL AND NOT EXISTS "
+                    f"(SELECT 1 FROM {t.to_model} p WHERE p.{t.to_column} = m.{c}))")
+    return (f"SELECT '{t.model}' AS model, '{c}' AS column_name, '{t.test}' AS test, "
+            f"{failures}::BIGINT AS failures, {failures} = 0 AS passed")
+
+
+SHOP_DATA_TESTS_SQL = (
+    f"WITH stg_customers AS ({STAGE_CUSTOMERS_SQL}), stg_orders AS ({STAGE_ORDERS_SQL}), "
+    f"stg_payments AS ({STAGE_PAYMENTS_SQL}), customers AS ({CUSTOMER_PROFILE_SQL}), "
+    f"orders AS ({ORDER_PAYMENT_BREAKDOWN_SQL}) "
+    + " UNION ALL ".join(_test_sql(t) for t in SHOP_TESTS))

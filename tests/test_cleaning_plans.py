@@ -109,3 +109,28 @@ def test_line_item_law(spark, odd_dir):
     kinds = payloads.payload_json_kinds_job(spark, odd_dir)
     expected = kinds.where("json_kind = 'OBJECT'").agg(F.sum("n_items")).first()[0]
     assert payloads.payload_line_items_job(spark, odd_dir).count() == expected
+
+
+def test_approx_cohort_medians_within_rank_tolerance(spark, sf_mid):
+    got = {(r.country, r.gender, r.income_level): r for r in social.social_cohort_medians_approx_job(spark, sf_mid).collect()}
+    _, rows = duck_rows("SELECT country, gender, income_level, followers_count, following_count FROM ("
+                        + social._RECENT_SQL + ")", sf_mid, ["social_users"])
+    cohorts = {}
+    for r in rows:
+        cohorts.setdefault(r[:3], []).append(r[3:])
+    sizes = {k: len(v) for k, v in cohorts.items() if len(v) >= 2}
+    assert set(got) == set(sizes)
+    for key, vals in cohorts.items():
+        if key not in got:
+            continue
+        assert got[key].cohort_size == sizes[key]
+        for i, name in enumerate(("median_followers", "median_following")):
+            xs = sorted(v[i] for v in vals if v[i] is not None)
+            value = getattr(got[key], name)
+            if not xs:
+                assert value is None
+                continue
+            tol = max(1, math.ceil(len(xs) * 0.01))
+            middle = (len(xs) - 1) / 2
+            ranks = [j for j, x in enumerate(xs) if x == value]
+            assert ranks and min(abs(j - middle) for j in ranks) <= tol, (key, name)

@@ -154,6 +154,7 @@ CHECKS = [
     (sw.orders_status_snapshot_job, sw.ORDERS_STATUS_SNAPSHOT_SQL),
     (sw.orders_snapshot_current_job, sw.ORDERS_SNAPSHOT_CURRENT_SQL),
     (sw.order_status_transitions_job, sw.ORDER_STATUS_TRANSITIONS_SQL),
+    (sw.shop_data_tests_job, sw.SHOP_DATA_TESTS_SQL),
 ]
 
 
