@@ -6,9 +6,10 @@
   or a restart after a stop neither loses nor repeats rows.
 * ``stream_daily_orders`` keeps the daily-orders mart current from a stream of
   order change rows. Each micro-batch is first landed under its batch id (an
-  overwrite, so a replayed batch lands the same rows again), then only the dates
-  the batch can affect are recomputed from the landed rows, and the mart (one
-  row per date, small) is written as a new version named after the batch.
+  overwrite, so a replayed batch lands the same rows again); keyed state (latest
+  version per order, orders per date and customer) is updated for the buckets
+  and years the batch touches, and the mart (one row per date, small) is written
+  as a new version named after the batch.
 
 Every run uses ``trigger(availableNow=True)``: it processes what has landed, in
 bounded batches, and stops, which suits scheduled loads.
@@ -18,11 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.plans.payloads import flatten_order_payloads
-from lakeshore.plans.shop import daily_orders, stage_orders
 from lakeshore.sources.warehouse import list_children, path_exists
 
 
@@ -71,28 +71,103 @@ def read_mart(spark: SparkSession, mart_root: str) -> DataFrame:
     return spark.read.parquet(f"{mart_root}/v={v}")
 
 
-def daily_orders_batch(spark: SparkSession, root: str) -> Callable[[DataFrame, int], None]:
-    """The foreachBatch function of the streaming daily-orders mart under ``root``."""
-    landed_root, mart_root = f"{root}/landed", f"{root}/mart"
+STATE_SCHEMA = "id BIGINT, user_id BIGINT, order_date DATE, updated_at TIMESTAMP, bucket INT"
+COUNTS_SCHEMA = "order_date DATE, user_id BIGINT, n BIGINT, part_year INT"
+
+
+def _manifest_paths(spark: SparkSession, manifest: str, data: str, key: str, keys: list, before: int) -> list[str]:
+    """Folders holding the newest version, older than batch ``before``, of each key."""
+    if not keys or not path_exists(spark, manifest):
+        return []
+    m = (spark.read.parquet(manifest).where(F.col("version") < before).where(F.col(key).isin(keys))
+         .groupBy(key).agg(F.max("version").alias("version")).collect())
+    return [f"{data}/v={r['version']}/{key}={r[key]}" for r in m]
+
+
+def _record(spark: SparkSession, manifest: str, key: str, keys: list, version: int) -> None:
+    if keys:
+        spark.createDataFrame([(k, version) for k in keys], f"{key} INT, version BIGINT") \
+            .write.mode("append").parquet(manifest)
+
+
+def daily_orders_batch(spark: SparkSession, root: str, buckets: int = 16) -> Callable[[DataFrame, int], None]:
+    """The foreachBatch function of the streaming daily-orders mart under ``root``.
+
+    State: the latest version of every order (hash-bucketed by order id) and the
+    number of orders per (order date, customer) (partitioned by year). A batch
+    reads only the buckets and years it touches: its orders' newest versions
+    replace older ones, each replacement becomes a -1 for the old (date, customer)
+    and a +1 for the new one, and the mart rows of the touched dates are rebuilt
+    from the counts. Every write goes to a folder named after the batch id and
+    small manifests name the current folder of each bucket and year, so a replayed
+    batch rewrites exactly its own folders."""
+    landed_root, work = f"{root}/landed", f"{root}/work"
+    latest_data, latest_manifest = f"{root}/latest", f"{root}/latest_manifest"
+    counts_data, counts_manifest = f"{root}/counts", f"{root}/counts_manifest"
+    mart_root = f"{root}/mart"
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{landed_root}/batch_id={batch_id}")
-        landed = spark.read.parquet(landed_root).where(F.col("batch_id") <= batch_id).drop("batch_id")
         this = spark.read.parquet(f"{landed_root}/batch_id={batch_id}")
-        # Dates this batch can move: every date any version of its orders carries.
-        touched = landed.join(this.select("id").distinct(), "id", "left_semi").select("order_date").distinct()
-        candidates = (landed.join(touched.withColumnRenamed("order_date", "_d"),
-                                  F.col("order_date").eqNullSafe(F.col("_d")), "left_semi")
-                      .select("id").distinct())
-        latest = stage_orders(landed.join(candidates, "id", "left_semi"))
-        fresh = daily_orders(latest.join(touched.withColumnRenamed("order_date", "_d"),
-                                         F.col("order_date").eqNullSafe(F.col("_d")), "left_semi"))
+        newest = Window.partitionBy("id").orderBy(F.col("updated_at").desc())
+        bl_path = f"{work}/batch_id={batch_id}/batch_latest"
+        (this.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1)
+         .select("id", "user_id", "order_date", "updated_at",
+                 F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("bucket"))
+         .write.mode("overwrite").parquet(bl_path))
+        bl = spark.read.parquet(bl_path)
+        touched_buckets = [r[0] for r in bl.select("bucket").distinct().collect()]
+        old_paths = _manifest_paths(spark, latest_manifest, latest_data, "bucket", touched_buckets, batch_id)
+        old = (spark.read.option("basePath", latest_data).parquet(*old_paths).select(
+            "id", "user_id", "order_date", "updated_at", "bucket") if old_paths
+               else spark.createDataFrame([], STATE_SCHEMA))
+        prev = old.select("id", F.col("user_id").alias("_ou"), F.col("order_date").alias("_od"),
+                          F.col("updated_at").alias("_ot"))
+        changed = (bl.join(prev, "id", "left")
+                   .where(F.col("_ot").isNull() | (F.col("updated_at") > F.col("_ot"))))
+        ch_path = f"{work}/batch_id={batch_id}/changed"
+        changed.write.mode("overwrite").parquet(ch_path)
+        changed = spark.read.parquet(ch_path)
+
+        state = (old.join(changed.select("id"), "id", "left_anti")
+                 .unionByName(changed.select("id", "user_id", "order_date", "updated_at", "bucket")))
+        state.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{latest_data}/v={batch_id}")
+        _record(spark, latest_manifest, "bucket", touched_buckets, batch_id)
+
+        deltas = (changed.select("order_date", "user_id", F.lit(1).alias("d"))
+                  .unionByName(changed.where(F.col("_ot").isNotNull())
+                               .select(F.col("_od").alias("order_date"), F.col("_ou").alias("user_id"),
+                                       F.lit(-1).alias("d")))
+                  .groupBy("order_date", "user_id").agg(F.sum("d").alias("dn"))
+                  .withColumn("part_year", F.coalesce(F.year("order_date"), F.lit(-1)).cast("int")))
+        touched_years = [r[0] for r in deltas.select("part_year").distinct().collect()]
+        counts_paths = _manifest_paths(spark, counts_manifest, counts_data, "part_year", touched_years, batch_id)
+        counts = (spark.read.option("basePath", counts_data).parquet(*counts_paths).select(
+            "order_date", "user_id", "n", "part_year") if counts_paths
+                  else spark.createDataFrame([], COUNTS_SCHEMA))
+        same = (counts["order_date"].eqNullSafe(deltas["order_date"])
+                & counts["user_id"].eqNullSafe(deltas["user_id"]))
+        merged = (counts.join(deltas, same, "full")
+                  .select(F.coalesce(counts["order_date"], deltas["order_date"]).alias("order_date"),
+                          F.coalesce(counts["user_id"], deltas["user_id"]).alias("user_id"),
+                          (F.coalesce(counts["n"], F.lit(0)) + F.coalesce(deltas["dn"], F.lit(0))).alias("n"),
+                          F.coalesce(counts["part_year"], deltas["part_year"]).alias("part_year"))
+                  .where(F.col("n") > 0))
+        merged.repartition("part_year").write.mode("overwrite").partitionBy("part_year") \
+            .parquet(f"{counts_data}/v={batch_id}")
+        _record(spark, counts_manifest, "part_year", touched_years, batch_id)
+
+        touched_dates = deltas.select(F.col("order_date").alias("_d")).distinct()
+        new_counts = spark.read.parquet(f"{counts_data}/v={batch_id}")
+        fresh = (new_counts.join(touched_dates, F.col("order_date").eqNullSafe(F.col("_d")), "left_semi")
+                 .groupBy("order_date").agg(F.sum("n").cast("bigint").alias("daily_order_count"),
+                                            F.count("user_id").cast("bigint").alias("unique_customers")))
         previous = _latest_version(spark, mart_root, before=batch_id)
         mart = fresh
         if previous is not None:
-            old = spark.read.parquet(f"{mart_root}/v={previous}")
-            mart = fresh.unionByName(old.join(touched.withColumnRenamed("order_date", "_d"),
-                                              F.col("order_date").eqNullSafe(F.col("_d")), "left_anti"))
+            old_mart = spark.read.parquet(f"{mart_root}/v={previous}")
+            mart = fresh.unionByName(old_mart.join(touched_dates, F.col("order_date").eqNullSafe(F.col("_d")),
+                                                   "left_anti"))
         mart.write.mode("overwrite").parquet(f"{mart_root}/v={batch_id}")
 
     return process
