@@ -122,11 +122,16 @@ def social_user_features_job(spark: SparkSession, source_dir: str, warehouse: Wa
 
 
 def social_cohort_ranking_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Rank cohorts and export them as CSV, best first."""
+    """Rank cohorts and export them as CSV, best first. The cohort table (one row
+    per cohort) is stored once, so the export and the returned rows do not scan
+    the users again."""
     wh = warehouse or Warehouse(spark, job="social")
-    out = social_cohort_ranking(read_table(spark, source_dir, "social_users"))
-    write_csv(out, wh.path("exports", "social_cohort_ranking"))
-    return out
+    stored = wh.replace(social_cohort_ranking(read_table(spark, source_dir, "social_users")), "marts",
+                        "social_cohort_ranking")
+    ranked = stored.orderBy(F.col("rank_score").desc(), F.col("cohort_size").desc(),
+                            *[F.col(k) for k in COHORT_KEYS])
+    write_csv(ranked, wh.path("exports", "social_cohort_ranking"))
+    return ranked
 
 
 def social_cohort_medians_approx_job(spark: SparkSession, source_dir: str) -> DataFrame:
