@@ -134,3 +134,31 @@ def test_approx_cohort_medians_within_rank_tolerance(spark, sf_mid):
             middle = (len(xs) - 1) / 2
             ranks = [j for j, x in enumerate(xs) if x == value]
             assert ranks and min(abs(j - middle) for j in ranks) <= tol, (key, name)
+
+
+def test_police_report_sections_match_their_queries(spark, odd_dir):
+    report = police.police_stops_report_job(spark, odd_dir).collect()
+    sections = {}
+    for r in report:
+        sections.setdefault(r.section, {})[r.label] = r.value
+    assert sections["top_violations"] == {r.violation: float(r.n_stops)
+                                          for r in police.stop_violation_counts_job(spark, odd_dir).collect()}
+    assert sections["arrest_rate_by_race"] == {r.driver_race: r.arrest_rate
+                                               for r in police.arrest_rate_by_race_job(spark, odd_dir).collect()}
+    assert sections["stops_by_hour"] == {None if r.stop_hour is None else str(r.stop_hour): float(r.n_stops)
+                                         for r in police.stops_by_hour_job(spark, odd_dir).collect()}
+
+
+def test_episode_report_sections_match_their_queries(spark, odd_dir):
+    report = episodes.episode_analysis_report_job(spark, odd_dir).collect()
+    sections = {}
+    for r in report:
+        sections.setdefault(r.section, {})[r.label] = r.value
+    assert sections["row_count"]["rows"] == str(spark.read.parquet(f"{odd_dir}/episodes.parquet").count())
+    assert sections["type_counts"] == {r.Type: str(r.n_episodes)
+                                       for r in episodes.episode_type_counts_job(spark, odd_dir).collect()}
+    stats = episodes.episode_duration_stats_job(spark, odd_dir).first().asDict()
+    assert sections["duration_summary"] == {k: None if v is None else str(v) for k, v in stats.items()}
+    days = episodes.episodes_per_day_job(spark, odd_dir).collect()
+    assert sections["earliest_days"] == {None if r.day is None else str(r.day): str(r.n_episodes) for r in days}
+    assert set(sections["schema"]) == {"Id", "Type", "CompetitionId", "create_ts", "end_ts", "duration_sec"}
