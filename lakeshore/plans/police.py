@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import combine_date_time
 from lakeshore.operators.aggregates import rate
-from lakeshore.sources.raw import read_table
+from lakeshore.sources.files import scan_csv_lenient
+from lakeshore.sources.raw import SCHEMAS, read_table
 
 
 def typed_police_stops(stops: DataFrame) -> DataFrame:
@@ -61,6 +62,13 @@ def _stops(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "police_stops")
 
 
+def typed_police_stops_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a stop export in CSV with the declared schema in permissive mode (a value
+    that does not fit its column, such as ``maybe`` in a boolean, becomes NULL
+    instead of failing the read), then add the stop timestamp and hour."""
+    return typed_police_stops(scan_csv_lenient(spark, path, SCHEMAS["police_stops"]))
+
+
 def typed_police_stops_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return typed_police_stops(_stops(spark, source_dir))
 

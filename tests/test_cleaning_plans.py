@@ -162,3 +162,15 @@ def test_episode_report_sections_match_their_queries(spark, odd_dir):
     days = episodes.episodes_per_day_job(spark, odd_dir).collect()
     assert sections["earliest_days"] == {None if r.day is None else str(r.day): str(r.n_episodes) for r in days}
     assert set(sections["schema"]) == {"Id", "Type", "CompetitionId", "create_ts", "end_ts", "duration_sec"}
+
+
+def test_police_stops_from_lenient_csv(spark, tmp_path):
+    # Made-up stop export with a bad boolean, an impossible date and a bad time.
+    path = tmp_path / "stops.csv"
+    path.write_text(
+        "stop_date,stop_time,driver_gender,driver_race,violation,search_conducted,stop_outcome,is_arrested,stop_duration\n"
+        "2015-10-10,13:28,F,White,Speeding,false,Citation,false,0-15 Min\n"
+        "2015-02-30,24:10,M,Black,Speeding,maybe,Arrest,true,30+ Min\n")
+    rows = police.typed_police_stops_from_csv(spark, str(path)).collect()
+    assert rows[0].stop_hour == 13 and rows[0].search_conducted is False
+    assert rows[1].stop_datetime is None and rows[1].search_conducted is None and rows[1].is_arrested is True
