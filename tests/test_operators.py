@@ -164,3 +164,26 @@ def test_run_checks_single_pass_matches_single_checks(spark):
                       ("t", "id", "not_null"): check_not_null(df, "id").count(),
                       ("t", "v", "accepted_values"): check_accepted_values(df, "v", ["a", "b"]).count(),
                       ("t", "w", "not_null"): 2, ("t", "id", "relationships"): 1, ("p", "id", "not_null"): 0}
+
+
+def test_date_helpers_and_lookups(spark):
+    from lakeshore.functions import parse_date, shift_date, time_parts
+    df = spark.createDataFrame([("2024-03-05", "05/03/2024", "x")], "iso STRING, dmy STRING, k STRING")
+    r = df.select(parse_date("iso").alias("a"), parse_date("dmy", ("yyyy-MM-dd", "dd/MM/yyyy")).alias("b"),
+                  parse_date("k").alias("c"), shift_date(F.to_date("iso"), 365).alias("d"),
+                  *[c.alias(n) for c, n in zip(time_parts(F.to_timestamp(F.lit("2024-03-05 17:45:00"))),
+                                               ("hour", "day"))],
+                  map_values("k", {"y": 1}, "int").alias("unmatched")).first()
+    assert (r.a, r.b, r.c) == (dt.date(2024, 3, 5), dt.date(2024, 3, 5), None)
+    assert r.d == dt.date(2023, 3, 6) and (r.hour, r.day) == (17, dt.date(2024, 3, 5)) and r.unmatched is None
+
+
+def test_join_chain_and_filters(spark):
+    a = spark.createDataFrame([(1, "x"), (2, "y")], "k INT, a STRING")
+    b = spark.createDataFrame([(1, 10)], "k INT, b INT")
+    c = spark.createDataFrame([(10, "t")], "b INT, c STRING")
+    out = joins.join_chain(a, [(b, "k", "left"), (c, "b", "left")]).orderBy("k").collect()
+    assert [(r.k, r.b, r.c) for r in out] == [(1, 10, "t"), (2, None, None)]
+    assert filters.filter_compound(a, (F.col("k") % 2 != 0) & (F.col("a") != "y")).count() == 1
+    assert filters.derive_columns(a, {"k2": F.col("k") * 2}).agg(F.sum("k2")).first()[0] == 6
+    assert joins.join_inner(a, b, "k").count() == 1 and joins.join_left(a, b, "k").count() == 2
