@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeshore.session import new_run_folder, scratch_root
@@ -91,5 +91,18 @@ def lower_ascii(text) -> F.Column:
     return F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER)
 
 
-__all__ = ["WORD_PATTERN", "Window", "components", "join_trees", "lower_ascii", "roots_of", "settled", "stored",
+def drawn_rows(rows: DataFrame, most: int) -> DataFrame:
+    """A sample of at most ``most`` rows, drawn by a hash of their columns, so that reruns agree. Only hashes
+    are ranked; the rows themselves stay where they are."""
+    drawn = rows.withColumn("drawn", F.xxhash64(*rows.columns))
+    last = drawn.select("drawn").orderBy("drawn").limit(most).agg(F.max("drawn")).first()[0]
+    return drawn.where(F.col("drawn") <= F.lit(last)).limit(most)
+
+
+def held_out(id_col: str) -> F.Column:
+    """Whether a row is kept from training, to test on: a quarter of all ids, by CRC-32."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
+__all__ = ["WORD_PATTERN", "components", "drawn_rows", "held_out", "join_trees", "lower_ascii", "roots_of", "settled", "stored",
            "with_row_key"]

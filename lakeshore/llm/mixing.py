@@ -109,6 +109,14 @@ def mix_sources(sized: DataFrame, plan: DataFrame, source_col: str = "source") -
         "mix_source", "mix_whole", "mix_share", "mix_rank", "mix_slice", "edge_slice", "cut_rank", "mix_u")
 
 
+def mixed_rows(docs: DataFrame) -> DataFrame:
+    """``docs`` as the mix takes them: each row as often as its copies say, which may be never."""
+    sized = with_sizes(docs)
+    slim = settled(sized.select("source", "mix_size", "mix_u"))
+    copies = mix_sources(sized, sampling_plan(slim)).where("mix_copies > 0")
+    return copies.withColumn("mix_copy", F.explode(F.expr("sequence(1, mix_copies)"))).select(*docs.columns)
+
+
 def mix_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of each of the ``documents`` a mix with weights 1, 2, 3 takes."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import components, join_trees, roots_of, settled
+from lakeshore.llm.common import components, join_trees, roots_of, settled, with_row_key
 
 BLOCKS = ((0, 21), (21, 21), (42, 22))
 #: Fingerprints per leaf to aim at, and above which a leaf is compared in several tasks.
@@ -130,19 +130,32 @@ def near_fingerprints(prints: DataFrame, most: int = 4) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4,
-                    most: int = 4) -> DataFrame:
-    """``(fp, id, component_id)`` per row of ``docs``; component_id is the smallest id reachable over links.
+                    most: int = 4, key: str | None = None) -> DataFrame:
+    """``(fp, id, component_id, group)`` per row of ``docs``; component_id is the smallest id reachable over links,
+    group the same for all rows of a component and for no others. ``key`` names a column to carry along.
 
     Null and blank texts have fingerprint 0 and link like any other; texts of fewer words than a shingle
     make one shingle. Null ids count as the largest. An empty table gives an empty result; other columns
     are ignored. Copies share a fingerprint and are compared once, so their number costs nothing.
     """
-    prints = settled(docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), words).alias("fp")))
-    distinct = settled(prints.groupBy("fp").agg(F.min("id").alias("id")))
-    linked = settled(distinct.join(near_fingerprints(distinct, most), F.col("fp") == F.col("node"), "left").drop("node"))
-    firsts = linked.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
-    named = linked.join(firsts, "component", "left").select("fp", F.coalesce("component_id", "id").alias("component_id"))
-    return prints.join(named, "fp").select("fp", "id", "component_id")
+    own = [F.col(key)] if key else []
+    prints = settled(docs.select(*own, F.col(id_col).alias("id"), fingerprints(F.col(text_col), words).alias("fp")))
+    distinct = settled(prints.groupBy("fp").agg(F.min("id").alias("first")))
+    linked = settled(distinct.join(near_fingerprints(distinct, most), F.col("fp") == F.col("node"), "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("group")))
+    named = linked.join(linked.groupBy("group").agg(F.min("first").alias("component_id")), "group")
+    return prints.join(named.drop("first"), "fp")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4,
+                         most: int = 4) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id."""
+    rows = with_row_key(docs, "row_key_")
+    found = settled(near_duplicates(rows, id_col, text_col, words, most, "row_key_"))
+    place = F.struct(F.col("id").isNull().alias("none"), "id", "row_key_")
+    stays = found.groupBy("group").agg(F.min(place).alias("stays"))
+    gone = found.join(stays, "group").where(F.col("stays.row_key_") != F.col("row_key_")).select("row_key_")
+    return rows.join(gone, "row_key_", "left_anti").drop("row_key_")
 
 
 def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:
