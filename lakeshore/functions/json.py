@@ -8,7 +8,7 @@ Fragments that must stay JSON text are cut from the original text with
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 JSON_SPACE = " \t\n\r"
@@ -18,9 +18,26 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+#: Stands before numbers while a text is cut; from Unicode's private use area.
+NUMBER_MARK = "\ue000"
+#: The next number outside strings, with what lies before it.
+NEXT_NUMBER = r'''\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'''
+
+
+def allow_repeated_names(spark: SparkSession) -> None:
+    """Let a JSON object name a member twice (the last one counts), as the standard does. Jobs call
+    this, since the parser takes it from the session."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse(c: Column | str) -> Column:
-    """Parse JSON text to a VARIANT; NULL for NULL or invalid text."""
-    return F.try_parse_json(_col(c))
+    """Parse JSON text to a VARIANT; NULL for NULL or invalid text.
+
+    The parser stops after the first value and would ignore what follows. Inside an array, and with an
+    element of our own behind it, the text is one value only if that element comes second and last."""
+    both = F.try_parse_json(F.concat(F.lit("["), _col(c), F.lit(',"~end"]')))
+    alone = (F.try_variant_get(both, "$[1]", "string") == "~end") & F.try_variant_get(both, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(both, "$[0]", "variant"))
 
 
 def json_kind(text: Column | str, parsed: Column | None = None) -> Column:
@@ -53,9 +70,16 @@ def json_typed(parsed: Column, path: str, type_name: str) -> Column:
     return F.try_variant_get(parsed, path, type_name)
 
 
-def json_fragment(text: Column | str, path: str) -> Column:
-    """The value at a path of the original text, still as compact JSON text."""
-    return F.get_json_object(_col(text), path)
+def json_fragment(text: Column | str, parsed: Column, path: str) -> Column:
+    """The value at a path, still as compact JSON text: numbers as they were written, text in quotes, and
+    ``null`` for a JSON null. NULL if there is no such value.
+
+    Numbers are turned into marked strings while the value is cut, since the path reader writes them anew."""
+    value = F.try_variant_get(parsed, path, "variant")
+    marked = F.regexp_replace(_col(text), F.lit(NEXT_NUMBER), F.lit(f'$1"{NUMBER_MARK}$2"'))
+    cut = F.regexp_replace(F.get_json_object(marked, path), f'"{NUMBER_MARK}([^"]*)"', "$1")
+    return (F.when(value.isNull(), F.lit(None).cast("string")).when(F.is_variant_null(value), "null")
+            .when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(F.replace(cut, F.lit(NUMBER_MARK), F.lit(""))))
 
 
 def json_array_items(parsed: Column, path: str) -> Column:

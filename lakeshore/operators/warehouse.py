@@ -113,8 +113,9 @@ class Scd2Table:
         path = f"{self.root}/runs"
         if not path_exists(self.spark, path):
             return None, None, None
-        row = self.spark.read.parquet(path).orderBy(F.col("run_seq").desc()).first()
-        return (row.run_seq, row.run_time, row.open_version) if row else (None, None, None)
+        row = self.spark.read.parquet(path).orderBy(F.col("run_seq").desc()).select(
+            "run_seq", F.col("run_time").cast("string").alias("run_time"), "open_version").first()
+        return (row.run_seq, _as_timestamp(row.run_time), row.open_version) if row else (None, None, None)
 
     def _versions(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/versions")
@@ -150,9 +151,8 @@ class Scd2Table:
         return self.spark.read.parquet(self._run_path(seq))
 
     def _log(self, seq: int, as_of: dt.datetime, open_version: int) -> None:
-        self.spark.createDataFrame([(seq, as_of, open_version)],
-                                   "run_seq BIGINT, run_time TIMESTAMP, open_version BIGINT") \
-            .write.mode("append").parquet(f"{self.root}/runs")
+        self.spark.createDataFrame([(seq, open_version)], "run_seq BIGINT, open_version BIGINT") \
+            .select("run_seq", timestamp_lit(as_of).alias("run_time"), "open_version").write.mode("append").parquet(f"{self.root}/runs")
 
     def _reject_duplicates(self, written: DataFrame) -> None:
         if written.where(F.col("state") == "open").groupBy(self.key).count().where("count > 1").limit(1).count():
@@ -166,12 +166,29 @@ class Scd2Table:
         self._write_run(history.select(*self.cols, F.lit("load").alias("action"), state.alias("state")), 1)
         self._log(1, _as_timestamp(as_of), 1)
 
+    def extend(self, observations: DataFrame, seen_at: str, as_of) -> None:
+        """Make all runs up to ``as_of`` that were missed since the last one, in one pass. ``observations`` are
+        those of ``scd2_from_observations``; runs that were made already are skipped. An open version takes part
+        as the first observation of its key, so it stays open or closes as it would have."""
+        seq, last_time, _ = self.last_run()
+        if seq is None:
+            self.load_history(scd2_from_observations(observations, self.key, self.columns, self.check_cols, seen_at), as_of)
+            return
+        missed = observations.where(F.col(seen_at) > timestamp_lit(last_time)).select(self.key, *self.columns, seen_at)
+        if missed.isEmpty():
+            return
+        opened = self.current().select(self.key, *self.columns, F.col("valid_from").alias(seen_at))
+        history = scd2_from_observations(opened.unionByName(missed), self.key, self.columns, self.check_cols, seen_at)
+        state = F.when(F.col("valid_to").isNull(), "open").otherwise("closed")
+        self._write_run(history.select(*self.cols, F.lit("load").alias("action"), state.alias("state")), seq + 1)
+        self._log(seq + 1, _as_timestamp(as_of), seq + 1)
+
     def run(self, source: DataFrame, as_of) -> int:
         """Merge one source snapshot taken at ``as_of``; returns the number of new
         versions. Rejects duplicate source keys and a run time before the last."""
         seq, last_time, open_v = self.last_run()
         as_of_py = _as_timestamp(as_of)
-        as_of_ts = F.lit(as_of_py).cast("timestamp")
+        as_of_ts = timestamp_lit(as_of_py)
         if last_time is not None and as_of_py < last_time:
             raise ValueError(f"run time {as_of_py} is earlier than the last run {last_time}")
         src = source.select(self.key, *self.columns)
@@ -221,8 +238,14 @@ def scd2_snapshot(spark: SparkSession, root: str, source: DataFrame, key: str, c
     return table.history()
 
 
+def timestamp_lit(value) -> Column:
+    """A time of the session's time zone. It is passed as text: Spark reads a Python datetime without a zone in
+    that of the driver machine."""
+    return F.lit(str(value)).cast("timestamp")
+
+
 def _as_timestamp(value) -> dt.datetime:
-    """A run time given as datetime, date or ISO text, as a naive datetime."""
+    """A run time given as datetime, date or ISO text, as a naive datetime in the session's time zone."""
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     if isinstance(value, dt.date):
@@ -260,17 +283,22 @@ def assign_keys(df: DataFrame, date_col: str, key_col: str, start: int = 1, load
     last, key ascending), plus a constant load time.
 
     Rows are grouped into buckets (date, key // block_size) that follow the same
-    order and hold at most ``block_size`` keys each; bucket offsets are a running
-    sum over the bucket counts, and rows are numbered inside their bucket. No task
-    ever sees more than one bucket's rows, however skewed the dates are."""
+    order and hold at most ``block_size`` keys each. Offsets come in two steps: a
+    running sum over dates (as many rows as the calendar has days) and, per date,
+    one over its blocks. Rows are numbered inside their bucket, so no task ever
+    sees more than one bucket's rows, however skewed the dates are."""
     b_null = F.col(date_col).isNull().cast("int").alias("_b_null")
     b_date = F.coalesce(F.col(date_col), F.lit("1970-01-01").cast("date")).alias("_b_date")
     b_block = F.floor(F.col(key_col) / F.lit(block_size)).cast("bigint").alias("_b_block")
     keyed = df.select("*", b_null, b_date, b_block)
     buckets = ["_b_null", "_b_date", "_b_block"]
     counts = keyed.groupBy(*buckets).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(
-        Window.orderBy(*buckets).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).drop("_n")
+    dates, before = buckets[:2], (Window.unboundedPreceding, -1)
+    per_date = counts.groupBy(*dates).agg(F.sum("_n").alias("_d")).select(*dates, F.coalesce(
+        F.sum("_d").over(Window.orderBy(*dates).rowsBetween(*before)), F.lit(0)).alias("_earlier"))
+    in_date = F.sum("_n").over(Window.partitionBy(*dates).orderBy("_b_block").rowsBetween(*before))
+    offsets = counts.join(per_date, dates).select(
+        *buckets, (F.col("_earlier") + F.coalesce(in_date, F.lit(0))).alias("_offset"))
     rn = F.row_number().over(Window.partitionBy(*buckets).orderBy(key_col))
     out = (keyed.join(offsets, buckets)
            .withColumn(sk_col, (F.lit(start) + F.col("_offset") + rn - F.lit(1)).cast("bigint")))

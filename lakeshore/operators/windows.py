@@ -104,10 +104,11 @@ def preceding_values_bucketed(df: DataFrame, partition: Sequence[str], bucket: s
 def moving_average_bucketed(df: DataFrame, partition: Sequence[str], bucket: str, within: Sequence[Column],
                             column: str, n: int = 3, name: str = "moving_avg") -> DataFrame:
     """Mean of a row and up to n - 1 preceding rows in (partition ORDER BY bucket,
-    within...) order, without putting a whole partition in one task."""
+    within...) order, without putting a whole partition in one task. NULL values do not
+    count; a mean of none is NULL."""
     with_prev = preceding_values_bucketed(df, partition, bucket, within, column, n - 1, "_ma")
     arr = F.filter(F.array(F.col(column), *[F.col(f"_ma{i}") for i in range(1, n)]), lambda x: x.isNotNull())
-    mean = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x) / F.size(arr)
+    mean = F.try_divide(F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x), F.size(arr))
     return with_prev.withColumn(name, mean).drop(*[f"_ma{i}" for i in range(1, n)])
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.json import is_object, json_array_items, json_fragment, json_kind, json_string, json_typed, parse
+from lakeshore.functions.json import allow_repeated_names, is_object, json_array_items, json_fragment, json_kind, json_string, json_typed, parse
 from lakeshore.operators.arrays import format_template, template_fields
 from lakeshore.sources.raw import read_table
 
@@ -36,9 +36,9 @@ def flatten_order_payloads(payloads: DataFrame) -> DataFrame:
 def payload_json_kinds(payloads: DataFrame) -> DataFrame:
     """Top-level JSON kind, the items member as compact JSON, and its length."""
     p = _parsed(payloads)
-    items = F.when(F.col("_obj"), json_fragment("raw_payload", "$.items"))
+    items = F.when(F.col("_obj"), json_fragment("raw_payload", F.col("_v"), "$.items"))
     return p.select("order_id", json_kind("raw_payload", F.col("_v")).alias("json_kind"),
-                    items.alias("items_json"), F.json_array_length(items).cast("int").alias("n_items"))
+                    items.alias("items_json"), F.when(items.startswith("["), F.json_array_length(items)).cast("int").alias("n_items"))
 
 
 def payload_line_items(payloads: DataFrame, with_customer: bool = False) -> DataFrame:
@@ -70,6 +70,7 @@ def payload_item_messages(payloads: DataFrame, template: str = DEFAULT_TEMPLATE)
 # ---------------------------------------------------------------- jobs
 
 def _payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    allow_repeated_names(spark)
     return read_table(spark, source_dir, "order_payloads")
 
 

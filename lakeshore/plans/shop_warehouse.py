@@ -19,22 +19,18 @@ from pyspark.sql import functions as F
 from lakeshore.operators.quality import Test, check_not_null, check_relationship, check_unique, run_checks, \
     unaccepted_value_counts
 from lakeshore.operators.warehouse import Scd2Table, assign_keys, incremental_refresh, scd2_from_observations, \
-    write_period_partitions, year_key
+    timestamp_lit, write_period_partitions, year_key
 from lakeshore.plans.shop import CUSTOMER_PROFILE_SQL, ORDER_PAYMENT_BREAKDOWN_SQL, ORDER_STATUSES, PAYMENT_METHODS, \
     STAGE_CUSTOMERS_SQL, STAGE_ORDERS_SQL, STAGE_PAYMENTS_SQL, Staged, customer_lifetime_value, customer_profile, \
     daily_orders, order_payment_breakdown, stage_orders, stage_shop
 from lakeshore.sources.raw import RAW_TABLES, read_table
-from lakeshore.sources.warehouse import Warehouse
+from lakeshore.sources.warehouse import Warehouse, path_exists
 
 SNAPSHOT_COLUMNS = ["customer_id", "order_date", "status"]
 
 
 # ---------------------------------------------------------------- incremental daily orders
 
-def _month_start(t: dt.datetime) -> dt.date:
-    return dt.date(t.year, t.month, 1)
-
-
 def _months_between(a: dt.date, b: dt.date) -> int:
     return (b.year - a.year) * 12 + (b.month - a.month)
 
@@ -42,9 +38,14 @@ def _months_between(a: dt.date, b: dt.date) -> int:
 def monthly_cutoffs(raw_orders: DataFrame) -> tuple[dt.date, int]:
     """First month m0 of the change feed and the number of monthly runs K; run j
     (1..K) sees the rows with updated_at before the first day of month m0 + j."""
-    lo, hi = raw_orders.agg(F.min("updated_at"), F.max("updated_at")).first()
-    m0 = _month_start(lo)
-    return m0, _months_between(m0, _month_start(hi)) + 1
+    m0, last = raw_orders.agg(*[F.to_date(F.trunc(f("updated_at"), "month")) for f in (F.min, F.max)]).first()
+    return m0, _months_between(m0, last) + 1
+
+
+def month_after(m0: dt.date, months: int) -> dt.date:
+    """First day of the month ``months`` after ``m0``."""
+    years, month = divmod(m0.month - 1 + months, 12)
+    return dt.date(m0.year + years, month + 1, 1)
 
 
 def order_version_runs(raw_orders: DataFrame, m0: dt.date, runs: int) -> DataFrame:
@@ -107,23 +108,35 @@ def daily_orders_after_runs(raw_orders: DataFrame, m0: dt.date, runs: int) -> Da
 def daily_orders_incremental_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                                  full_refresh: bool = False) -> DataFrame:
     """Monthly incremental runs of the daily-orders mart, ending at the month after
-    the latest change. Earlier runs are caught up in one pass into the persisted
-    target (the version table is stored once on the way, which also cuts the
-    lineage); the final run is a real incremental run against the target."""
+    the latest change.
+
+    A new target catches up with all months but the last in one pass (the version
+    table is stored once on the way, which also cuts the lineage). After that every
+    call only makes the runs since the last one, each against the stored target; a log
+    of run times says which those are, and a call without a new month changes nothing."""
     wh = warehouse or Warehouse(spark, job="shop_incremental")
     raw = read_table(spark, source_dir, "raw_orders")
     target = wh.path("marts", "daily_orders_incremental")
     m0, runs = monthly_cutoffs(raw)
-    y, m = divmod(m0.month - 1 + runs, 12)
-    last_cutoff = dt.datetime(m0.year + y, m + 1, 1)
-    if runs > 1 and not full_refresh:
+    log = wh.path("marts", "daily_orders_incremental_runs")
+    done = 0
+    if path_exists(spark, log) and not full_refresh:
+        done = _months_between(m0, spark.read.parquet(log).agg(F.max("run_date")).first()[0])
+    elif full_refresh:
+        done = runs - 1
+    elif runs > 1:
         staged = wh.path("staging", "order_version_runs")
         order_version_runs(raw, m0, runs - 1).write.mode("overwrite").parquet(staged)
         caught_up = daily_orders_from_version_runs(spark.read.parquet(staged), runs - 1)
         write_period_partitions(caught_up.withColumn("part_period", year_key(F.col("order_date"))), target,
                                 "part_period")
-    source = stage_orders(raw.where(F.col("updated_at") < F.lit(last_cutoff)))
-    out = incremental_refresh(spark, target, source, daily_orders, "order_date", full_refresh=full_refresh)
+        done = runs - 1
+    for run in range(done + 1, runs + 1):
+        cutoff = month_after(m0, run)
+        source = stage_orders(raw.where(F.col("updated_at") < timestamp_lit(cutoff)))
+        incremental_refresh(spark, target, source, daily_orders, "order_date", full_refresh=full_refresh)
+        spark.createDataFrame([(cutoff,)], "run_date DATE").write.mode("append").parquet(log)
+    out = spark.read.parquet(target).drop("part_period")
     out.createOrReplaceTempView("daily_orders_incremental")
     return out.select("order_date", "daily_order_count", "unique_customers")
 
@@ -141,33 +154,32 @@ def daily_observations(raw_orders: DataFrame) -> DataFrame:
 
 
 def orders_status_snapshot_table(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> Scd2Table:
-    """Run the status snapshot at every midnight after a day with changes: all runs
-    but the last are caught up in one pass, the last is a real run."""
+    """Run the status snapshot at every midnight after a day with changes that has not had
+    its run yet: all but the last are caught up in one pass, the last is a real run."""
     wh = warehouse or Warehouse(spark, job="shop_snapshot")
     raw = read_table(spark, source_dir, "raw_orders")
     table = Scd2Table(spark, wh.path("snapshots", "orders_snapshot"), "order_id", SNAPSHOT_COLUMNS, ["status"])
     obs = daily_observations(raw)
-    days = [r[0] for r in raw.select(F.to_date("updated_at").alias("d")).where(F.col("d").isNotNull())
-            .distinct().orderBy(F.col("d").desc()).limit(2).collect()]
-    if not days:
+    last = raw.agg(F.date_add(F.to_date(F.max("updated_at")), 1)).first()[0]
+    if last is None:
         return table
-    last = dt.datetime.combine(days[0] + dt.timedelta(days=1), dt.time())
-    previous = dt.datetime.combine(days[1] + dt.timedelta(days=1), dt.time()) if len(days) > 1 else None
-    earlier = obs.where(F.col("seen_at") < F.lit(last))
-    if previous is not None and table.last_run()[0] is None:
-        table.load_history(scd2_from_observations(earlier, "order_id", SNAPSHOT_COLUMNS, ["status"], "seen_at"),
-                           previous)
-    table.run(stage_orders(raw.where(F.col("updated_at") < F.lit(last))), last)
+    earlier = obs.where(F.col("seen_at") < timestamp_lit(last))
+    previous = earlier.agg(F.max("seen_at").cast("string")).first()[0]
+    if previous is not None:
+        table.extend(earlier, "seen_at", previous)
+    table.run(stage_orders(raw.where(F.col("updated_at") < timestamp_lit(last))), last)
     return table
 
 
-def orders_status_snapshot_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return orders_status_snapshot_table(spark, source_dir).history().select(
+def orders_status_snapshot_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The status history after all runs. Pass the same warehouse again to go on from the stored history."""
+    return orders_status_snapshot_table(spark, source_dir, warehouse).history().select(
         "order_id", "customer_id", "order_date", "status", "scd_id", "updated_at", "valid_from", "valid_to")
 
 
-def orders_snapshot_current_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    return orders_status_snapshot_table(spark, source_dir).current().select(
+def orders_snapshot_current_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The open version of every order after all runs."""
+    return orders_status_snapshot_table(spark, source_dir, warehouse).current().select(
         "order_id", "customer_id", "order_date", "status", "valid_from")
 
 
@@ -292,7 +304,7 @@ def layered_star_build_job(spark: SparkSession, source_dir: str, warehouse: Ware
     stg_payments = wh.replace(raw["raw_payments"].distinct().select(
         F.col("id").alias("payment_id"), "order_id", F.lower(clean("payment_method")).alias("payment_method"),
         (F.col("amount").cast("decimal(18,0)") / 100).cast("decimal(20,2)").alias("amount")), "stage", "payments")
-    as_of = raw["raw_orders"].agg(F.max("updated_at")).first()[0] or dt.datetime(1970, 1, 1)
+    as_of = raw["raw_orders"].agg(F.max("updated_at").cast("string")).first()[0] or "1970-01-01"
     dim_customer = Scd2Table(spark, wh.path("mart", "dim_customer"), "customer_id", ["first_name", "last_name"],
                              ["first_name", "last_name"])
     dim_customer.run(stg_customers, as_of)
@@ -315,13 +327,13 @@ def shop_warehouse_build_job(spark: SparkSession, source_dir: str, warehouse: Wa
     at the latest change time and write the data-test report. Rerunning on the
     same input rewrites identical tables and adds no snapshot version."""
     wh = warehouse or Warehouse(spark, job="shop_build")
-    s = stage_shop(spark, source_dir, wh)
+    s = stage_shop(spark, source_dir, wh, materialize=True)
     customers = wh.replace(customer_profile(s.customers, s.orders, s.payments), "models", "customers")
     orders = wh.replace(order_payment_breakdown(s.orders, s.payments), "models", "orders")
     mart = wh.replace(customer_lifetime_value(s.customers, s.orders, s.payments), "marts", "customer_lifetime_value")
     incremental_refresh(spark, wh.path("marts", "daily_orders"), s.orders, daily_orders, "order_date")
     raw_orders = read_table(spark, source_dir, "raw_orders")
-    latest = raw_orders.agg(F.max("updated_at")).first()[0]
+    latest = raw_orders.agg(F.max("updated_at").cast("string")).first()[0]
     if latest is not None:
         Scd2Table(spark, wh.path("snapshots", "orders_snapshot"), "order_id", SNAPSHOT_COLUMNS, ["status"]) \
             .run(s.orders, latest)

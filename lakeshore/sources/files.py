@@ -41,13 +41,10 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
-def write_dated_csv(df: DataFrame, root: str, as_of, date_col: str = "as_of_date",
-                    partition_col: str = "run_date") -> None:
+def write_dated_csv(df: DataFrame, root: str, as_of, partition_col: str = "run_date") -> None:
     """One export per run date under ``root/run_date=<date>``; a rerun for the same
-    date replaces only that folder (dynamic partition overwrite)."""
-    (df.withColumn(partition_col, F.lit(as_of).cast("date"))
-       .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**CSV_WRITE_OPTIONS)
-       .partitionBy(partition_col).csv(root))
+    date replaces that folder and no other, also when it has no rows."""
+    write_csv(df, f"{root}/{partition_col}={as_of}")
 
 
 def latest_partition_value(spark: SparkSession, root: str, partition_col: str = "run_date") -> str | None:

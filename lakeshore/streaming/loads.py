@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lakeshore.functions.json import allow_repeated_names
 from lakeshore.plans.payloads import flatten_order_payloads
 from lakeshore.sources.warehouse import list_children, path_exists
 
@@ -52,6 +53,7 @@ def stream_append_load(spark: SparkSession, landing: str, schema: str, target: s
 def stream_flatten_payloads(spark: SparkSession, landing: str, target: str, checkpoint: str,
                             max_files_per_trigger: int | None = None) -> DataFrame:
     """Flatten order payloads as they land; each landed row reaches the sink once."""
+    allow_repeated_names(spark)
     return stream_append_load(spark, landing, "order_id BIGINT, raw_payload STRING", target, checkpoint,
                               flatten_order_payloads, max_files_per_trigger=max_files_per_trigger)
 
@@ -76,18 +78,21 @@ COUNTS_SCHEMA = "order_date DATE, user_id BIGINT, n BIGINT, part_year INT"
 
 
 def _manifest_paths(spark: SparkSession, manifest: str, data: str, key: str, keys: list, before: int) -> list[str]:
-    """Folders holding the newest version, older than batch ``before``, of each key."""
+    """Folders holding the newest version, older than batch ``before``, of each key; a key
+    that was left without rows has none."""
     if not keys or not path_exists(spark, manifest):
         return []
     m = (spark.read.parquet(manifest).where(F.col("version") < before).where(F.col(key).isin(keys))
-         .groupBy(key).agg(F.max("version").alias("version")).collect())
-    return [f"{data}/v={r['version']}/{key}={r[key]}" for r in m]
+         .groupBy(key).agg(F.max(F.struct("version", "has_rows")).alias("last")).collect())
+    return [f"{data}/v={r.last.version}/{key}={r[key]}" for r in m if r.last.has_rows]
 
 
-def _record(spark: SparkSession, manifest: str, key: str, keys: list, version: int) -> None:
+def _record(spark: SparkSession, manifest: str, data: str, key: str, keys: list, version: int) -> None:
+    """Note which folders a batch has written for the keys it touched, and which keys it left without rows."""
     if keys:
-        spark.createDataFrame([(k, version) for k in keys], f"{key} INT, version BIGINT") \
-            .write.mode("append").parquet(manifest)
+        written = set(list_children(spark, f"{data}/v={version}"))
+        spark.createDataFrame([(k, version, f"{key}={k}" in written) for k in keys],
+                              f"{key} INT, version BIGINT, has_rows BOOLEAN").write.mode("append").parquet(manifest)
 
 
 def daily_orders_batch(spark: SparkSession, root: str, buckets: int = 16) -> Callable[[DataFrame, int], None]:
@@ -128,11 +133,13 @@ def daily_orders_batch(spark: SparkSession, root: str, buckets: int = 16) -> Cal
         ch_path = f"{work}/batch_id={batch_id}/changed"
         changed.write.mode("overwrite").parquet(ch_path)
         changed = spark.read.parquet(ch_path)
+        if changed.isEmpty():  # repeats and old versions only: state and mart stay as they are
+            return
 
         state = (old.join(changed.select("id"), "id", "left_anti")
                  .unionByName(changed.select("id", "user_id", "order_date", "updated_at", "bucket")))
         state.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{latest_data}/v={batch_id}")
-        _record(spark, latest_manifest, "bucket", touched_buckets, batch_id)
+        _record(spark, latest_manifest, latest_data, "bucket", touched_buckets, batch_id)
 
         deltas = (changed.select("order_date", "user_id", F.lit(1).alias("d"))
                   .unionByName(changed.where(F.col("_ot").isNotNull())
@@ -155,10 +162,10 @@ def daily_orders_batch(spark: SparkSession, root: str, buckets: int = 16) -> Cal
                   .where(F.col("n") > 0))
         merged.repartition("part_year").write.mode("overwrite").partitionBy("part_year") \
             .parquet(f"{counts_data}/v={batch_id}")
-        _record(spark, counts_manifest, "part_year", touched_years, batch_id)
+        _record(spark, counts_manifest, counts_data, "part_year", touched_years, batch_id)
 
         touched_dates = deltas.select(F.col("order_date").alias("_d")).distinct()
-        new_counts = spark.read.parquet(f"{counts_data}/v={batch_id}")
+        new_counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_data}/v={batch_id}")
         fresh = (new_counts.join(touched_dates, F.col("order_date").eqNullSafe(F.col("_d")), "left_semi")
                  .groupBy("order_date").agg(F.sum("n").cast("bigint").alias("daily_order_count"),
                                             F.count("user_id").cast("bigint").alias("unique_customers")))
