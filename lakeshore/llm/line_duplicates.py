@@ -176,7 +176,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).select("id", F.xxhash64("text").alias("tag"), "text")
-    lines = settled(rows.dropDuplicates(["id", "tag"]).select("id", "tag", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
+    lines = settled(rows.select("id", "tag", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
         "id", "tag", "line_no", F.when(F.trim("line") != "", F.xxhash64("line")).alias("line")))
     groups = line_groups(docs, text_col, edits, shortest)
     known = lines.where("line is not null").join(groups, F.col("line") == F.col("node"), "left").withColumn(
@@ -184,7 +184,7 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     place = F.struct(F.col("id").isNull().alias("none"), "id", "tag", "line_no")
     firsts = known.groupBy("line").agg(F.min(place).alias("first"))
     gone = known.join(firsts, "line").where(place != F.col("first")).groupBy("id", "tag").agg(
-        F.array_sort(F.collect_list("line_no")).alias("removed"))
+        F.array_sort(F.collect_set("line_no")).alias("removed"))
     counted = rows.select("id", "tag", F.size(F.split("text", "\n")).cast("long").alias("n_lines"))
     gone = gone.select(F.col("id").alias("id_"), F.col("tag").alias("tag_"), "removed")
     return counted.join(gone, F.col("id").eqNullSafe(F.col("id_")) & (F.col("tag") == F.col("tag_")), "left").select(
