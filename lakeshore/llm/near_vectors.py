@@ -23,13 +23,13 @@ from lakeshore.llm.common import components, drawn_rows, join_trees, roots_of, s
 #: rotation only affects speed, never which pairs link).
 TILE_ROWS, SAMPLE_ROWS = 8192, 20_000
 #: Dimensions after which the bound is tested.
-STOPS = (8, 16, 32, 64, 128, 256, 512)
+STOPS = (16, 32, 64, 128, 256, 512)
 #: Rounding room of the bound; pairs within it are decided by the full product.
-SLACK = 1e-6
+SLACK = 1e-5
 
 
 #: Pairs looked at in one go.
-BLOCK_PAIRS = 200_000
+BLOCK_PAIRS = 500_000
 
 
 def rotation(sample: np.ndarray) -> np.ndarray:
@@ -38,17 +38,21 @@ def rotation(sample: np.ndarray) -> np.ndarray:
 
 
 def close_pairs(a: np.ndarray, b: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Rows of ``a`` and ``b`` at cosine ``least`` or more, in blocks. Both hold rotated unit vectors."""
-    stops = [0, *(k for k in STOPS if k < a.shape[1]), a.shape[1]]
-    left_a, left_b = ([np.sqrt((x[:, k:] ** 2).sum(1)) for k in stops] for x in (a, b))
+    """Rows of ``a`` and ``b`` whose cosine may reach ``least``, in blocks. Both hold rotated unit vectors. Sums are kept in
+    single precision, so pairs within the rounding room of ``least`` come too."""
+    stops = [*(k for k in STOPS if k < a.shape[1]), a.shape[1]]
+    left_a, left_b = ([np.sqrt((x[:, k:] ** 2).sum(1)).astype("f4") for k in stops] for x in (a, b))
+    a, b = a.astype("f4"), b.astype("f4")
+    # With the suffix norm as one more dimension, the product of the leading ones is the bound itself.
+    lead_a, lead_b = (np.column_stack((x[:, :stops[0]], left[0])) for x, left in ((a, left_a), (b, left_b)))
     step = max(1, BLOCK_PAIRS // len(b))
     for at in range(0, len(a), step):
-        so_far = a[at:at + step, :stops[1]] @ b[:, :stops[1]].T
-        row, column = np.nonzero(so_far + np.outer(left_a[1][at:at + step], left_b[1]) >= least - SLACK)
-        so_far, row = so_far[row, column], row + at
-        for k in range(1, len(stops) - 1):
-            so_far = so_far + np.einsum("ij,ij->i", a[row, stops[k]:stops[k + 1]], b[column, stops[k]:stops[k + 1]])
-            reach = so_far + left_a[k + 1][row] * left_b[k + 1][column] >= least - SLACK
+        row, column = np.divmod(np.flatnonzero(lead_a[at:at + step] @ lead_b.T >= least - SLACK), len(b))
+        row += at
+        so_far = np.einsum("ij,ij->i", a[row, :stops[0]], b[column, :stops[0]])
+        for k in range(1, len(stops)):
+            so_far = so_far + np.einsum("ij,ij->i", a[row, stops[k - 1]:stops[k]], b[column, stops[k - 1]:stops[k]])
+            reach = so_far + left_a[k][row] * left_b[k][column] >= least - SLACK
             row, column, so_far = row[reach], column[reach], so_far[reach]
         yield row, column
 
