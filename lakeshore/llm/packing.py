@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 2048
 #: Tokens that are packed together, words whose ids a task remembers, and token ids per step group.
-GROUP_TOKENS, CACHED_WORDS, STEP_TOKENS = 4_000_000, 300_000, 65_536
+GROUP_TOKENS, CACHED_WORDS, STEP_TOKENS = 4_000_000, 500_000, 65_536
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
           "tier int, step_group long")
 
@@ -41,34 +41,34 @@ def word_encoder(tokenizer_file: str) -> Callable[[bytes], bytes]:
     # Latin-1 letters; é and its like appear in the model as the characters that stand for their bytes.
     accents = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in map(chr, (*range(0xDF, 0xF7), *range(0xF8, 0x100)))}
     plain = re.compile("([a-zß-öø-ÿ]+)([.,!?;:]?)")
-    marks: dict[str, bytes] = {"": b""}
-    known: dict[bytes, bytes] = {}
 
     def ids(numbers: list[int]) -> bytes:
         return np.array(numbers, "<u4").tobytes()
 
+    class Known(dict):
+        """Ids by what they encode; forgotten together when there are too many."""
+
+        def __init__(self, encode: Callable):
+            super().__init__()
+            self.encode = encode
+
+        def __missing__(self, part):
+            if len(self) > CACHED_WORDS:
+                self.clear()
+            found = self[part] = self.encode(part)
+            return found
+
+    marks = Known(lambda mark: ids(tokenizer.encode(mark, add_special_tokens=False).ids))
+    stems = Known(lambda letters: ids([t.id for t in tokenizer.model.tokenize(letters.translate(accents))]))
+
     def encode(word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if found := plain.fullmatch(text.lower()):
-            letters, mark = found.groups()
-            if mark not in marks:
-                marks[mark] = ids(tokenizer.encode(mark, add_special_tokens=False).ids)
-            return ids([t.id for t in tokenizer.model.tokenize(letters.translate(accents))]) + marks[mark]
-        return ids(tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def encode_text(text: bytes) -> bytes:
-        words = text.split()
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            for word in words:
-                if word not in known:
-                    known[word] = encode(word)
-            return b"".join(map(known.__getitem__, words))
-
-    return encode_text
+            return stems[found[1]] + marks[found[2]]
+        return marks.encode(text)
+
+    words = Known(encode)
+    return lambda text: b"".join(map(words.__getitem__, text.split()))
 
 
 def pack(lengths: list[int], window: int = WINDOW) -> list[list[tuple[int, int, int]]]:
