@@ -145,10 +145,12 @@ def quality_score(text: F.Column, model: FactorisationMachine) -> F.Column:
     return score(text.cast("binary"))
 
 
-def quality_model(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
-    """Train on the labelled documents that are not held out."""
-    known = labels.where("quality is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    return train_quality(docs.select("doc_id", "text").where(~held_out("doc_id")).join(known, "doc_id"))
+def quality_model(docs: DataFrame, labels: DataFrame, most_rows: int = TRAINING_ROWS) -> FactorisationMachine:
+    """Train on labelled documents that are not held out. The sample is drawn from the labels, so that no text is
+    shuffled: at most ``most_rows`` ids and labels go to every task."""
+    known = labels.where(F.col("quality").isNotNull() & ~held_out("doc_id")).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    drawn = drawn_rows(known, most_rows).select("doc_id", "quality")
+    return train_quality(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), most_rows=most_rows)
 
 
 def keep_good(docs: DataFrame, model: FactorisationMachine, text_col: str = "text", least: float = GOOD) -> DataFrame:
