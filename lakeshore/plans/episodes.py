@@ -67,9 +67,9 @@ def episodes_per_competition(typed: DataFrame) -> DataFrame:
         F.min("create_ts").alias("first_created"), F.max("create_ts").alias("last_created"))
 
 
-def episode_analysis_report(typed: DataFrame, k: int = 10) -> DataFrame:
-    """The profiling run as one long table (section, label, value): the schema,
-    row count, counts per type, the duration summary and the earliest days."""
+def episode_analysis_report(typed: DataFrame, k: int = 10, samples: int = 5) -> DataFrame:
+    """The profiling run as one long table (section, label, value): the schema, a few
+    sample rows (the episode's id and the row as JSON), row count, counts per type, the duration summary and the earliest days."""
     spark = typed.sparkSession
     schema = spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in typed.schema.fields],
                                    "label STRING, value STRING").select(F.lit("schema").alias("section"), "*")
@@ -77,6 +77,8 @@ def episode_analysis_report(typed: DataFrame, k: int = 10) -> DataFrame:
     stat_cols = [c for c in stats.columns]
     parts = [
         schema,
+        typed.limit(samples).select(F.lit("sample_rows").alias("section"), F.col("Id").cast("string").alias("label"),
+                                    F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("value")),
         typed.agg(F.count(F.lit(1)).cast("string").alias("value")).select(
             F.lit("row_count").alias("section"), F.lit("rows").alias("label"), "value"),
         episode_type_counts(typed).select(F.lit("type_counts").alias("section"), F.col("Type").alias("label"),

@@ -20,7 +20,7 @@ from lakeshore.functions.dates import OPEN_END, is_open, tenure_days, tenure_yea
 from lakeshore.operators.joins import replicate_rows
 from lakeshore.operators.ordering import page_rows
 from lakeshore.sources.jdbc import key_bounds, scan_jdbc
-from lakeshore.sources.layout import date_lookup, write_clustered
+from lakeshore.sources.layout import date_lookup, is_clustered, key_lookup, read_clustered, write_clustered
 from lakeshore.sources.raw import read_table
 from lakeshore.sources.warehouse import Warehouse
 
@@ -234,27 +234,36 @@ def employee_rollup_from_database(spark: SparkSession, url: str, warehouse: Ware
                       "marts", "emp_rollup")
 
 
+def _clustered_salaries(spark: SparkSession, source_dir: str, warehouse: Warehouse | None) -> str:
+    """Path of the laid-out salaries, written only if this warehouse does not hold them yet."""
+    path = (warehouse or Warehouse(spark, job="hr")).path("clustered", "salaries")
+    if not is_clustered(spark, path):
+        write_clustered(read_table(spark, source_dir, "salaries"), path, "from_date", "emp_no", "from_year")
+    return path
+
+
 def cluster_salaries_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Store salaries laid out for from_date and emp_no lookups; return the copy."""
-    wh = warehouse or Warehouse(spark, job="hr")
-    (s,) = _hr(spark, source_dir, "salaries")
-    path = wh.path("clustered", "salaries")
-    write_clustered(s, path, "from_date", "emp_no", partition_col="from_year")
-    return spark.read.parquet(path).select("emp_no", "salary", "from_date", "to_date")
+    """Store salaries laid out anew for from_date and emp_no lookups; return the copy."""
+    path = (warehouse or Warehouse(spark, job="hr")).path("clustered", "salaries")
+    write_clustered(read_table(spark, source_dir, "salaries"), path, "from_date", "emp_no", "from_year")
+    return read_clustered(spark, path)
 
 
 def salary_date_lookup_job(spark: SparkSession, source_dir: str, d=None,
                            warehouse: Warehouse | None = None) -> DataFrame:
     """Salary rows starting on ``d`` (default: the latest start date), read from the
-    clustered layout so only the matching year folder and row groups are scanned."""
-    wh = warehouse or Warehouse(spark, job="hr")
-    (s,) = _hr(spark, source_dir, "salaries")
-    path = wh.path("clustered", "salaries")
-    write_clustered(s, path, "from_date", "emp_no", partition_col="from_year")
+    clustered layout so only the matching year folder and row groups are scanned. With
+    the same warehouse, later lookups write nothing; ``cluster_salaries_job`` refreshes it."""
+    path = _clustered_salaries(spark, source_dir, warehouse)
     if d is None:
-        d = spark.read.parquet(path).agg(F.max("from_date")).first()[0]
-    return date_lookup(spark, path, "from_date", d, partition_col="from_year").select(
-        "emp_no", "salary", "from_date", "to_date")
+        d = read_clustered(spark, path).agg(F.max("from_date")).first()[0]
+    return date_lookup(spark, path, "from_date", d, partition_col="from_year")
+
+
+def salary_employee_lookup_job(spark: SparkSession, source_dir: str, emp_no: int,
+                               warehouse: Warehouse | None = None) -> DataFrame:
+    """All salary rows of one employee, read from the range of employees that holds them."""
+    return key_lookup(spark, _clustered_salaries(spark, source_dir, warehouse), "emp_no", emp_no)
 
 
 def replicated_salary_page_job(spark: SparkSession, source_dir: str, emp_no=None, n: int = 25,

@@ -284,11 +284,12 @@ def layered_star_build_job(spark: SparkSession, source_dir: str, warehouse: Ware
     """Raw, stage and mart layers over the shop sources.
 
     raw: the landed tables as they are. stage: standardised values (trimmed and
-    lower-cased status and method, trimmed names) and each order's latest version.
-    mart: ``dim_customer`` and ``dim_order`` as type-2 dimensions (customer names;
-    order status and customer), and ``fact_payments`` at payment grain carrying the
-    open version key of each dimension (payments of unknown orders are dropped).
-    Returns the fact table."""
+    lower-cased status and method, trimmed names) and every landed version of each order.
+    mart: ``dim_order`` and ``dim_customer`` as type-2 dimensions, and ``fact_payments``
+    at payment grain. An order gets a version for each change of its status or customer, valid from the time of
+    that change. Customers carry no times, so a changed name starts a version with the next build into the same
+    warehouse. Payments carry none either and refer to the version that is open now; those of
+    unknown orders are dropped. Returns the fact table."""
     wh = warehouse or Warehouse(spark, job="star")
     raw = {t: read_table(spark, source_dir, t) for t in ("raw_customers", "raw_orders", "raw_payments")}
     for t, df in raw.items():
@@ -299,8 +300,9 @@ def layered_star_build_job(spark: SparkSession, source_dir: str, warehouse: Ware
     stg_customers = wh.replace(raw["raw_customers"].distinct().select(
         F.col("id").alias("customer_id"), clean("first_name").alias("first_name"),
         clean("last_name").alias("last_name")), "stage", "customers")
-    stg_orders = wh.replace(stage_orders(raw["raw_orders"]).withColumn("status", F.lower(clean("status"))),
-                            "stage", "orders")
+    stg_orders = wh.replace(raw["raw_orders"].distinct().select(
+        F.col("id").alias("order_id"), F.col("user_id").alias("customer_id"), "order_date",
+        F.lower(clean("status")).alias("status"), "updated_at"), "stage", "order_changes")
     stg_payments = wh.replace(raw["raw_payments"].distinct().select(
         F.col("id").alias("payment_id"), "order_id", F.lower(clean("payment_method")).alias("payment_method"),
         (F.col("amount").cast("decimal(18,0)") / 100).cast("decimal(20,2)").alias("amount")), "stage", "payments")
@@ -310,7 +312,7 @@ def layered_star_build_job(spark: SparkSession, source_dir: str, warehouse: Ware
     dim_customer.run(stg_customers, as_of)
     dim_order = Scd2Table(spark, wh.path("mart", "dim_order"), "order_id", ["customer_id", "order_date", "status"],
                           ["status", "customer_id"])
-    dim_order.run(stg_orders, as_of)
+    dim_order.extend(stg_orders, "updated_at", as_of)
     cust = dim_customer.current().select("customer_id", F.col("scd_id").alias("customer_sk"))
     orders = dim_order.current().select("order_id", "customer_id", "order_date",
                                         F.col("scd_id").alias("order_sk"))

@@ -41,6 +41,29 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+# Text that stands for an empty value while a CSV file is read, so that it is not taken for a missing one. It
+# starts with a code point that no text uses.
+EMPTY_TEXT = "\uffffempty"
+EXACT_CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+                     "ignoreTrailingWhiteSpace": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def write_exact_csv(df: DataFrame, path: str) -> None:
+    """CSV from which ``scan_exact_csv`` gets every value back unchanged: a missing value is an empty field, an empty
+    text a pair of quotes, and times carry their microseconds and offset. In a table of a single column, a missing
+    value would be a blank line, which readers skip, so give such a table a second column."""
+    df.write.mode("overwrite").options(**EXACT_CSV_OPTIONS).csv(path)
+
+
+def scan_exact_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read CSV with a header without changing text: spaces, quotes and line breaks stay, and an empty text (in
+    quotes) differs from a missing value. A value that does not fit its declared type fails the read."""
+    df = (spark.read.options(**EXACT_CSV_OPTIONS).option("emptyValue", EMPTY_TEXT).option("multiLine", "true")
+          .option("mode", "FAILFAST").schema(schema).csv(path))
+    texts = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
+    return df.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})
+
+
 def write_dated_csv(df: DataFrame, root: str, as_of, partition_col: str = "run_date") -> None:
     """One export per run date under ``root/run_date=<date>``; a rerun for the same
     date replaces that folder and no other, also when it has no rows."""

@@ -67,13 +67,6 @@ class Warehouse:
         return self.spark.table(name)
 
 
-def load_seed(warehouse: Warehouse, path: str, name: str, schema: str, layer: str = "raw") -> DataFrame:
-    """Load a CSV seed file (with a header) into a warehouse table with a declared
-    schema, replacing the table."""
-    df = warehouse.spark.read.option("header", "true").schema(schema).csv(path)
-    return warehouse.replace(df, layer, name)
-
-
 def create_table(warehouse: Warehouse, layer: str, name: str, schema: str, rows: list[tuple]) -> DataFrame:
     """Drop and recreate a typed table in a layer and insert the given rows (small
     lookup or seed data written out by the caller)."""

@@ -161,6 +161,7 @@ def test_episode_report_sections_match_their_queries(spark, odd_dir):
     assert sections["duration_summary"] == {k: None if v is None else str(v) for k, v in stats.items()}
     days = episodes.episodes_per_day_job(spark, odd_dir).collect()
     assert sections["earliest_days"] == {None if r.day is None else str(r.day): str(r.n_episodes) for r in days}
+    assert len([r for r in report if r.section == "sample_rows"]) == 5
     assert set(sections["schema"]) == {"Id", "Type", "CompetitionId", "create_ts", "end_ts", "duration_sec"}
 
 

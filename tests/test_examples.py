@@ -182,7 +182,7 @@ def test_bucketed_customer_measures_match_plain_windows(spark):
 
 def test_city_export_with_join_in_the_database(spark):
     import uuid
-    from lakeshore.sources.jdbc import write_jdbc
+    from lakeshore.sources.jdbc import scan_jdbc_query, write_jdbc
     url = f"jdbc:derby:memory:city{uuid.uuid4().hex};create=true"
     customers = spark.createDataFrame([(1, "Kyiv"), (2, "Lviv"), (3, "Odesa"), (4, "Kyiv")],
                                       "customer_id INT, city STRING")
@@ -194,7 +194,7 @@ def test_city_export_with_join_in_the_database(spark):
     write_jdbc(orders, url, "orders", column_types="status VARCHAR(16)")
     root = tempfile.mkdtemp(dir="/tmp") + "/exports"
     out = retail.export_city_metrics_from_database(spark, url, "2025-01-31", root)
-    pushed = retail.scan_jdbc_query(spark, url, retail.PAID_ORDERS_QUERY.format(
+    pushed = scan_jdbc_query(spark, url, retail.PAID_ORDERS_QUERY.format(
         q='"', orders="orders", customers="customers")).where(F.col("status") == "paid")
     assert "equalto(status,paid)" in pushed._jdf.queryExecution().executedPlan().toString().lower()
     assert {r.city: (r.paid_orders_cnt, float(r.paid_revenue_usd)) for r in out.collect()} == {

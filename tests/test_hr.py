@@ -65,6 +65,35 @@ def test_date_lookup_prunes_partitions(spark, sf_mid):
     assert "PartitionFilters: [isnotnull(from_year" in plan and "from_date" in plan
 
 
+def test_lookups_read_little_and_write_once(spark, data_dir):
+    """Counts the rows of every stored file whose statistics admit the value looked up."""
+    import glob
+    import os
+    import tempfile
+
+    import pyarrow.parquet as pq
+    from lakeshore.sources.warehouse import Warehouse
+
+    def share_read(folder: str, column: str, value) -> float:
+        groups = [m.row_group(i) for f in glob.glob(f"{folder}/**/*.parquet", recursive=True)
+                  for m in [pq.read_metadata(f)] for i in range(m.num_row_groups)]
+        position = pq.read_schema(glob.glob(f"{folder}/**/*.parquet", recursive=True)[0]).names.index(column)
+        hit = [g.num_rows for g in groups if g.column(position).statistics.min <= value <= g.column(position).statistics.max]
+        return sum(hit) / sum(g.num_rows for g in groups)
+
+    source, root = f"{data_dir}/sf0.1", tempfile.mkdtemp(prefix="lakeshore-layout-", dir="/tmp")
+    wh = Warehouse(spark, root=root)
+    latest = hr.salary_date_lookup_job(spark, source, warehouse=wh).first()
+    stored = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{root}/**/*.parquet", recursive=True)}
+    mine = hr.salary_employee_lookup_job(spark, source, latest.emp_no, wh)
+    assert mine.count() == hr.read_table(spark, source, "salaries").where(F.col("emp_no") == latest.emp_no).count()
+    assert hr.salary_date_lookup_job(spark, source, latest.from_date, wh).count() > 0
+    assert stored == {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{root}/**/*.parquet", recursive=True)}
+    layout = f"{root}/clustered/salaries"
+    assert share_read(f"{layout}/by_key", "emp_no", latest.emp_no) < 0.2
+    assert share_read(f"{layout}/by_date", "from_date", latest.from_date) < 0.1
+
+
 def test_lookup_list_reaches_the_scan(spark, sf_mid):
     df = hr.employee_lookup_job(spark, sf_mid, emp_nos=[10001, 10002])
     plan = df._jdf.queryExecution().executedPlan().toString()

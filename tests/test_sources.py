@@ -105,8 +105,8 @@ def test_clustered_layout_lookups(spark):
     got = date_lookup(spark, path, "from_date", "2003-04-01", partition_col="from_year")
     expected = [r for r in rows if r[2] == dt.date(2003, 4, 1)]
     assert sorted(tuple(r) for r in got.select("emp_no", "salary", "from_date", "to_date").collect()) == sorted(expected)
-    assert key_lookup(spark, path, "emp_no", 42, partition_col="from_year").count() == 1
-    years = sorted(n for n in os.listdir(path) if n.startswith("from_year="))
+    assert key_lookup(spark, path, "emp_no", 42).count() == 1
+    years = sorted(n for n in os.listdir(f"{path}/by_date") if n.startswith("from_year="))
     assert years == [f"from_year={y}" for y in range(2000, 2005)]
 
 
@@ -121,7 +121,8 @@ def test_warehouse_replace_and_append(spark):
 
 
 def test_seed_and_created_tables(spark):
-    from lakeshore.sources.warehouse import create_table, load_seed
+    from lakeshore.plans.intake import load_seed
+    from lakeshore.sources.warehouse import create_table
     wh = Warehouse(spark, root=_tmp())
     seed = _tmp() + "/raw_customers.csv"
     with open(seed, "w") as f:

@@ -209,6 +209,11 @@ def test_layered_star_fact_matches_brute_force(spark, odd_dir):
     expected = payments.join(orders, payments.order_id == orders.id, "left_semi").count()
     assert fact.count() == expected
     assert fact.where("order_sk IS NULL").count() == 0
+    versions = sw.Scd2Table(spark, wh.path("mart", "dim_order"), "order_id", ["customer_id", "order_date", "status"],
+                            ["status", "customer_id"]).history()
+    assert versions.groupBy("order_id").count().where("count > 1").count() > 0
+    current = versions.where("valid_to IS NULL").select("order_id", "scd_id")
+    assert fact.join(current, "order_id").where("order_sk <> scd_id").count() == 0
     assert fact.groupBy("payment_id").count().where("count > 1").count() == 0
     path = _folder() + "/t"
     small = spark.createDataFrame([(1,)], "x INT")
