@@ -22,6 +22,8 @@ from lakeshore.llm.common import components, join_trees, roots_of, settled
 
 #: Distinct lines that a task indexes together, and bytes of text per group of index keys.
 CHUNK_LINES, BUCKET_BYTES = 20_000, 4_000_000
+#: Lines under one index key above which they are compared tile by tile, in several tasks.
+TILE_LINES = 4096
 
 
 def segments(size: int, edits: int) -> list[tuple[int, int]]:
@@ -71,13 +73,16 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return bool(reached[-1] >> (len(a) - len(b) + edits) & 1)
 
 
-def linked_lines(ids: np.ndarray, texts: list[str], edits: int) -> tuple[np.ndarray, np.ndarray]:
+def linked_lines(ids: np.ndarray, texts: list[str], edits: int, tiles: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Links ``(line, one that stands for its group)`` among lines that share a key, one per line at most. Lines
-    that are connected already are not compared again; character counts rule most others out."""
+    that are connected already are not compared again; character counts rule most others out. With ``tiles``, only
+    lines of different tiles are compared."""
     counts = np.array([np.bincount(np.frombuffer(t.encode("utf-32-le"), "<u4") % 32, minlength=32) for t in texts])
     parent = np.arange(len(ids))
     for k in range(1, len(ids)):
         near = np.flatnonzero(np.abs(counts[:k] - counts[k]).sum(1) <= 2 * edits)
+        if tiles is not None:
+            near = near[tiles[near] != tiles[k]]
         while len(near := near[roots_of(parent, near) != roots_of(parent, np.array([k]))]):
             if within_edits(texts[k], texts[near[0]], edits):
                 join_trees(parent, np.array([k, near[0]]))
@@ -150,6 +155,16 @@ def meeting_lines(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
     return docs.select("text").mapInArrow(deal, "bucket long, entries binary").groupBy("bucket").applyInArrow(meet, "key long, id long")
 
 
+def tile_pairs(meeting: DataFrame) -> DataFrame:
+    """``(key, low, high, tile, id)``: every two lines under a key ``(key long, id long)`` meet in one pair of tiles
+    ``low`` and ``high``. Most keys have a single tile; a very common one gets as many as its lines need."""
+    crowded = meeting.groupBy("key").count().where(F.col("count") > TILE_LINES).select(
+        "key", F.ceil(F.col("count") / TILE_LINES).alias("tiles"))
+    dealt = meeting.join(crowded, "key", "left").withColumn("tiles", F.coalesce("tiles", F.lit(1))).select(
+        "key", "id", F.pmod("id", "tiles").alias("tile"), F.explode(F.expr("sequence(0, tiles - 1)")).alias("other"))
+    return dealt.select("key", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "id")
+
+
 def line_groups(docs: DataFrame, text_col: str = "text", edits: int = 2, shortest: int = 20) -> DataFrame:
     """Components ``(node, component)`` of different lines at most ``edits`` character edits apart, named by the
     XXH64 of the line. Lines shorter than ``shortest`` characters link with nothing: two edits can change all they say."""
@@ -159,10 +174,11 @@ def line_groups(docs: DataFrame, text_col: str = "text", edits: int = 2, shortes
     wanted = lines.join(meeting.select("id").distinct(), "id").groupBy("id").agg(F.first("line").alias("line"))
 
     def link(table: pa.Table) -> pa.Table:
-        a, b = linked_lines(table["id"].to_numpy(), table["line"].to_pylist(), edits)
+        tiles = table["tile"].to_numpy() if table["low"][0] != table["high"][0] else None
+        a, b = linked_lines(table["id"].to_numpy(), table["line"].to_pylist(), edits, tiles)
         return pa.table({"a": a, "b": b})
 
-    return components(meeting.join(wanted, "id").groupBy("key").applyInArrow(link, "a long, b long"))
+    return components(tile_pairs(meeting).join(wanted, "id").groupBy("key", "low", "high").applyInArrow(link, "a long, b long"))
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2,

@@ -63,8 +63,11 @@ def test_edit_distance(edits):
         assert ld.within_edits(a, b, edits) == (distance(a, b) <= edits), (a, b)
 
 
-def test_made_up_lines(spark, monkeypatch):
+@pytest.mark.parametrize("tile", [4096, 3])
+def test_made_up_lines(spark, monkeypatch, tile):
+    """Small tiles give the same result: then most keys are compared tile by tile."""
     monkeypatch.setattr(ld, "CHUNK_LINES", 40)
+    monkeypatch.setattr(ld, "TILE_LINES", tile)
     rng = random.Random(4)
     base = ["".join(rng.choices(string.ascii_lowercase + " é", k=rng.randrange(15, 60))) for _ in range(60)]
     rows = [(n, "\n".join(edited(rng, rng.choice(base), rng.randrange(5)) for _ in range(rng.randrange(1, 8)))) for n in range(120)]
