@@ -1,10 +1,9 @@
 """DataFrame -> DataFrame building blocks.
 
-filters (projection, predicates, recent rows, HAVING), joins (open-row joins,
-latest per key, scalar lookups, group comparison, row replication), aggregates
-(counts, sums, rates, exact and approximate medians and quartiles, pivot sums),
-windows (row numbers, running totals, lag deltas, moving averages, and bucketed
-forms for very large partitions), ordering (top-k, paging, per-group top-n),
+filters (recent rows, groups of a least size), joins (row replication), aggregates
+(frequency tables, rates, numeric summaries, pivot sums), windows (row numbers,
+running totals, lag deltas, moving averages, and bucketed forms for very large
+partitions), ordering (paging, per-group top-n),
 arrays (unnesting, record expansion), quality (data checks and test reports) and
 warehouse (incremental refresh, type-2 history, surrogate keys).
 """

@@ -1,53 +1,10 @@
-"""Projections and filters. Each stays a plain Catalyst expression so predicates
-reach the Parquet scan (``PushedFilters``) and unused columns are pruned."""
+"""Filters that depend on the rows themselves: the latest date, the size of a group."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.functions.dates import OPEN_END
-
-
-def select_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Keep the listed source columns, renamed to their targets, in mapping order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, Column]) -> DataFrame:
-    """Add or replace columns in one projection."""
-    return df.withColumns(dict(exprs))
-
-
-def stamp_run_date(df: DataFrame, as_of, name: str = "as_of_date") -> DataFrame:
-    """Add the run date as a constant DATE column."""
-    return df.withColumn(name, F.lit(as_of).cast("date"))
-
-
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    """Point lookup on a key, date or status."""
-    return df.where(F.col(column) == F.lit(value))
-
-
-def filter_compound(df: DataFrame, predicate: Column) -> DataFrame:
-    return df.where(predicate)
-
-
-def filter_between(df: DataFrame, column: str, lo, hi) -> DataFrame:
-    """Inclusive range."""
-    return df.where(F.col(column).between(F.lit(lo), F.lit(hi)))
-
-
-def filter_not_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.dropna(subset=list(cols))
-
-
-def filter_current(df: DataFrame, to_col: str = "to_date", sentinel: str = OPEN_END) -> DataFrame:
-    """Open rows of a validity history."""
-    return df.where(F.col(to_col) == F.lit(sentinel).cast("date"))
-
 
 def filter_recent(df: DataFrame, column: str, days: int = 365) -> DataFrame:
     """Rows within ``days`` of the column's own maximum, inclusive. The maximum is

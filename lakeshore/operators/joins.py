@@ -1,83 +1,11 @@
-"""Join building blocks.
-
-Spark chooses the physical join. Nothing here forces a broadcast: adaptive
-execution turns a join into a broadcast only after measuring the small side, so
-sides whose size grows with the data never land in executor memory whole.
-"""
+"""Rows multiplied without a join."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshore.functions.dates import OPEN_END
-
-
-def join_inner(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "inner")
-
-
-def join_left(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    """Attach optional facts, keeping unmatched left rows."""
-    return left.join(right, on, "left")
-
-
-def join_chain(base: DataFrame, steps: Sequence[tuple[DataFrame, object, str]]) -> DataFrame:
-    """Apply joins in order; each step is (frame, condition or keys, how)."""
-    out = base
-    for frame, on, how in steps:
-        out = out.join(frame, on, how)
-    return out
-
-
-def join_roles(fact: DataFrame, dim: DataFrame, key: str, roles: dict[str, str],
-               columns: Sequence[str]) -> DataFrame:
-    """Join one dimension once per role; ``roles`` maps a fact column to a prefix,
-    and the dimension's ``columns`` come back as ``<prefix>_<column>``."""
-    out = fact
-    for fact_col, prefix in roles.items():
-        d = dim.select(F.col(key).alias(f"{prefix}_{key}"),
-                       *[F.col(c).alias(f"{prefix}_{c}") for c in columns])
-        out = out.join(d, out[fact_col] == d[f"{prefix}_{key}"], "inner").drop(f"{prefix}_{key}")
-    return out
-
-
-def join_current(left: DataFrame, history: DataFrame, on: Sequence[str] | str,
-                 to_col: str = "to_date", sentinel: str = OPEN_END) -> DataFrame:
-    """Equi-join with the open rows of a history table only."""
-    current = history.where(F.col(to_col) == F.lit(sentinel).cast("date"))
-    return left.join(current, on, "inner")
-
 
 def replicate_rows(df: DataFrame, n: int, copy_col: str = "copy") -> DataFrame:
     """n copies of every row, numbered 1..n, generated in place (no join)."""
     return df.withColumn(copy_col, F.explode(F.sequence(F.lit(1).cast("bigint"), F.lit(n).cast("bigint"))))
-
-
-def latest_per_key(df: DataFrame, key: Sequence[str] | str, order: str) -> DataFrame:
-    """Rows holding each key's greatest ``order`` value; ties all survive."""
-    keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
-    return df.withColumn("_rk", F.rank().over(w)).where("_rk = 1").drop("_rk")
-
-
-def lookup_scalar(outer: DataFrame, inner: DataFrame, key: str, value: str, order: str,
-                  alias: str | None = None) -> DataFrame:
-    """For each outer row, the inner ``value`` with the greatest ``order`` for its key,
-    or NULL. One aggregation with partial (map-side) combine, then a left join."""
-    pick = inner.groupBy(key).agg(F.max_by(value, order).alias(alias or value))
-    return outer.join(pick, key, "left")
-
-
-def compare_to_group(df: DataFrame, group: str, value: str, mean_col: str = "group_mean",
-                     gap_col: str = "gap") -> DataFrame:
-    """Each row with its group's mean and the gap from it: aggregate, then join back."""
-    means = df.groupBy(group).agg(F.avg(value).alias(mean_col))
-    return (df.join(means, group, "left")
-              .withColumn(gap_col, F.col(value) - F.col(mean_col)))
-
-
-def semi_match(left: DataFrame, right: DataFrame, cond: Column | str | Sequence[str]) -> DataFrame:
-    return left.join(right, cond, "left_semi")

@@ -1,40 +1,20 @@
-"""Sorts, limits, pages and top-k."""
+"""Pages and the best rows per group."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sort_rows(df: DataFrame, keys: Sequence[Column]) -> DataFrame:
-    """Sort on several keys; pass explicit NULL placement (``asc_nulls_last``...)."""
-    return df.orderBy(*keys)
-
-
-def limit_rows(df: DataFrame, n: int) -> DataFrame:
-    """Any n rows."""
-    return df.limit(n)
-
-
 def page_rows(df: DataFrame, order: Sequence[Column], offset: int, n: int) -> DataFrame:
     """Skip ``offset`` rows in a total order, then take ``n``."""
     return df.orderBy(*order).offset(offset).limit(n)
 
 
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """Best k rows overall; planned as a bounded per-task heap (TakeOrderedAndProject)."""
-    return df.orderBy(*order).limit(k)
-
-
 def top_n_per_group(df: DataFrame, partition: Sequence[str], order: Sequence[Column], n: int,
                     rank_col: str = "rank") -> DataFrame:
     """Best n rows of every group; Spark plans a per-group limit before the window."""
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
-
-
-def recursive_series(spark: SparkSession, n: int, name: str = "n") -> DataFrame:
-    """1..n as a distributed range (the recursive UNION ALL of the source SQL)."""
-    return spark.range(1, n + 1).withColumnRenamed("id", name)

@@ -112,23 +112,6 @@ def moving_average_bucketed(df: DataFrame, partition: Sequence[str], bucket: str
     return with_prev.withColumn(name, mean).drop(*[f"_ma{i}" for i in range(1, n)])
 
 
-def running_total_bucketed(df: DataFrame, partition: Sequence[str], bucket: str, within: Sequence[Column],
-                           column: str, name: str = "running_total") -> DataFrame:
-    """Cumulative sum in (partition ORDER BY bucket NULLS LAST, within...) order:
-    the sum inside the bucket plus the totals of earlier buckets, taken from a
-    running sum over the small table of bucket totals."""
-    keys = list(partition) + [bucket]
-    totals = df.groupBy(*keys).agg(F.sum(column).alias("_t"))
-    before = (Window.partitionBy(*partition).orderBy(F.col(bucket).asc_nulls_last())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.withColumn("_off", F.sum("_t").over(before)).drop("_t")
-    inside = F.sum(column).over(Window.partitionBy(*keys).orderBy(*within)
-                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    total = F.when(F.col("_off").isNull(), inside).when(inside.isNull(), F.col("_off")).otherwise(
-        F.col("_off") + inside)
-    return _join_null_safe(df, offsets, keys).withColumn(name, total).drop("_off")
-
-
 def running_total_and_previous_bucketed(df: DataFrame, partition: Sequence[str], bucket: str,
                                         within: Sequence[Column], column: str, total_name: str = "running_total",
                                         previous_name: str = "previous") -> DataFrame:

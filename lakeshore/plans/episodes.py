@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import duration_seconds, parse_timestamp
 from lakeshore.functions.text import normalize_text
-from lakeshore.operators.aggregates import describe_numeric
+from lakeshore.operators.aggregates import describe_numeric, value_counts
 from lakeshore.sources.raw import read_table
 from lakeshore.sources.warehouse import Warehouse
 
@@ -32,8 +32,7 @@ def typed_episodes(episodes: DataFrame) -> DataFrame:
 
 
 def episode_type_counts(episodes: DataFrame) -> DataFrame:
-    return (episodes.groupBy("Type").agg(F.count(F.lit(1)).alias("n_episodes"))
-            .orderBy(F.col("n_episodes").desc(), F.col("Type").asc_nulls_last()))
+    return value_counts(episodes, "Type", "n_episodes")
 
 
 def episode_duration_stats(typed: DataFrame, exact: bool = True, accuracy: int = 100000) -> DataFrame:

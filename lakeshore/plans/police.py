@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import combine_date_time
-from lakeshore.operators.aggregates import rate
+from lakeshore.operators.aggregates import rate, value_counts
 from lakeshore.sources.files import scan_csv_lenient
 from lakeshore.sources.raw import SCHEMAS, read_table
 
@@ -24,8 +24,7 @@ def typed_police_stops(stops: DataFrame) -> DataFrame:
 
 def stop_violation_counts(stops: DataFrame) -> DataFrame:
     """Stops per exact violation text (NULL its own row), most frequent first."""
-    return (stops.groupBy("violation").agg(F.count(F.lit(1)).alias("n_stops"))
-            .orderBy(F.col("n_stops").desc(), F.col("violation").asc_nulls_last()))
+    return value_counts(stops, "violation", "n_stops")
 
 
 def arrest_rate_by_race(stops: DataFrame) -> DataFrame:

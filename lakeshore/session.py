@@ -59,7 +59,3 @@ def scratch_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the scratch root."""
     return f"{scratch_root(spark)}/{job}/{uuid.uuid4().hex}"
-
-
-def session_tz_is_utc(spark: SparkSession) -> bool:
-    return spark.conf.get("spark.sql.session.timeZone") in ("UTC", "Etc/UTC", "GMT", "Z")

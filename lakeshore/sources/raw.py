@@ -64,7 +64,3 @@ def table_path(source_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one landed table with its declared schema (no inference pass)."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(source_dir, name))
-
-
-def read_tables(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, source_dir, n) for n in names]

@@ -22,56 +22,17 @@ def _people(spark):
         "k BIGINT, label STRING, v DOUBLE, d DATE")
 
 
-def test_filters(spark):
+def test_filters_and_copies(spark):
     df = _people(spark)
-    assert filters.select_rename(df, {"k": "key", "v": "value"}).columns == ["key", "value"]
-    assert filters.filter_between(df, "v", 7, 20).count() == 3
-    assert filters.filter_not_null(df, ["label", "v"]).count() == 4
-    assert filters.filter_equals(df, "label", "a").count() == 2
-    assert filters.filter_groups(agg.count_by(df, ["k"]), "count", 2).count() == 2
-    assert filters.stamp_run_date(df, "2024-02-01").first().as_of_date == dt.date(2024, 2, 1)
-    hist = spark.createDataFrame([(1, dt.date(9999, 1, 1)), (2, dt.date(2020, 1, 1))], "k INT, to_date DATE")
-    assert [r.k for r in filters.filter_current(hist).collect()] == [1]
-
-
-def test_joins(spark):
-    df = _people(spark)
-    latest = joins.latest_per_key(df.where("d IS NOT NULL"), "k", "d")
-    assert sorted((r.k, r.label) for r in latest.collect()) == [(1, "b"), (1, "c"), (2, None)]
-    look = joins.lookup_scalar(spark.createDataFrame([(1,), (9,)], "k BIGINT"), df, "k", "label", "v")
-    assert {r.k: r.label for r in look.collect()} == {1: "b", 9: None}
-    cmp_ = {(r.k, r.label): round(r.gap, 6) for r in joins.compare_to_group(df, "k", "v").collect() if r.gap is not None}
-    assert cmp_[(1, "b")] == 10.0 and cmp_[(2, None)] == 0.0
+    assert filters.filter_groups(agg.value_counts(df, "k"), "count", 2).count() == 2
     rep = joins.replicate_rows(df.limit(2), 3)
     assert rep.count() == 6 and sorted({r.copy for r in rep.collect()}) == [1, 2, 3]
-    dim = spark.createDataFrame([(1, "Ann"), (2, "Bo")], "id BIGINT, name STRING")
-    fact = spark.createDataFrame([(1, 2), (2, 1), (3, 1)], "client BIGINT, driver BIGINT")
-    roles = joins.join_roles(fact, dim, "id", {"client": "c", "driver": "d"}, ["name"]).collect()
-    assert sorted((r.c_name, r.d_name) for r in roles) == [("Ann", "Bo"), ("Bo", "Ann")]
-    hist = spark.createDataFrame([(1, "x", dt.date(9999, 1, 1)), (1, "y", dt.date(2000, 1, 1))],
-                                 "id BIGINT, v STRING, to_date DATE")
-    assert [r.v for r in joins.join_current(dim, hist, "id").collect()] == ["x"]
 
 
 def test_aggregates(spark):
     df = _people(spark)
-    assert agg.count_rows(df).first()[0] == 6
-    assert agg.global_max(df, "d").first()[0] == dt.date(2024, 1, 5)
-    sc = {r.k: (r.s, r.n) for r in agg.sum_count_by(df, ["k"], "v", "s", "n").collect()}
-    assert sc == {1: (60.0, 3), 2: (5.0, 1), 3: (7.0, 1)}
-    assert {r.k: r.m for r in agg.mean_by(df, ["k"], {"m": "v"}).collect()}[1] == 20.0
-    ext = {r.k: (r.min_v, r.max_v, r.min_label) for r in agg.extremes_by(df, ["k"], ["v", "label"]).collect()}
-    assert ext[1] == (10.0, 30.0, "a")
     flags = spark.createDataFrame([("x", True), ("x", False), ("x", None), ("y", None)], "g STRING, f BOOLEAN")
-    assert {r.g: r.rate for r in agg.rate_by(flags, ["g"], "f").collect()} == {"x": 0.5, "y": None}
-    assert {r.g: r.n for r in agg.count_if_by(flags, ["g"], F.col("f")).collect()} == {"x": 1, "y": 0}
-    assert {r.k: r.distinct_label for r in agg.distinct_by(df, ["k"], "label").collect()} == {1: 3, 2: 1, 3: 1}
-    share = {r.g: r.share for r in agg.share_by(flags, ["g"], "f", True).collect()}
-    assert share == {"x": 1 / 3, "y": 0.0}
-    med = {r.k: r.m for r in agg.median_by(df, ["k"], {"m": "v"}).collect()}
-    assert med[1] == 20.0 and med[2] == 5.0
-    approx = {r.k: r.m for r in agg.approx_median_by(df, ["k"], {"m": "v"}).collect()}
-    assert approx[1] in (10.0, 20.0, 30.0)
+    assert {r.g: r.rate for r in flags.groupBy("g").agg(agg.rate("f").alias("rate")).collect()} == {"x": 0.5, "y": None}
     piv = {r.k: (r.a_amount, r.b_amount, r.amount) for r in agg.pivot_sum(df, "k", "label", ["a", "b"], "v").collect()}
     assert piv[1] == (10.0, 30.0, 60.0) and piv[3] == (0.0, 0.0, 7.0)
 
@@ -104,13 +65,9 @@ def test_windows(spark):
 
 def test_ordering(spark):
     df = spark.range(1, 21).withColumn("g", F.col("id") % 3)
-    assert [r.id for r in ordering.top_k(df, [F.col("id").desc()], 3).collect()] == [20, 19, 18]
     assert [r.id for r in ordering.page_rows(df, [F.col("id")], 5, 3).collect()] == [6, 7, 8]
-    assert ordering.limit_rows(df, 4).count() == 4
     top = ordering.top_n_per_group(df, ["g"], [F.col("id").desc()], 2)
     assert sorted((r.g, r.id) for r in top.collect()) == [(0, 15), (0, 18), (1, 16), (1, 19), (2, 17), (2, 20)]
-    assert [r.n for r in ordering.recursive_series(spark, 4).collect()] == [1, 2, 3, 4]
-    assert [r.id for r in ordering.sort_rows(df, [F.col("g"), F.col("id").desc()]).limit(2).collect()] == [18, 15]
 
 
 def test_arrays(spark):
@@ -176,14 +133,3 @@ def test_date_helpers_and_lookups(spark):
                   map_values("k", {"y": 1}, "int").alias("unmatched")).first()
     assert (r.a, r.b, r.c) == (dt.date(2024, 3, 5), dt.date(2024, 3, 5), None)
     assert r.d == dt.date(2023, 3, 6) and (r.hour, r.day) == (17, dt.date(2024, 3, 5)) and r.unmatched is None
-
-
-def test_join_chain_and_filters(spark):
-    a = spark.createDataFrame([(1, "x"), (2, "y")], "k INT, a STRING")
-    b = spark.createDataFrame([(1, 10)], "k INT, b INT")
-    c = spark.createDataFrame([(10, "t")], "b INT, c STRING")
-    out = joins.join_chain(a, [(b, "k", "left"), (c, "b", "left")]).orderBy("k").collect()
-    assert [(r.k, r.b, r.c) for r in out] == [(1, 10, "t"), (2, None, None)]
-    assert filters.filter_compound(a, (F.col("k") % 2 != 0) & (F.col("a") != "y")).count() == 1
-    assert filters.derive_columns(a, {"k2": F.col("k") * 2}).agg(F.sum("k2")).first()[0] == 6
-    assert joins.join_inner(a, b, "k").count() == 1 and joins.join_left(a, b, "k").count() == 2
