@@ -5,7 +5,7 @@ that lies in links. Densities of direct children are summed; the element with th
 sum holds the bulk of the running text. From there the article grows towards the body as
 long as its density stays above the threshold that the path to the body sets. Elements
 that say themselves that they are no running text (menus, forms, adverts, comments and
-the like) are left out beforehand.
+the like) are left out beforehand, unless the article is in them.
 """
 
 from __future__ import annotations
@@ -26,14 +26,19 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
           "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time",
           "tt", "u", "var", "wbr"}
-#: Elements that are never part of an article.
-ASIDE = RAW | {"head", "nav", "header", "footer", "aside", "form", "button", "select", "noscript", "template", "dialog", "menu",
-               "svg", "canvas", "audio", "video", "object"}
-#: Words in class, id or role that say the same.
-ASIDE_NAMES = re.compile(rb"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menus?|"""
-                         rb"""breadcrumbs?|sidebar|footer|header|masthead|comments?|replies|disqus\w*|cookies?|consent|notices?|alert|popup|"""
-                         rb"""modal|newsletter|subscribe|social|share|sharing|related|recommended|widget|pagination|complementary|search"""
-                         rb""")(?![a-z])""", re.I)
+#: Elements whose text is never shown as part of a page.
+UNSEEN = RAW | {"head", "select", "noscript", "template", "svg", "canvas", "audio", "video", "object"}
+#: Elements beside the article, though some pages wrap all they have in one.
+ASIDE = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu"}
+#: Names in class, id or role that say the same. All parts of a name must be such words or say where or how they stand:
+#: ``cookie-notice`` and ``comment-list`` do, ``has-sidebar`` tells of another element.
+NAMES = re.compile(rb"""(?<![^\s"'/])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_WORD = (rb"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menus?|menubar|breadcrumbs?|sidebar|footer|header|masthead|"
+         rb"comments?|replies|disqus\w*|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|social|share|sharing|related|"
+         rb"recommended|widget|pagination|complementary|search)")
+_PLACE = (rb"(?:main|site|global|top|bottom|left|right|primary|secondary|list|area|section|box|block|bar|slot|unit|container|wrap|wrapper|"
+          rb"inner|body|form|links?|buttons?|items?|posts?|articles?|stories|thread|\d+)")
+ASIDE_NAME = re.compile(rb"(?:" + _PLACE + rb"[-_]+)*" + _WORD + rb"(?:[-_]*\d+|[-_]+(?:" + _WORD + rb"|" + _PLACE + rb"))*", re.I)
 #: A new element of the first kind ends open elements of the second, up to the nearest one of the third.
 BLOCKS = {"address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div", "dl", "fieldset", "figcaption",
           "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre",
@@ -51,6 +56,7 @@ class Element:
     parent: Element | None
     first: int
     shown: bool = True
+    aside: bool = False
     last: int = 0
     chars: int = 0
     tags: int = 0
@@ -61,6 +67,11 @@ class Element:
     children: list[Element] = field(default_factory=list)
 
 
+def named_aside(attributes: bytes) -> bool:
+    """Whether a class, id or role says that the element itself is no running text."""
+    return any(ASIDE_NAME.fullmatch(name) for found in NAMES.finditer(attributes) for name in b"".join(g or b"" for g in found.groups()).split())
+
+
 def parse(page: bytes) -> tuple[Element, list[str]]:
     """The element tree and the pieces of its text in page order. Broken markup is read as browsers do: end tags may be
     missing or stray. A space stands where one block ends and another begins."""
@@ -109,8 +120,8 @@ def parse(page: bytes) -> tuple[Element, list[str]]:
         if tag not in INLINE:
             pieces.append(" ")
         inside = any(x.tag in ("article", "main") for x in open_) if tag == "header" else False
-        aside = tag in ASIDE and not inside or tag not in ("html", "body", "article", "main") and ASIDE_NAMES.search(found[3])
-        element = Element(tag, above, len(pieces), above.shown and not aside)
+        aside = tag in ASIDE and not inside or tag not in ("html", "body", "main") and named_aside(found[3])
+        element = Element(tag, above, len(pieces), above.shown and tag not in UNSEEN, aside)
         if tag in RAW:
             end = re.compile(rb"</" + re.escape(found[2]) + rb"(?=[\s/>])[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
@@ -124,13 +135,49 @@ def parse(page: bytes) -> tuple[Element, list[str]]:
     return root, pieces
 
 
-def measure(root: Element) -> list[Element]:
-    """Fill in the sums and densities of all shown elements, and return them, each before those that it holds."""
+def shown_elements(root: Element) -> list[Element]:
+    """All shown elements, each before those that it holds."""
     order, todo = [], [root]
     while todo:
         element = todo.pop()
         order.append(element)
         todo += [c for c in reversed(element.children) if c.shown]
+    return order
+
+
+def hide_asides(root: Element) -> None:
+    """Hide what is beside the article. An element stays if it holds the only article, or most of the running text and no
+    article is elsewhere."""
+    order = shown_elements(root)
+    running, articles, free = {}, {}, False
+    for element in reversed(order):
+        inside = [c for c in element.children if c.shown]
+        running[id(element)] = 0 if element.tag == "a" else element.chars + sum(running[id(c)] for c in inside)
+        articles[id(element)] = element.tag in ("article", "main") and not element.aside or any(articles[id(c)] for c in inside)
+    todo = [root]
+    while todo and not free:
+        element = todo.pop()
+        free = element.tag in ("article", "main") and not element.aside
+        todo += [c for c in element.children if c.shown and not c.aside]
+    for element in order:
+        if element.aside:
+            most = 2 * running[id(element)] > running[id(root)]
+            holds = articles[id(element)]
+            element.shown = holds and not free or most and (holds or not articles[id(root)])
+
+
+def density(chars: int, tags: int, link_chars: int, link_tags: int, share: float) -> float:
+    """Composite text density; ``share`` is that of link text on the whole page."""
+    if chars <= 0:
+        return 0.0
+    tags, links, link_tags = max(1, tags), max(1, link_chars), max(1, link_tags)
+    base = math.log(chars / max(1, chars - link_chars) * link_chars + share * chars + math.e)
+    return chars / tags * max(0.0, math.log(chars * tags / (links * link_tags) + 1)) / max(1.0, math.log(base + 1))
+
+
+def measure(root: Element) -> list[Element]:
+    """Fill in the sums and densities of all shown elements, and return them, each before those that it holds."""
+    order = shown_elements(root)
     for element in reversed(order):
         for child in element.children:
             if child.shown:
@@ -142,10 +189,7 @@ def measure(root: Element) -> list[Element]:
             element.link_chars, element.link_tags = element.chars, element.tags + 1
     share = root.link_chars / max(1, root.chars)
     for element in order:
-        if element.chars:
-            chars, tags, links, link_tags = element.chars, max(1, element.tags), max(1, element.link_chars), max(1, element.link_tags)
-            base = math.log(chars / max(1, chars - element.link_chars) * element.link_chars + share * chars + math.e)
-            element.density = chars / tags * max(0.0, math.log(chars * tags / (links * link_tags) + 1)) / max(1.0, math.log(base + 1))
+        element.density = density(element.chars, element.tags, element.link_chars, element.link_tags, share)
     for element in order:
         element.density_sum = sum(c.density for c in element.children if c.shown)
     return order
@@ -154,6 +198,7 @@ def measure(root: Element) -> list[Element]:
 def main_text(page: bytes) -> str:
     """The text of the article on a page: white space inside a block is one space, and so is the end of a block."""
     root, pieces = parse(page)
+    hide_asides(root)
     order = measure(root)
     best = max(order, key=lambda e: (e.density_sum, e.density))
     path = [best]
@@ -167,7 +212,12 @@ def main_text(page: bytes) -> str:
         article = best
         while article is not body and article.parent and article.parent.density >= threshold:
             article = article.parent
-    return " ".join("".join(pieces[article.first:article.last]).split())
+    text, start = [], article.first
+    for low, high in sorted((c.first, c.last) for e in order for c in e.children if not c.shown):
+        if start <= low < article.last:
+            text += [*pieces[start:low], " "]
+            start = high
+    return " ".join("".join(text + pieces[start:article.last]).split())
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

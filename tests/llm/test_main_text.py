@@ -25,6 +25,16 @@ def test_made_up_pages():
     assert main_text(b"just text &lt;3") == "just text <3"
 
 
+def test_names_that_tell_of_another_element_or_hold_the_article():
+    text = LONG.strip()
+    for page in (f"<div class='content has-sidebar'><article><p>{LONG}</article><div class='sidebar'>Side words</div></div>",
+                 f"<div id=page class='no-sidebar'><div><p>{LONG}</div></div><div class='site-footer'>Imprint</div>",
+                 f"<div class='sidebar'><article><p>{LONG}</article></div><p>x</p>",
+                 f"<form id=all><div><p>{LONG}</div></form>",
+                 f"<article><p>{LONG}</article><ol class='comment-list'><li><article class='comment-body'><p>{LONG * 3}</article></ol>"):
+        assert main_text(f"<body>{page}</body>".encode()) == text
+
+
 def test_whole_tables(spark, sf_mid, odd_dir):
     pages = {r["page_id"]: r["html"] for r in pq.read_table(f"{sf_mid}/pages.parquet").to_pylist()}
     for r in extract_text_job(spark, sf_mid).collect():
