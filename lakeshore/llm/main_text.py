@@ -2,10 +2,10 @@
 
 Every element of a page gets a density: characters per tag, lowered by the share of its text
 that lies in links. Densities of direct children are summed; the element with the largest
-sum holds the bulk of the running text. From there the article grows towards the body as
-long as its density stays above the threshold that the path to the body sets. Elements
-that say themselves that they are no running text (menus, forms, adverts, comments and
-the like) are left out beforehand, unless the article is in them.
+sum holds the bulk of the running text. From there the text grows towards the body: a branch
+beside the way joins if its density reaches the least one on the way, and blocks of links that
+stay below it are left out. Elements that say themselves that they are no running text (menus,
+forms, adverts, comments and the like) are left out beforehand, unless the article is in them.
 """
 
 from __future__ import annotations
@@ -39,6 +39,12 @@ _WORD = (rb"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|m
 _PLACE = (rb"(?:main|site|global|top|bottom|left|right|primary|secondary|list|area|section|box|block|bar|slot|unit|container|wrap|wrapper|"
           rb"inner|body|form|links?|buttons?|items?|posts?|articles?|stories|thread|\d+)")
 ASIDE_NAME = re.compile(rb"(?:" + _PLACE + rb"[-_]+)*" + _WORD + rb"(?:[-_]*\d+|[-_]+(?:" + _WORD + rb"|" + _PLACE + rb"))*", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Density of a line of 80 characters without links. Whatever reaches it is running text, however dense the rest is.
+LINE_DENSITY = 80 * math.log(81)
+#: Characters from which a block beside the article is taken for a part of it though it is no paragraph and holds no blocks.
+#: Shorter ones are adverts, captions and imprints.
+LONE_CHARS = 240
 #: A new element of the first kind ends open elements of the second, up to the nearest one of the third.
 BLOCKS = {"address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div", "dl", "fieldset", "figcaption",
           "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "main", "menu", "nav", "ol", "p", "pre",
@@ -195,6 +201,16 @@ def measure(root: Element) -> list[Element]:
     return order
 
 
+def is_heading(element: Element) -> bool:
+    """Whether all text of an element is one heading without links."""
+    while element.tag not in HEADINGS:
+        inside = [c for c in element.children if c.shown and c.chars]
+        if len(inside) != 1 or inside[0].chars != element.chars:
+            return False
+        element = inside[0]
+    return not element.link_chars
+
+
 def main_text(page: bytes) -> str:
     """The text of the article on a page: white space inside a block is one space, and so is the end of a block."""
     root, pieces = parse(page)
@@ -204,20 +220,51 @@ def main_text(page: bytes) -> str:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    article = next((e for e in reversed(path) if e.tag in ("article", "main")), None)
-    if article is None:
-        body = next((e for e in path if e.tag == "body"), root)
-        # The least density on the way to the body is that of text and page furniture together.
-        threshold = min(e.density for e in path if e.density) if best.density else 0.0
-        article = best
-        while article is not body and article.parent and article.parent.density >= threshold:
-            article = article.parent
-    text, start = [], article.first
-    for low, high in sorted((c.first, c.last) for e in order for c in e.children if not c.shown):
-        if start <= low < article.last:
-            text += [*pieces[start:low], " "]
-            start = high
-    return " ".join("".join(text + pieces[start:article.last]).split())
+    # The least density on the way to the body is that of text and page furniture together.
+    threshold = min(LINE_DENSITY, *(e.density for e in path))
+    share = root.link_chars / max(1, root.chars)
+
+    def is_links(element: Element) -> bool:
+        # A short paragraph may well refer to another page; any other thin block with that many links is a menu or an advert.
+        most = 2 if element.tag == "p" else 4
+        return element.tag not in INLINE and element.density < threshold and most * element.link_chars > element.chars
+
+    def joins(element: Element) -> bool:
+        return element.density >= threshold and (element.tag in ("p", "article") or element.chars >= LONE_CHARS or any(
+            c.tag not in INLINE for c in element.children))
+
+    # A page's own article or main element bounds its text; inside a main element, articles are branches like others.
+    article = next((e for e in reversed(path) if e.tag == "article"), None)
+    bound = next((e for e in reversed(path) if e.tag == "main"), article or next((e for e in path if e.tag == "body"), root))
+    at = article or best
+    if bound not in path[path.index(at):]:
+        bound = at
+    first, last = at.first, at.last
+    while at is not bound:
+        above = at.parent
+        blocks = [c for c in above.children if c.shown and c.chars and (c is at or c.tag not in INLINE)]
+        loose = [getattr(above, k) - sum(getattr(c, k) for c in blocks) for k in ("chars", "tags", "link_chars", "link_tags")]
+        if density(*loose, share) >= threshold:
+            first, last = above.first, above.last
+        place = next(k for k, c in enumerate(blocks) if c is at) if at.chars else 0
+        adjoins = True
+        for block in reversed(blocks[:place]):
+            adjoins = adjoins and not is_links(block)
+            if joins(block) or adjoins and is_heading(block):
+                first = min(first, block.first)
+        last = max([last, *(c.last for c in blocks[place + 1:] if joins(c))])
+        at = above
+    gaps, start = [], first
+    for element in order:
+        # What is hidden, or a block of links, is skipped with all it holds.
+        for child in element.children:
+            if start <= child.first < last and (not child.shown or is_links(child)):
+                gaps.append((child.first, child.last))
+    text = []
+    for low, high in sorted(gaps):
+        text += [*pieces[start:low], " "]
+        start = max(start, high)
+    return " ".join("".join(text + pieces[start:last]).split())
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -35,12 +35,28 @@ def test_names_that_tell_of_another_element_or_hold_the_article():
         assert main_text(f"<body>{page}</body>".encode()) == text
 
 
+def test_pages_without_article_elements_or_telling_names():
+    text = LONG.strip()
+    links = "".join(f"<li><a href='/{i}'>Entry {i}</a></li>" for i in range(9))
+    story, advert = f"<h1>Title</h1><p>{LONG}</p><p>{LONG}</p>", "<div><a href='/buy'>Buy now!</a> Only today</div>"
+    cells = "".join(f"<a href='/{i}'>Part {i}</a><br>" for i in range(5))
+    for page in (f"<ul>{links}</ul><div>{story}</div>{advert}", f"<ul>{links}</ul>{story}<div><a href='/a'>Home</a> <a href='/b'>News</a></div>",
+                 f"<table><tr><td>{cells}<td>{story}<td>{cells}</table>",
+                 f"<div>{links}</div><h1>Title</h1><div><p>{LONG}</p></div>{advert}<div><p>{LONG}</p></div><div>{links}</div>"):
+        assert main_text(f"<body>{page}</body>".encode()) == f"Title {text} {text}"
+    page = f"<body><div><p>{LONG * 3}<p>{LONG * 3}</div><div><p>{LONG}<p>A short end.</div></body>"
+    assert main_text(page.encode()) == " ".join([text] * 7) + " A short end."
+
+
 def test_whole_tables(spark, sf_mid, odd_dir):
     pages = {r["page_id"]: r["html"] for r in pq.read_table(f"{sf_mid}/pages.parquet").to_pylist()}
     for r in extract_text_job(spark, sf_mid).collect():
         article = re.search("(?s)<article>(.*?)</article>", pages[r.page_id])
         want = " ".join(html.unescape(re.sub("<[^>]*>", " ", article[1])).split())
         assert r.text == want and r.n_chars == len(want)
+        # The same page without its telling elements and names. Very short articles weigh no more than what is around them.
+        bare = re.sub("<(/?)(?:nav|article|footer)>", r"<\1div>", pages[r.page_id]).replace(' class="ad"', "")
+        assert want in (found := main_text(bare.encode())) and (found == want or len(want) < 240)
     assert extract_text_job(spark, odd_dir).count() == pq.read_table(f"{odd_dir}/pages.parquet").num_rows
     odd = spark.createDataFrame([(None, 1), ("", 2)], "html string, text int")
     assert [r.main_text for r in extract_text(odd).collect()] == ["", ""]
