@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -124,19 +125,19 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     reachable by links, and whether that is its own.
 
     Cosines are computed in double precision. Vectors that are null, empty or zero, or hold null or non-finite
-    components, link with nothing, and neither do those whose number of components is not the most common one.
+    components, link with nothing. Vectors of different lengths do not link; each length is compared by itself.
     Rows that repeat link with each other. An empty table gives an empty result; other columns are ignored.
     Equal vectors are compared once, so a very common vector costs no more than a rare one.
     """
     rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<float>").alias("vector"))
     bad = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     sound = rows.where(F.col("vector").isNotNull() & ~bad & F.exists("vector", lambda x: x != 0))
-    common = sound.groupBy(F.size("vector").alias("k")).count().orderBy(F.desc("count"), "k").first()
-    if common is None:
+    lengths = [r.k for r in sound.groupBy(F.size("vector").alias("k")).count().where("count > 1").orderBy("k").collect()]
+    if not lengths:
         return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"), F.lit(True).alias("kept"))
-    distinct = settled(sound.where(F.size("vector") == common.k).groupBy("vector").agg(
+    distinct = settled(sound.groupBy("vector").agg(
         F.count("*").alias("n"), F.min("id").alias("id")).withColumn("node", F.monotonically_increasing_id()))
-    linked = settled(linked_vectors(distinct, least))
+    linked = settled(reduce(DataFrame.union, [linked_vectors(distinct.where(F.size("vector") == k), least) for k in lengths]))
     groups = components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
     named = distinct.join(groups, "node", "left").join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     firsts = named.where("component is not null").groupBy("component").agg(F.min("id").alias("first"))

@@ -45,3 +45,11 @@ def test_odd_vectors(spark):
     make = lambda r: spark.createDataFrame([(*x, 5, 6) for x in r], "vec_id long, embedding array<float>, node int, n int")
     assert sorted(map(tuple, near_vectors.near_vectors(make(rows)).collect())) == plain(rows)
     assert near_vectors.near_vectors(make([])).count() == 0
+
+
+def test_each_length_is_compared(spark):
+    long = [(1, [1.0, 0.0, 0.0]), (2, [0.0, 1.0, 0.0]), (3, [2.0, 0.1, 0.0])]
+    short = [(4, [1.0, 0.0]), (5, [1.0, 0.0]), (6, [0.0, 1.0])]
+    alone = [(7, [1.0, 0.0, 0.0, 0.0])]
+    table = spark.createDataFrame(long + short + alone, "vec_id long, embedding array<float>")
+    assert sorted(map(tuple, near_vectors.near_vectors(table).collect())) == plain(long) + plain(short) + plain(alone)
