@@ -2,7 +2,8 @@
 
 Every window of ``length`` consecutive words is an edge of the graph, named by a hash. Edges
 are dealt out by their minimizer, the smallest hash among the shorter word sequences inside,
-so equal windows meet in one task and neighbours mostly travel together. There each window
+so equal windows meet in one task and neighbours mostly travel together. The windows of a very
+common minimizer are dealt out by their own hashes as well. Where they meet, each window
 finds the earliest place in the corpus where it starts. Neighbouring repeated windows whose
 sources are neighbours too form one nonbranching path and are kept as a single span with its
 source coordinates. Joining the spans with the documents joins paths across tasks and removes
@@ -27,6 +28,8 @@ from pyspark.sql import functions as F
 CHUNK_WORDS = 700_000
 #: Bytes of text per group of windows that are compared in one task.
 BUCKET_BYTES = 4_000_000
+#: One document in so many is looked at to find the very common minimizers. They decide where windows meet, never which are equal.
+SAMPLED = 16
 NO_ID = 2 ** 63 - 1
 _R = np.uint64(0x9E3779B97F4A7C15)
 SPANS = "doc long, tag int, start int, windows int, source_doc long, source_tag int, source_start int"
@@ -83,11 +86,23 @@ def earlier(keys: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return later, source[later]
 
 
-def chunk_edges(docs: list[tuple[int, int, np.ndarray]], length: int, short: int, buckets: int) -> Iterator[tuple]:
-    """Of documents ``(doc, tag, word hashes)``: spans that repeat among them, and per bucket the other windows."""
-    docs = sorted({(d, t): w for d, t, w in docs if len(w) >= length}.items())
-    if not docs:
-        return
+def word_chunks(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[list[tuple[int, int, np.ndarray]]]:
+    """Documents ``(doc, tag, word hashes)`` in chunks of about ``most`` words."""
+    chunk, words = [], 0
+    for batch in batches:
+        for doc, tag, text in zip(*(c.to_pylist() for c in batch.columns)):
+            found = text.split()
+            chunk.append((doc, tag, np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))))
+            words += len(found)
+            if words >= most:
+                yield chunk
+                chunk, words = [], 0
+    yield chunk
+
+
+def chunk_windows(docs: list[tuple[int, int, np.ndarray]], length: int, short: int) -> tuple[np.ndarray, ...]:
+    """All windows of at least one document that is long enough, in corpus order: hash, minimizer, doc, tag and start."""
+    docs = sorted({(d, t): w for d, t, w in docs}.items())
     words = np.concatenate([w for _, w in docs])
     sizes = np.array([len(w) for _, w in docs])
     ends = np.cumsum(sizes)
@@ -98,20 +113,52 @@ def chunk_edges(docs: list[tuple[int, int, np.ndarray]], length: int, short: int
     least = sliding_least(sequence_hashes(words, short), length - short + 1)[real]
     doc = np.array([d for (d, _), _ in docs], np.int64)[which[real]]
     tag = np.array([t for (_, t), _ in docs], np.int32)[which[real]]
-    start = place[real].astype(np.int32)
+    return windows, least, doc, tag, place[real].astype(np.int32)
+
+
+def crowded_minimizers(docs: DataFrame, length: int, short: int) -> tuple[np.ndarray, np.ndarray]:
+    """Minimizers, in order, with more windows than a task should get from one, and the number of parts to deal each into."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in word_chunks(batches, CHUNK_WORDS):
+            if chunk := [d for d in chunk if len(d[2]) >= length]:
+                windows, least = chunk_windows(chunk, length, short)[:2]
+                # Windows that repeat in a chunk leave it once. A single document rarely has more under a minimizer than one run.
+                found, n = np.unique(least[np.unique(windows ^ _mixed(least), return_index=True)[1]], return_counts=True)
+                many = n > length - short + 1
+                yield pa.RecordBatch.from_arrays([pa.array(found[many].view(np.int64)), pa.array(n[many])], ["m", "n"])
+
+    most = max(1, BUCKET_BYTES // 24)
+    sampled = docs.where(F.pmod(F.xxhash64("doc", "tag"), F.lit(SAMPLED)) == 0).select("doc", "tag", "text")
+    found = sampled.mapInArrow(count, "m long, n long").groupBy("m").agg((F.sum("n") * SAMPLED).alias("n")).where(F.col("n") > most).collect()
+    found = sorted((r.m % 2 ** 64, -(-r.n // most)) for r in found)
+    return np.array([m for m, _ in found], np.uint64), np.array([n for _, n in found], np.uint64)
+
+
+def chunk_edges(docs: list[tuple[int, int, np.ndarray]], length: int, short: int, buckets: int,
+                crowded: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple]:
+    """Of documents ``(doc, tag, word hashes)``: spans that repeat among them, and per bucket the other windows."""
+    docs = [d for d in docs if len(d[2]) >= length]
+    if not docs:
+        return
+    windows, least, doc, tag, start = chunk_windows(docs, length, short)
     later, source = earlier([windows ^ _mixed(least)])
     yield None, _spans(doc, tag, start, later, source)
-    fresh = np.ones(len(real), bool)
+    fresh = np.ones(len(windows), bool)
     fresh[later] = False
     keep = np.flatnonzero(fresh)
+    part = np.zeros(len(keep), np.uint64)
+    if len(crowded[0]):
+        at = np.minimum(np.searchsorted(crowded[0], least[keep]), len(crowded[0]) - 1)
+        part = np.where(crowded[0][at] == least[keep], windows[keep] % crowded[1][at], part)
     new = np.ones(len(keep), bool)
-    new[1:] = (np.diff(keep) != 1) | (least[keep[1:]] != least[keep[:-1]]) | (start[keep[1:]] == 0)
+    new[1:] = (np.diff(keep) != 1) | (least[keep[1:]] != least[keep[:-1]]) | (start[keep[1:]] == 0) | (part[1:] != part[:-1])
     first = np.flatnonzero(new)
     runs = np.empty(len(first), _RUN)
     at = keep[first]
     runs["m"], runs["doc"], runs["tag"], runs["start"] = least[at], doc[at], tag[at], start[at]
     runs["n"] = np.diff(np.append(first, len(keep)))
-    bucket = (runs["m"] * _R >> np.uint64(40)).astype(np.int64) % buckets
+    bucket = ((runs["m"] + part[first]) * _R >> np.uint64(40)).astype(np.int64) % buckets
     order = np.argsort(bucket, kind="stable")
     bounds = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
     by_byte = windows[keep].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6]
@@ -157,12 +204,13 @@ def repeated_spans(docs: DataFrame, length: int = 20) -> DataFrame:
     word ``start`` on also starts earlier, the first one at ``source_start`` in the source document."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets, short = max(16, size // BUCKET_BYTES), max(1, 2 * length // 5)
+    crowded = crowded_minimizers(docs, length, short)
     names = [c.split()[0] for c in SPANS.split(", ")]
     kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.int32()]
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush(chunk: list) -> Iterator[pa.RecordBatch]:
-            for bucket, found in chunk_edges(chunk, length, short, buckets):
+        for chunk in word_chunks(batches, CHUNK_WORDS):
+            for bucket, found in chunk_edges(chunk, length, short, buckets, crowded):
                 if bucket is None:
                     spans = pa.table([pa.array(c, k) for c, k in zip(found, kinds)], names=names)
                     yield from (pa.RecordBatch.from_arrays([pa.nulls(len(b), pa.int64()), pa.nulls(len(b), pa.binary()), b.to_struct_array()],
@@ -171,17 +219,6 @@ def repeated_spans(docs: DataFrame, length: int = 20) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([found], pa.binary()),
                                                       pa.nulls(1, pa.struct(list(zip(names, kinds))))], ["bucket", "edges", "span"])
 
-        chunk, words = [], 0
-        for batch in batches:
-            for doc, tag, text in zip(*(c.to_pylist() for c in batch.columns)):
-                found = text.split()
-                chunk.append((doc, tag, np.fromiter(map(xxhash.xxh3_64_intdigest, found), np.uint64, len(found))))
-                words += len(found)
-                if words >= CHUNK_WORDS:
-                    yield from flush(chunk)
-                    chunk, words = [], 0
-        yield from flush(chunk)
-
     def compare(table: pa.Table) -> pa.Table:
         if table["bucket"][0].as_py() < 0:
             spans = table["span"].combine_chunks()
