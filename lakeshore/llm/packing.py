@@ -1,11 +1,12 @@
 """Hierarchical packing of tokenised documents into training sequences.
 
-The longest window is cut from long documents directly. What is left of each document is
-routed to a tier of context sizes (powers of two) that it fills at least half; each tier's
-windows are packed from its own documents, longest first, and the gap that stays is filled
-exactly from shorter tiers, cutting the last piece. Step groups then get sequences so that
-their token counts balance. Packing works on bounded groups of documents inside each task,
-so it needs no shuffle; a task that runs again gives the same sequences.
+Full windows are cut from long documents directly. What is left of each document is sorted
+into tiers by its length (powers of two). All tiers fill windows of the same size: the longest
+documents that fit come first, and the gap that stays is filled exactly from shorter tiers,
+cutting the last piece. Only the end of a group of documents gives shorter sequences. Step
+groups then get sequences so that their token counts balance. Packing works on bounded groups
+of documents inside each task, so it needs no shuffle; a task that runs again gives the same
+sequences.
 """
 
 from __future__ import annotations
