@@ -204,15 +204,26 @@ def _joined(encoder: TreeEncoder, parts: list[list[int]]) -> list[int]:
     return parts[0] if parts else []
 
 
+def _decoder(tokenizer_file: str) -> Callable[[np.ndarray], str]:
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    if tokenizer.decoder is not None:
+        return lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+    # Without a decoder of its own, a tokenizer puts spaces between its tokens; a table does that several times faster.
+    tokens = np.array([tokenizer.id_to_token(k) for k in range(tokenizer.get_vocab_size())], object)
+    return lambda ids: " ".join(tokens[ids])
+
+
 def decode_ids(ids: Column, tokenizer_file: str) -> Column:
     """The text that a column of ids from :func:`encode_texts` stands for, special tokens included; null for null."""
-    encoder = _per_task(tokenizer_file)
+    made: list[Callable[[np.ndarray], str]] = []
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        of = encoder().tokenizer.decode
-        return pa.array((None if x is None else of(np.frombuffer(x, "<u4").tolist(), skip_special_tokens=False)
-                         for x in column.to_pylist()), pa.string())
+        if not made:
+            made.append(_decoder(tokenizer_file))
+        return pa.array((None if x is None else made[0](np.frombuffer(x, "<u4")) for x in column.to_pylist()), pa.string())
 
     return decode(ids)
 
