@@ -133,3 +133,15 @@ def test_date_helpers_and_lookups(spark):
                   map_values("k", {"y": 1}, "int").alias("unmatched")).first()
     assert (r.a, r.b, r.c) == (dt.date(2024, 3, 5), dt.date(2024, 3, 5), None)
     assert r.d == dt.date(2023, 3, 6) and (r.hour, r.day) == (17, dt.date(2024, 3, 5)) and r.unmatched is None
+
+
+def test_crowded_keys_are_joined_where_they_are(spark):
+    """Half of the rows share a key, and are not brought together for it."""
+    rows = spark.range(0, 4000, 1, 8).select((F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 50)).alias("k"), "id")
+    counts = rows.groupBy("k").agg(F.count("*").alias("n")).where("k <> 7")
+    joined = joins.join_groups(rows, counts, ["k"], "n", least=1000)
+    where = joined.where("k = 0").groupBy(F.spark_partition_id().alias("task")).count().collect()
+    assert len(where) == 8 and max(r["count"] for r in where) == 250
+    assert sorted(joined.collect()) == sorted(rows.join(counts, "k").collect())
+    left = joins.join_groups(rows, counts, ["k"], "n", "left", least=1000)
+    assert left.count() == 4000 and left.where("n is null").count() == rows.where("k = 7").count()
