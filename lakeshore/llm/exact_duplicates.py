@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import lower_ascii, stored, with_row_key
+from lakeshore.llm.common import lower_ascii, settled, stored, with_row_key
+from lakeshore.operators.joins import join_groups
 
 FIRST_PIECE = 32
 PIECE_GROWTH = 32
+#: Bytes of pieces that may be broadcast in one round, for classes that hold many of the rows.
+BROADCAST_BYTES = 32_000_000
 
 
 def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", key: str | None = None) -> DataFrame:
@@ -26,8 +29,8 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     stays (a null id loses to any other; of rows that repeat an id exactly one stays).
     An empty table gives an empty result. Other columns are ignored.
 
-    A class of copies is only ever counted (combined inside each task first) and joined
-    back row by row, so a class that holds a third of the corpus is split like any other.
+    A class of copies is only ever counted (combined inside each task first). The counts of the
+    few largest classes are broadcast, so copies that make up a third of the corpus stay spread out.
     """
     rows = (docs if key else with_row_key(docs, key := "row_key_")).select(
         F.col(key).alias("row_key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
@@ -38,9 +41,9 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     while True:
         pieces = open_.select("row_key", "id", "part", F.substring("rest", 1, width).alias("piece"),
                               F.expr(f"substring(rest, {width + 1})").alias("rest"))
-        split = pieces.groupBy("part", "piece").agg(
-            F.count("*").alias("n"), F.max(F.struct("id", "row_key")).alias("keep")).where("n > 1")
-        shared = stored(pieces.join(split, ["part", "piece"]).select(
+        split = settled(pieces.groupBy("part", "piece").agg(
+            F.count("*").alias("n"), F.max(F.struct("id", "row_key")).alias("keep")).where("n > 1"))
+        shared = stored(join_groups(pieces, split, ["part", "piece"], "n", share=max(0.001, width / BROADCAST_BYTES)).select(
             "row_key", "id", "rest", F.col("keep.row_key").alias("part"), F.col("keep.id").alias("keep_id"), "n"),
             "equal-texts")
         ended.append(shared.where(F.octet_length("rest") == 0))
