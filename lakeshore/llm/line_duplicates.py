@@ -4,8 +4,9 @@ Two lines within ``k`` edits of each other share at least one of ``k + 1`` segme
 shorter one is cut into, nearly at the same place. Every distinct line is therefore indexed
 under its own segments and probes the segments that lines of its length, or up to ``k``
 characters shorter, may have. Only lines that meet another one under a key are compared, by
-a bit-parallel edit distance that stays inside the band of ``k`` diagonals. Of the lines that
-links connect, the first in the corpus stays.
+a bit-parallel edit distance that stays inside the band of ``k`` diagonals. A line is a duplicate
+only if one within ``k`` edits of it comes earlier in the corpus; that a third line is near both
+doesn't make two lines duplicates.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import components, join_trees, roots_of, settled
+from lakeshore.llm.common import settled
+from lakeshore.operators.joins import join_groups
 
 #: Distinct lines that a task indexes together, and bytes of text per group of index keys.
 CHUNK_LINES, BUCKET_BYTES = 20_000, 4_000_000
@@ -73,23 +75,17 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     return bool(reached[-1] >> (len(a) - len(b) + edits) & 1)
 
 
-def linked_lines(ids: np.ndarray, texts: list[str], edits: int, tiles: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Links ``(line, one that stands for its group)`` among lines that share a key, one per line at most. Lines
-    that are connected already are not compared again; character counts rule most others out. With ``tiles``, only
-    lines of different tiles are compared."""
+def late_lines(texts: list[str], edits: int, tiles: np.ndarray | None = None) -> np.ndarray:
+    """Which of the lines, given in the order of the corpus, have another one before them within so many edits. Character counts
+    rule most pairs out. With ``tiles``, only lines of different tiles are compared."""
     counts = np.array([np.bincount(np.frombuffer(t.encode("utf-32-le"), "<u4") % 32, minlength=32) for t in texts])
-    parent = np.arange(len(ids))
-    for k in range(1, len(ids)):
-        near = np.flatnonzero(np.abs(counts[:k] - counts[k]).sum(1) <= 2 * edits)
+    late = np.zeros(len(texts), bool)
+    for k in range(1, len(texts)):
+        near = np.abs(counts[:k] - counts[k]).sum(1) <= 2 * edits
         if tiles is not None:
-            near = near[tiles[near] != tiles[k]]
-        while len(near := near[roots_of(parent, near) != roots_of(parent, np.array([k]))]):
-            if within_edits(texts[k], texts[near[0]], edits):
-                join_trees(parent, np.array([k, near[0]]))
-            near = near[1:]
-    roots = roots_of(parent, np.arange(len(ids)))
-    linked = roots != np.arange(len(ids))
-    return ids[linked], ids[roots[linked]]
+            near &= tiles[:k] != tiles[k]
+        late[k] = any(within_edits(texts[k], texts[other], edits) for other in np.flatnonzero(near))
+    return late
 
 
 def meeting_lines(docs: DataFrame, edits: int, shortest: int) -> DataFrame:
@@ -165,20 +161,18 @@ def tile_pairs(meeting: DataFrame) -> DataFrame:
     return dealt.select("key", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile", "id")
 
 
-def line_groups(docs: DataFrame, text_col: str = "text", edits: int = 2, shortest: int = 20) -> DataFrame:
-    """Components ``(node, component)`` of different lines at most ``edits`` character edits apart, named by the
-    XXH64 of the line. Lines shorter than ``shortest`` characters link with nothing: two edits can change all they say."""
-    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    meeting = settled(meeting_lines(texts.select(F.col("text").cast("binary")), edits, shortest))
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("line")).select(F.xxhash64("line").alias("id"), "line")
-    wanted = lines.join(meeting.select("id").distinct(), "id").groupBy("id").agg(F.first("line").alias("line"))
+def lines_after_near_ones(lines: DataFrame, firsts: DataFrame, meeting: DataFrame, edits: int) -> DataFrame:
+    """The ``(line long)`` of ``firsts`` whose first place comes after that of another line within so many edits. ``lines`` holds
+    all texts ``(line long, written string)``, ``meeting`` those that share an index key."""
+    wanted = lines.join(meeting.select(F.col("id").alias("line")).distinct(), "line").groupBy("line").agg(F.first("written").alias("written"))
+    placed = wanted.join(firsts, "line").select(F.col("line").alias("id"), "written", "first.*")
 
-    def link(table: pa.Table) -> pa.Table:
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in ("none", "row_id", "tag", "line_no")])
         tiles = table["tile"].to_numpy() if table["low"][0] != table["high"][0] else None
-        a, b = linked_lines(table["id"].to_numpy(), table["line"].to_pylist(), edits, tiles)
-        return pa.table({"a": a, "b": b})
+        return pa.table({"line": table["id"].filter(pa.array(late_lines(table["written"].to_pylist(), edits, tiles)))})
 
-    return components(tile_pairs(meeting).join(wanted, "id").groupBy("key", "low", "high").applyInArrow(link, "a long, b long"))
+    return tile_pairs(meeting).join(placed, "id").groupBy("key", "low", "high").applyInArrow(compare, "line long").distinct()
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", edits: int = 2,
@@ -192,14 +186,15 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).select("id", F.xxhash64("text").alias("tag"), "text")
-    lines = settled(rows.select("id", "tag", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).select(
-        "id", "tag", "line_no", F.when(F.trim("line") != "", F.xxhash64("line")).alias("line")))
-    groups = line_groups(docs, text_col, edits, shortest)
-    known = lines.where("line is not null").join(groups, F.col("line") == F.col("node"), "left").withColumn(
-        "line", F.coalesce("component", "line"))
-    place = F.struct(F.col("id").isNull().alias("none"), "id", "tag", "line_no")
-    firsts = known.groupBy("line").agg(F.min(place).alias("first"))
-    gone = known.join(firsts, "line").where(place != F.col("first")).groupBy("id", "tag").agg(
+    lines = settled(rows.select("id", "tag", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(F.trim("line") != "").select(
+        "id", "tag", "line_no", F.xxhash64("line").alias("line")))
+    place = F.struct(F.col("id").isNull().alias("none"), F.col("id").alias("row_id"), "tag", "line_no")
+    firsts = settled(lines.groupBy("line").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    meeting = settled(meeting_lines(rows.select(F.col("text").cast("binary")), edits, shortest))
+    written = rows.select(F.explode(F.split("text", "\n")).alias("written")).select(F.xxhash64("written").alias("line"), "written")
+    late = lines_after_near_ones(written, firsts, meeting, edits).withColumn("late", F.lit(True))
+    repeated = settled(firsts.join(late, "line", "left").where("n > 1 or late"))
+    gone = join_groups(lines, repeated, ["line"], "n").where(F.col("late").isNotNull() | (place != F.col("first"))).groupBy("id", "tag").agg(
         F.array_sort(F.collect_set("line_no")).alias("removed"))
     counted = rows.select("id", "tag", F.size(F.split("text", "\n")).cast("long").alias("n_lines"))
     gone = gone.select(F.col("id").alias("id_"), F.col("tag").alias("tag_"), "removed")

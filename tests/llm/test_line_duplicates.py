@@ -29,27 +29,16 @@ def edited(rng, line, edits):
 
 
 def plain(rows, edits=2, shortest=20):
-    lines = sorted({x for _, t in rows for x in (t or "").split("\n") if x.strip()})
-    root = {x: x for x in lines}
-
-    def find(x):
-        while root[x] != x:
-            x = root[x]
-        return x
-
-    long = [x for x in lines if len(x) >= shortest]
-    for i, a in enumerate(long):
-        for b in long[:i]:
-            if abs(len(a) - len(b)) <= edits and ld.within_edits(a, b, edits):
-                root[find(a)] = find(b)
-    seen, out = set(), []
+    """Every line against all different lines before it."""
+    seen, out = {}, []
     for n, t in sorted(rows, key=lambda r: r[0]):
         gone = []
         for k, x in enumerate((t or "").split("\n")):
-            if x.strip():
-                if find(x) in seen:
+            if x.strip(" "):
+                sizes = range(len(x) - edits, len(x) + edits + 1) if len(x) >= shortest else ()
+                if x in seen.get(len(x), ()) or any(ld.within_edits(x, y, edits) for s in sizes if s >= shortest for y in seen.get(s, ())):
                     gone.append(k)
-                seen.add(find(x))
+                seen.setdefault(len(x), set()).add(x)
         out.append((n, len((t or "").split("\n")), len(gone), gone))
     return out
 
@@ -78,6 +67,13 @@ def test_made_up_lines(spark, monkeypatch, tile):
     assert ld.repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_a_later_line_between_two_does_not_link_them(spark):
+    """The third line is two edits from either other one, but those are four apart."""
+    rows = [(1, "numbered template line 00 aa"), (2, "numbered template line 11 bb"), (3, "numbered template line 11 aa")]
+    found = ld.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.id: r.removed for r in found} == {1: [], 2: [], 3: [0]}
+
+
 def test_whole_tables(spark, sf_small, odd_dir):
     rows = [(r["doc_id"], r["text"]) for r in pq.read_table(f"{sf_small}/documents.parquet").to_pylist()]
     got = sorted((r.doc_id, r.n_lines, r.n_removed, r.removed) for r in ld.repeated_lines_job(spark, sf_small).collect())
