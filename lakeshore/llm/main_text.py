@@ -13,6 +13,8 @@ from __future__ import annotations
 import html
 import math
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from dataclasses import dataclass, field
 
 import pyarrow as pa
@@ -20,6 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TAG = re.compile(rb"""<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*+"|'[^']*+'|["'])*+)>|[!?][^>]*+>)""", re.S)
+#: Where markup may start, and its end where quotes don't close.
+START, PLAIN_TAG = re.compile(rb"<(?=[!?]|/?[a-zA-Z])"), re.compile(
+    rb"<(?:!--.*?(?:-->|\Z)|(/?)([a-zA-Z][^\s/>]*)([^>]*+)>|[!?][^>]*+>)", re.S)
 #: Elements whose content is no markup.
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -33,12 +38,13 @@ ASIDE = {"nav", "header", "footer", "aside", "form", "button", "dialog", "menu"}
 #: Names in class, id or role that say the same. All parts of a name must be such words or say where or how they stand:
 #: ``cookie-notice`` and ``comment-list`` do, ``has-sidebar`` tells of another element.
 NAMES = re.compile(rb"""(?<![^\s"'/])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_WORD = (rb"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav|navbar|navigation|menus?|menubar|breadcrumbs?|sidebar|footer|header|masthead|"
-         rb"comments?|replies|disqus\w*|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|social|share|sharing|related|"
+_WORD = (rb"(?:ads?|advert\w*+|sponsor\w*+|promo\w*+|banner|nav|navbar|navigation|menus?|menubar|breadcrumbs?|sidebar|footer|header|masthead|"
+         rb"comments?|replies|disqus\w*+|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe|social|share|sharing|related|"
          rb"recommended|widget|pagination|complementary|search)")
 _PLACE = (rb"(?:main|site|global|top|bottom|left|right|primary|secondary|list|area|section|box|block|bar|slot|unit|container|wrap|wrapper|"
-          rb"inner|body|form|links?|buttons?|items?|posts?|articles?|stories|thread|\d+)")
-ASIDE_NAME = re.compile(rb"(?:" + _PLACE + rb"[-_]+)*" + _WORD + rb"(?:[-_]*\d+|[-_]+(?:" + _WORD + rb"|" + _PLACE + rb"))*", re.I)
+          rb"inner|body|form|links?|buttons?|items?|posts?|articles?|stories|thread|\d++)")
+ASIDE_NAME = re.compile(rb"(?:" + _PLACE + rb"[-_]+)*" + _WORD + rb"(?:\d++|[-_]+(?:" + _WORD + rb"|" + _PLACE + rb"))*", re.I)
+HEADER_NAME = re.compile(rb"(?:header|masthead)$", re.I)
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 #: Density of a line of 80 characters without links. Whatever reaches it is running text, however dense the rest is.
 LINE_DENSITY = 80 * math.log(81)
@@ -73,20 +79,32 @@ class Element:
     children: list[Element] = field(default_factory=list)
 
 
-def named_aside(attributes: bytes) -> bool:
-    """Whether a class, id or role says that the element itself is no running text."""
-    return any(ASIDE_NAME.fullmatch(name) for found in NAMES.finditer(attributes) for name in b"".join(g or b"" for g in found.groups()).split())
+def named_aside(attributes: bytes, in_article: bool = False) -> bool:
+    """Whether a class, id or role says that the element itself is no running text. Inside an article, a header is."""
+    return any(ASIDE_NAME.fullmatch(name) and not (in_article and HEADER_NAME.search(name)) for found in NAMES.finditer(attributes) for name in b"".join(g or b"" for g in found.groups()).split())
 
 
 def parse(page: bytes) -> tuple[Element, list[str]]:
     """The element tree and the pieces of its text in page order. Broken markup is read as browsers do: end tags may be
-    missing or stray. A space stands where one block ends and another begins."""
+    missing or stray. A space stands where one block ends and another begins. The time grows with the length of the page,
+    however broken it is: once a tag doesn't end because of its quotes, quotes count for nothing any more, and once no tag
+    ends at all, the rest is text."""
     root = Element("html", None, 0)
-    open_, pieces, at = [root], [], 0
+    open_, pieces, at, quoted = [root], [], 0, True
+    depths: defaultdict[str, list[int]] = defaultdict(list)
+
+    def next_tag() -> re.Match | None:
+        nonlocal quoted
+        start = START.search(page, at)
+        found = TAG.match(page, start.start()) if start and quoted else None
+        if start and not found:
+            quoted, found = False, PLAIN_TAG.match(page, start.start())
+        return found
 
     def close(depth: int) -> None:
         while len(open_) > depth:
             done = open_.pop()
+            depths[done.tag].pop()
             if done.tag not in INLINE:
                 pieces.append(" ")
             done.last = len(pieces)
@@ -98,25 +116,19 @@ def parse(page: bytes) -> tuple[Element, list[str]]:
             pieces.append(text)
             here.chars += len(text.strip())
 
-    while found := TAG.search(page, at):
+    while found := next_tag():
         write(page[at:found.start()])
         at = found.end()
         if not found[2]:
             continue
         tag = found[2].decode("utf-8", "replace").lower()
         if found[1]:
-            depth = next((k for k in range(len(open_) - 1, 0, -1) if open_[k].tag == tag), 0)
-            if depth:
-                close(depth)
+            if depths[tag]:
+                close(depths[tag][-1])
             continue
         ended, scope = ENDS.get(tag, ((), ()))
-        depth = len(open_)
-        for k in range(len(open_) - 1, 0, -1) if ended else ():
-            if open_[k].tag in scope:
-                break
-            if open_[k].tag in ended:
-                depth = k
-        close(depth)
+        within = max((depths[t][-1] for t in scope if depths[t]), default=0)
+        close(min((depths[t][k] for t in ended if (k := bisect_right(depths[t], within)) < len(depths[t])), default=len(open_)))
         above = open_[-1]
         above.tags += 1
         if tag in VOID:
@@ -125,19 +137,23 @@ def parse(page: bytes) -> tuple[Element, list[str]]:
             continue
         if tag not in INLINE:
             pieces.append(" ")
-        inside = any(x.tag in ("article", "main") for x in open_) if tag == "header" else False
-        aside = tag in ASIDE and not inside or tag not in ("html", "body", "main") and named_aside(found[3])
+        # The header of an article is a part of it, whether an element or a name says so.
+        inside = depths["article"] or depths["main"]
+        aside = tag in ASIDE and not (tag == "header" and inside) or tag not in ("html", "body", "main") and named_aside(found[3], bool(inside))
         element = Element(tag, above, len(pieces), above.shown and tag not in UNSEEN, aside)
         if tag in RAW:
-            end = re.compile(rb"</" + re.escape(found[2]) + rb"(?=[\s/>])[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
+            end = re.compile(rb"</" + re.escape(found[2]) + rb"(?=[\s/>])", re.I).search(page, at)
+            at = page.find(b">", end.end()) + 1 if end else 0
+            at = at or len(page)
             continue
-        if tag in ("html", "body") and any(x.tag == tag for x in open_[1:]):
+        if tag in ("html", "body") and depths[tag]:
             continue
         above.children.append(element)
+        depths[tag].append(len(open_))
         open_.append(element)
     write(page[at:])
-    close(0)
+    close(1)
+    root.last = len(pieces)
     return root, pieces
 
 
@@ -256,9 +272,10 @@ def main_text(page: bytes) -> str:
         at = above
     gaps, start = [], first
     for element in order:
-        # What is hidden, or a block of links, is skipped with all it holds.
+        # What is hidden is skipped with all it holds, and so is a block of links, unless it belongs to an article element.
         for child in element.children:
-            if start <= child.first < last and (not child.shown or is_links(child)):
+            own = article and article.first <= child.first and child.last <= article.last
+            if start <= child.first < last and (not child.shown or not own and is_links(child)):
                 gaps.append((child.first, child.last))
     text = []
     for low, high in sorted(gaps):

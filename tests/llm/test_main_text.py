@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 import pyarrow.parquet as pq
+import pytest
 
 from lakeshore.llm.main_text import extract_text, extract_text_job, main_text
 
@@ -48,6 +50,28 @@ def test_pages_without_article_elements_or_telling_names():
     assert main_text(page.encode()) == " ".join([text] * 7) + " A short end."
 
 
+def test_all_of_an_article_stays():
+    """Lists of sources, paragraphs that are mostly a link, and subheadings in an element named like a header."""
+    text = LONG.strip()
+    sources = "".join(f"<li><a href='/{i}'>Source {i}</a></li>" for i in range(5))
+    page = (f"<body><ul>{sources}</ul><article><h1>Title</h1><p>{LONG}</p><div class='header'>Subheading</div><p>See <a href='/x'>the full text "
+            f"of the new regulation</a>.</p><p>{LONG}</p><ul>{sources}</ul><div class='ad'>Buy</div></article></body>")
+    assert main_text(page.encode()) == (f"Title {text} Subheading See the full text of the new regulation. {text} "
+                                        + " ".join(f"Source {i}" for i in range(5)))
+
+
+@pytest.mark.parametrize("part", ["<a ", "<a '", '<a "><b \'>', "<div>", "<div><p>", "<p><button>", "<li><span>", "<script></script ", "<!-", "</a", "<ul><li>",
+                                  "<div class='ad-1_1-1_1-1_1-1_1-1_1-1_1-1_1-1_1-1_1-1_1-1_1-1_1x'>", "<div class='advert_advert_advert_advert_advert-x!'>"])
+def test_time_grows_with_the_page_however_broken(part):
+    def seconds(size):
+        start = time.process_time()
+        main_text((part * (size // len(part))).encode())
+        return time.process_time() - start
+
+    seconds(10_000)
+    assert seconds(400_000) < 20 * seconds(100_000) + 1 and seconds(400_000) < 10
+
+
 def test_whole_tables(spark, sf_mid, odd_dir):
     pages = {r["page_id"]: r["html"] for r in pq.read_table(f"{sf_mid}/pages.parquet").to_pylist()}
     for r in extract_text_job(spark, sf_mid).collect():
