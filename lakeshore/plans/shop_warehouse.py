@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators.quality import Test, check_not_null, check_relationship, check_unique, run_checks, \
     unaccepted_value_counts
-from lakeshore.operators.warehouse import Scd2Table, assign_keys, incremental_refresh, scd2_from_observations, \
-    timestamp_lit, write_period_partitions, year_key
+from lakeshore.operators.warehouse import KeyRegister, Scd2Table, assign_keys, incremental_refresh, repair_dates, \
+    scd2_from_observations, timestamp_lit, write_period_partitions, year_key
 from lakeshore.plans.shop import CUSTOMER_PROFILE_SQL, ORDER_PAYMENT_BREAKDOWN_SQL, ORDER_STATUSES, PAYMENT_METHODS, \
     STAGE_CUSTOMERS_SQL, STAGE_ORDERS_SQL, STAGE_PAYMENTS_SQL, Staged, customer_lifetime_value, customer_profile, \
     daily_orders, order_payment_breakdown, stage_orders, stage_shop
@@ -35,11 +35,11 @@ def _months_between(a: dt.date, b: dt.date) -> int:
     return (b.year - a.year) * 12 + (b.month - a.month)
 
 
-def monthly_cutoffs(raw_orders: DataFrame) -> tuple[dt.date, int]:
+def monthly_cutoffs(raw_orders: DataFrame) -> tuple[dt.date | None, int]:
     """First month m0 of the change feed and the number of monthly runs K; run j
-    (1..K) sees the rows with updated_at before the first day of month m0 + j."""
+    (1..K) sees the rows with updated_at before the first day of month m0 + j. An empty feed has none."""
     m0, last = raw_orders.agg(*[F.to_date(F.trunc(f("updated_at"), "month")) for f in (F.min, F.max)]).first()
-    return m0, _months_between(m0, last) + 1
+    return m0, _months_between(m0, last) + 1 if m0 else 0
 
 
 def month_after(m0: dt.date, months: int) -> dt.date:
@@ -118,6 +118,8 @@ def daily_orders_incremental_job(spark: SparkSession, source_dir: str, warehouse
     raw = read_table(spark, source_dir, "raw_orders")
     target = wh.path("marts", "daily_orders_incremental")
     m0, runs = monthly_cutoffs(raw)
+    if m0 is None:
+        return daily_orders(stage_orders(raw))
     log = wh.path("marts", "daily_orders_incremental_runs")
     done = 0
     if path_exists(spark, log) and not full_refresh:
@@ -141,6 +143,21 @@ def daily_orders_incremental_job(spark: SparkSession, source_dir: str, warehouse
     return out.select("order_date", "daily_order_count", "unique_customers")
 
 
+def repair_daily_orders_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Find the dates that late changes left stale in the incremental mart, put them right, and report both counts of each. With
+    the same warehouse again and no new changes, nothing is left to report."""
+    wh = warehouse or Warehouse(spark, job="shop_repair")
+    daily_orders_incremental_job(spark, source_dir, wh)
+    truth = daily_orders(stage_orders(read_table(spark, source_dir, "raw_orders")))
+    target = wh.path("marts", "daily_orders_incremental")
+    if not path_exists(spark, target):
+        report = truth.limit(0).select("order_date", *[F.col(c).alias(f"{side}_{c}") for side in ("stored", "true") for c in truth.columns[1:]])
+    else:
+        report = repair_dates(spark, target, truth, "order_date")
+    return report.select("order_date", *[F.col(f"{side}_{c}").alias(f"{side}_{name}") for side in ("stored", "true") for c, name in (
+        ("daily_order_count", "order_count"), ("unique_customers", "unique_customers"))])
+
+
 # ---------------------------------------------------------------- order-status snapshot
 
 def daily_observations(raw_orders: DataFrame) -> DataFrame:
@@ -173,13 +190,17 @@ def orders_status_snapshot_table(spark: SparkSession, source_dir: str, warehouse
 
 def orders_status_snapshot_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The status history after all runs. Pass the same warehouse again to go on from the stored history."""
-    return orders_status_snapshot_table(spark, source_dir, warehouse).history().select(
+    table = orders_status_snapshot_table(spark, source_dir, warehouse)
+    history = table.history() if table.last_run()[0] else table.no_versions(stage_orders(read_table(spark, source_dir, "raw_orders")))
+    return history.select(
         "order_id", "customer_id", "order_date", "status", "scd_id", "updated_at", "valid_from", "valid_to")
 
 
 def orders_snapshot_current_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The open version of every order after all runs."""
-    return orders_status_snapshot_table(spark, source_dir, warehouse).current().select(
+    table = orders_status_snapshot_table(spark, source_dir, warehouse)
+    current = table.current() if table.last_run()[0] else table.no_versions(stage_orders(read_table(spark, source_dir, "raw_orders")))
+    return current.select(
         "order_id", "customer_id", "order_date", "status", "valid_from")
 
 
@@ -278,6 +299,20 @@ def assign_order_keys_job(spark: SparkSession, source_dir: str, start: int = 1,
         .select("order_id", "order_sk", "loaded_at")
 
 
+def order_key_register_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Monthly loads that give each new order the next surrogate key; no later load changes it. An order is new at the first of the
+    month after its first change, and is numbered by the date that it had then. All loads since the last one are made in one
+    pass. Pass the same warehouse again to go on from the stored register."""
+    wh = warehouse or Warehouse(spark, job="order_keys")
+    register = KeyRegister(spark, wh.path("registers", "order_keys"), "order_id", "order_sk")
+    order = Window.partitionBy("id")
+    first_load = F.add_months(F.trunc(F.min("updated_at").over(order), "month"), 1).cast("timestamp")
+    raw = read_table(spark, source_dir, "raw_orders").select("id", "order_date", "updated_at").withColumn("first_load", first_load)
+    newest = F.row_number().over(order.orderBy(F.col("updated_at").desc()))
+    then = raw.where(F.col("updated_at") < F.col("first_load")).withColumn("_rn", newest).where("_rn = 1")
+    return register.load(then.select(F.col("id").alias("order_id"), "order_date", "first_load"), "order_date", "first_load")
+
+
 # ---------------------------------------------------------------- layered star schema
 
 def layered_star_build_job(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -370,6 +405,16 @@ WHERE p.order_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM raw_orders o WHERE o.
 TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, count(*)::BIGINT AS n_rows FROM {t}" for t in RAW_TABLES)
 
+ORDER_KEY_REGISTER_SQL = """
+WITH v AS (SELECT id, order_date, updated_at,
+                  date_trunc('month', min(updated_at) OVER (PARTITION BY id)) + INTERVAL 1 MONTH AS loaded_at FROM raw_orders),
+o AS (SELECT id AS order_id, loaded_at, arg_max({'d': order_date}, updated_at).d AS order_date
+      FROM v WHERE updated_at < loaded_at GROUP BY id, loaded_at)
+SELECT order_id, row_number() OVER (ORDER BY loaded_at, order_date ASC NULLS LAST, order_id)::BIGINT AS order_sk,
+       loaded_at::TIMESTAMP AS loaded_at
+FROM o
+"""
+
 ASSIGN_ORDER_KEYS_SQL = """
 WITH o AS (SELECT id AS order_id, arg_max({'d': order_date}, updated_at).d AS order_date
            FROM raw_orders GROUP BY id)

@@ -44,7 +44,8 @@ def read_clustered(spark: SparkSession, path: str) -> DataFrame:
 def date_lookup(spark: SparkSession, path: str, date_col: str, value, partition_col: str = "part_year") -> DataFrame:
     """Rows with ``date_col == value``: the year folder is pruned first, then row groups by their statistics."""
     d = F.lit(value).cast("date")
-    return (spark.read.parquet(f"{path}/by_date")
+    fields = read_clustered(spark, path).schema.add(partition_col, "integer")  # an empty table has no year folder to tell them
+    return (spark.read.schema(fields).parquet(f"{path}/by_date")
             .where((F.col(partition_col) == F.year(d)) & (F.col(date_col) == d)).drop(partition_col))
 
 

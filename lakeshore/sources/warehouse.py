@@ -28,6 +28,30 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+_MADE: set[str] = set()
+
+
+def making(spark: SparkSession, path: str) -> str:
+    """Note that this process is about to make the folder ``path``, unless something is there already."""
+    if not path_exists(spark, path):
+        _MADE.add(path)
+    return path
+
+
+def remove_made(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this process made it or one that holds it, as :func:`making` noted. All else stays."""
+    if not any(path == made or path.startswith(f"{made}/") for made in _MADE) or not path_exists(spark, path):
+        return False
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
+
+
+def modified_at(spark: SparkSession, path: str) -> float:
+    """When a folder last changed, in seconds since 1970."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).getModificationTime() / 1000
+
+
 class Warehouse:
     """Layered table storage rooted at one shared folder."""
 
@@ -50,7 +74,7 @@ class Warehouse:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(layer, name))
-        out = self.read(layer, name)
+        out = self.spark.read.schema(df.schema).parquet(self.path(layer, name))  # a partitioned table may have no file
         out.createOrReplaceTempView(name)
         return out
 
@@ -65,32 +89,3 @@ class Warehouse:
         """Name a query without storing it."""
         df.createOrReplaceTempView(name)
         return self.spark.table(name)
-
-
-def create_table(warehouse: Warehouse, layer: str, name: str, schema: str, rows: list[tuple]) -> DataFrame:
-    """Drop and recreate a typed table in a layer and insert the given rows (small
-    lookup or seed data written out by the caller)."""
-    df = warehouse.spark.createDataFrame(rows, schema)
-    return warehouse.replace(df, layer, name)
-
-
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Create or fully replace the Parquet table at ``path`` and return it read back."""
-    w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def append_table(df: DataFrame, path: str) -> DataFrame:
-    """Create the Parquet table at ``path`` when missing and append the rows; a rerun
-    appends them again."""
-    df.write.mode("append").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def create_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a query without storing it; views may be built on views."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)

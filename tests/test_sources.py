@@ -120,17 +120,11 @@ def test_warehouse_replace_and_append(spark):
     assert spark.table("a").count() == 4
 
 
-def test_seed_and_created_tables(spark):
+def test_seed_table(spark):
     from lakeshore.plans.intake import load_seed
-    from lakeshore.sources.warehouse import create_table
     wh = Warehouse(spark, root=_tmp())
     seed = _tmp() + "/raw_customers.csv"
     with open(seed, "w") as f:
         f.write("id,first_name,last_name\n1,Ann,Lee\n2, Bo ,\n")
     loaded = load_seed(wh, seed, "raw_customers", "id BIGINT, first_name STRING, last_name STRING")
     assert sorted(tuple(r) for r in loaded.collect()) == [(1, "Ann", "Lee"), (2, " Bo ", None)]
-    made = create_table(wh, "ref", "products", "id INT, name STRING, price DOUBLE",
-                        [(1, "Laptop", 1200.0), (2, "Phone", 600.0)])
-    assert made.schema.simpleString() == "struct<id:int,name:string,price:double>" and made.count() == 2
-    again = create_table(wh, "ref", "products", "id INT, name STRING, price DOUBLE", [(3, "Tablet", 300.0)])
-    assert [r.id for r in again.collect()] == [3]
