@@ -24,7 +24,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def settled(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint for narrow tables; Spark removes its files once unused."""
+    """A reliable checkpoint for narrow tables. Spark removes its files once unused if ``spark.cleaner.referenceTracking.cleanCheckpoints``
+    is on, which :func:`lakeshore.session.get_session` sees to."""
     scratch_root(df.sparkSession)
     return df.checkpoint()
 
@@ -42,6 +43,14 @@ def with_row_key(df: DataFrame, key: str) -> DataFrame:
         return stored(df, "rows").select("*", place.alias(key))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``df`` has it."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def roots_of(parent: np.ndarray, nodes: np.ndarray) -> np.ndarray:
     """The root of each node in a forest given by parent pointers."""
     found = parent[nodes]
@@ -104,5 +113,5 @@ def held_out(id_col: str) -> F.Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-__all__ = ["WORD_PATTERN", "components", "drawn_rows", "held_out", "join_trees", "lower_ascii", "roots_of", "settled", "stored",
+__all__ = ["WORD_PATTERN", "components", "drawn_rows", "free_name", "held_out", "join_trees", "lower_ascii", "roots_of", "settled", "stored",
            "with_row_key"]

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import lower_ascii, settled, stored, with_row_key
+from lakeshore.llm.common import free_name, lower_ascii, settled, stored, with_row_key
 from lakeshore.operators.joins import join_groups
 
 FIRST_PIECE = 32
@@ -32,7 +32,7 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     A class of copies is only ever counted (combined inside each task first). The counts of the
     few largest classes are broadcast, so copies that make up a third of the corpus stay spread out.
     """
-    rows = (docs if key else with_row_key(docs, key := "row_key_")).select(
+    rows = (docs if key else with_row_key(docs, key := free_name(docs, "row_key"))).select(
         F.col(key).alias("row_key"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     text = lower_ascii(F.col("text")).cast("binary")
     open_ = rows.select("row_key", "id", text.alias("rest")).withColumn(
@@ -62,10 +62,11 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def drop_equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text another, staying row repeats."""
-    rows = with_row_key(docs, "row_key_")
-    gone = equal_texts(rows, id_col, text_col, "row_key_").where("not kept").select(F.col("row_key").alias("row_key_"))
-    return rows.join(gone, "row_key_", "left_anti").drop("row_key_")
+    """``docs`` without the rows whose text another, staying row repeats, as :func:`equal_texts` tells. All columns are kept,
+    whatever their names."""
+    rows = with_row_key(docs, key := free_name(docs, "row_key"))
+    gone = equal_texts(rows, id_col, text_col, key).where("not kept").select(F.col("row_key").alias(key))
+    return rows.join(gone, key, "left_anti").drop(key)
 
 
 def exact_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:

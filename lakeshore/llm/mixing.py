@@ -17,6 +17,8 @@ from lakeshore.llm.common import WORD_PATTERN, settled
 
 #: Ranks are first summed in this many slices per source, so that only one slice has to be sorted.
 RANK_SLICES = 65536
+#: Sources up to which their plan, some 100 bytes each, is broadcast, so that no text is shuffled for it.
+BROADCAST_SOURCES = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copies: int = 3) -> DataFrame:
@@ -56,6 +58,7 @@ def with_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 def _ranked(sized: DataFrame, plan: DataFrame, source_col: str) -> DataFrame:
     """Rows with their source's plan, and their Pareto rank scaled into 0..1."""
+    plan = F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
     odds = F.col("mix_u") / (1 - F.col("mix_u")) / (F.col("mix_share") / (1 - F.col("mix_share")))
     return sized.join(plan, F.col(source_col).eqNullSafe(F.col("mix_source"))).withColumn(
         "mix_rank", F.when(F.col("mix_share") > 0, odds / (1 + odds)).otherwise(F.lit(1.0))).withColumn(
@@ -110,11 +113,12 @@ def mix_sources(sized: DataFrame, plan: DataFrame, source_col: str = "source") -
 
 
 def mixed_rows(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: each row as often as its copies say, which may be never."""
-    sized = with_sizes(docs)
-    slim = settled(sized.select("source", "mix_size", "mix_u"))
-    copies = mix_sources(sized, sampling_plan(slim)).where("mix_copies > 0")
-    return copies.withColumn("mix_copy", F.explode(F.expr("sequence(1, mix_copies)"))).select(*docs.columns)
+    """``docs`` as the mix takes them: each row as often as its copies say, which may be never. Nulls, repeats and an empty table count as
+    in :func:`mix_sources`; all columns are kept, whatever their names."""
+    sized = with_sizes(docs.select(F.struct("*").alias("row"), "doc_id", "text", "source"))
+    plan = sampling_plan(settled(sized.select("source", "mix_size", "mix_u")))
+    copies = mix_sources(sized, plan).where("mix_copies > 0")
+    return copies.withColumn("mix_copy", F.explode(F.expr("sequence(1, mix_copies)"))).select("row.*")
 
 
 def mix_sources_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ Fingerprints are 64 bits wide and link at four or fewer differing bits. The bits
 into three blocks, so every linked pair differs by at most one bit in some block. Each block
 has a vantage-point tree over the distances of its bits. All nodes of a level share a
 vantage point, so a fingerprint finds its leaf without a fitted tree: at each level it lies
-inside or outside the median distance. By the triangle inequality a neighbour can only lie
-across a boundary that is within reach, so all other branches are pruned; fingerprints near
-a boundary also visit the leaves beyond it. Leaves are then compared exactly.
+inside or outside the median distance. By the triangle inequality one more bit of difference
+moves that distance by one at most, so only boundaries that close can part neighbours, and all
+other branches are pruned. A fingerprint also visits the leaves beyond, those of the 21 or 22 block
+values one bit from its own, however deep the tree is. Leaves are then compared exactly.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import components, join_trees, roots_of, settled, with_row_key
+from lakeshore.llm.common import components, free_name, join_trees, roots_of, settled, with_row_key
+from lakeshore.operators.joins import join_groups
 
 BLOCKS = ((0, 21), (21, 21), (42, 22))
 #: Fingerprints per leaf to aim at, and above which a leaf is compared in several tasks.
@@ -63,23 +65,21 @@ def _vantage_points(levels: int) -> np.ndarray:
 def leaves(prints: np.ndarray, levels: int, most: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, bool]]:
     """Rounds of ``(tree, positions, leaf, home)``. For each tree, first every fingerprint's own leaf, then
     the leaves of higher number that may hold a neighbour within ``most`` bits: a pair meets in the higher leaf."""
-    reach = most // len(BLOCKS)
     for tree, (first, width) in enumerate(BLOCKS):
         mask, middle = np.uint64(((1 << width) - 1) << first), width // 2
-        home, near = np.zeros(len(prints), np.int64), np.zeros(len(prints), np.int64)
+        home, beyond = np.zeros(len(prints), np.int64), np.zeros((width, len(prints)), np.int64)
+        bits = (prints >> np.arange(first, first + width, dtype=np.uint64)[:, None]) & np.uint64(1)
         for level, point in enumerate(_vantage_points(levels)[tree]):
             away = np.bitwise_count((prints ^ point) & mask).astype(np.int64)
-            outside = away > middle
-            home |= outside.astype(np.int64) << level
-            near |= np.where(outside, away - reach <= middle, away + reach > middle).astype(np.int64) << level
-        rows, crossed = np.arange(len(prints)), near
-        yield tree, rows, home, True
-        while (more := crossed > 0).any():  # every non-empty set of boundaries in reach
-            rows, crossed = rows[more], crossed[more]
-            other = home[rows] ^ crossed
-            above = other > home[rows]
-            yield tree, rows[above], other[above], False
-            crossed = (crossed - 1) & near[rows]
+            home |= (away > middle).astype(np.int64) << level
+            # Flipping a bit brings a fingerprint nearer to a point that differs there, and else farther from it.
+            differs = bits != (point >> np.arange(first, first + width, dtype=np.uint64)[:, None]) & np.uint64(1)
+            beyond |= (away + np.where(differs, -1, 1) > middle).astype(np.int64) << level
+        yield tree, np.arange(len(prints)), home, True
+        if most >= len(BLOCKS):
+            beyond.sort(0)
+            new = (beyond > home) & (np.diff(beyond, axis=0, prepend=-1) > 0)
+            yield tree, np.nonzero(new)[1], beyond[new], False
 
 
 def linked_in_leaf(prints: np.ndarray, home: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +101,7 @@ def near_fingerprints(prints: DataFrame, most: int = 4) -> DataFrame:
     """Components ``(node, component)`` of distinct fingerprints ``(fp long)`` linked at ``most`` or fewer
     differing bits. Fingerprints without a neighbour are left out.
 
-    The trees deepen with the number of fingerprints, so leaves keep their size. A leaf that is crowded
+    The trees deepen with the number of fingerprints, so leaves keep their size, and no fingerprint visits more than 23 leaves of a tree. A leaf that is crowded
     all the same (many different but close fingerprints) is compared in several tasks.
     """
     if most >= 2 * len(BLOCKS):
@@ -140,22 +140,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     own = [F.col(key)] if key else []
     prints = settled(docs.select(*own, F.col(id_col).alias("id"), fingerprints(F.col(text_col), words).alias("fp")))
-    distinct = settled(prints.groupBy("fp").agg(F.min("id").alias("first")))
+    distinct = settled(prints.groupBy("fp").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
     linked = settled(distinct.join(near_fingerprints(distinct, most), F.col("fp") == F.col("node"), "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("group")))
-    named = linked.join(linked.groupBy("group").agg(F.min("first").alias("component_id")), "group")
-    return prints.join(named.drop("first"), "fp")
+        "fp", "first", "copies", F.coalesce("component", "fp").alias("group")))
+    groups = settled(linked.groupBy("group").agg(F.min("first").alias("component_id"), F.count("*").alias("n")))
+    named = settled(join_groups(linked, groups, ["group"], "n").select("fp", "group", "component_id", "copies"))
+    return join_groups(prints, named, ["fp"], "copies").drop("copies")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4,
                          most: int = 4) -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, the one with the smallest id."""
-    rows = with_row_key(docs, "row_key_")
-    found = settled(near_duplicates(rows, id_col, text_col, words, most, "row_key_"))
-    place = F.struct(F.col("id").isNull().alias("none"), "id", "row_key_")
-    stays = found.groupBy("group").agg(F.min(place).alias("stays"))
-    gone = found.join(stays, "group").where(F.col("stays.row_key_") != F.col("row_key_")).select("row_key_")
-    return rows.join(gone, "row_key_", "left_anti").drop("row_key_")
+    """``docs`` with one row of each group of near duplicates, the one with the smallest id; a null id is the largest, and of rows that
+    repeat one of them stays. Null and blank texts are duplicates of each other. All columns are kept, whatever their names, and an
+    empty table gives an empty result."""
+    rows = with_row_key(docs, key := free_name(docs, "row_key"))
+    found = settled(near_duplicates(rows, id_col, text_col, words, most, key))
+    place = F.struct(F.col("id").isNull().alias("none"), "id", F.col(key).alias("row"))
+    stays = settled(found.groupBy("group").agg(F.min(place).alias("stays"), F.count("*").alias("n")).where("n > 1"))
+    gone = join_groups(found, stays, ["group"], "n").where(F.col("stays.row") != F.col(key)).select(key)
+    return rows.join(gone, key, "left_anti").drop(key)
 
 
 def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -225,3 +225,24 @@ def test_packing_odd_rows(spark, odd, none):
 
 def test_crc_is_of_little_endian_ids():
     assert os.environ["TOKENIZER_DIR"] and zlib.crc32(np.array([1], "<u4").tobytes()) == zlib.crc32(b"\x01\0\0\0")
+
+
+def test_leaves_hold_all_neighbours_and_stay_few():
+    """However deep the trees are, two fingerprints within four bits share a leaf, and none visits more than 23 of a tree."""
+    draw = np.random.default_rng(5)
+    prints = draw.integers(0, 2 ** 64, 300, dtype=np.uint64)
+    near = prints.copy()
+    for k in range(len(near)):
+        near[k] ^= np.bitwise_or.reduce(np.uint64(1) << draw.integers(0, 64, 4, dtype=np.uint64))
+    for levels in (0, 6, 20):
+        visits = [set(), set()]
+        for side, of in enumerate((prints, near)):
+            for tree, rows, leaf, _ in simhash.leaves(of, levels, 4):
+                visits[side] |= {(tree, int(r), int(x)) for r, x in zip(rows, leaf)}
+        assert {r for _, r, _ in visits[0] & visits[1]} == set(range(300))
+        assert max(Counter((t, r) for t, r, _ in visits[0]).values()) <= 23
+
+
+def test_no_text_is_shuffled_for_the_mix(spark, sf_small):
+    plan = mixing.mixed_rows(spark.read.parquet(f"{sf_small}/documents.parquet"))._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
