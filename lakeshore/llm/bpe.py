@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -135,32 +136,48 @@ def _packed(ids: list[int]) -> bytes:
     return np.array(ids, "<u4").tobytes()
 
 
-def _per_task(tokenizer_file: str, part_bytes: int = PART_BYTES) -> Callable[[], TreeEncoder]:
-    """One encoder per Python worker, however many batches it gets."""
-    made: list[TreeEncoder] = []
+@lru_cache(1)
+def _encoder(tokenizer_file: str, part_bytes: int) -> TreeEncoder:
+    """One encoder per Python worker, however many tasks and batches it gets."""
+    return TreeEncoder(tokenizer_file, part_bytes)
 
-    def encoder() -> TreeEncoder:
-        if not made:
-            made.append(TreeEncoder(tokenizer_file, part_bytes))
-        return made[0]
 
-    return encoder
+@lru_cache(1)
+def _decoder(tokenizer_file: str) -> Callable[[bytes], str]:
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    if tokenizer.decoder is not None:
+        return lambda ids: tokenizer.decode(np.frombuffer(ids, "<u4").tolist(), skip_special_tokens=False)
+    # Without a decoder of its own, a tokenizer puts spaces between its tokens; a table does that several times faster.
+    tokens = np.array([tokenizer.id_to_token(k) for k in range(tokenizer.get_vocab_size())], object)
+    return lambda ids: " ".join(tokens[np.frombuffer(ids, "<u4")])
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
-                 part_bytes: int = PART_BYTES) -> DataFrame:
-    """``(id long, ids binary)`` per row: the token ids of its whole text, little-endian unsigned 32-bit numbers.
+                 part_bytes: int = PART_BYTES, decode: bool = False) -> DataFrame:
+    """``(id long, ids binary)`` per row: the token ids of its whole text, little-endian unsigned 32-bit numbers. With ``decode``
+    comes ``decoded string``, the text that the ids stand for; it is made where the ids are, which takes fewer Python workers
+    than :func:`decode_ids` afterwards.
 
     Null, empty and blank texts have no ids. Rows that repeat are encoded as often as they come. An empty table gives
     an empty result; other columns are ignored. The parts of a text longer than ``part_bytes`` go to different tasks.
     """
     rows = with_row_key(docs, "row_key").select("row_key", F.col(id_col).cast("long").alias("id"),
                                                 F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    is_long, encoder = F.octet_length("text") > part_bytes, _per_task(tokenizer_file, part_bytes)
+    is_long, fields = F.octet_length("text") > part_bytes, "ids binary, decoded string" if decode else "ids binary"
+    names = [f.split()[0] for f in fields.split(", ")]
 
-    @F.arrow_udf("binary")
+    def encoder() -> TreeEncoder:
+        return _encoder(tokenizer_file, part_bytes)
+
+    def outputs(ids: pa.Array) -> list[pa.Array]:
+        return [ids, pa.array((_decoder(tokenizer_file)(x.as_py()) for x in ids), pa.string())] if decode else [ids]
+
+    @F.arrow_udf(f"struct<{fields.replace(' ', ':').replace(',:', ',')}>")
     def encode(texts: pa.Array) -> pa.Array:
-        return pa.array(map(encoder().words, texts.to_pylist()), pa.binary())
+        words = encoder().words
+        return pa.StructArray.from_arrays(outputs(pa.array((words(t.as_py()) for t in texts), pa.binary())), names)
 
     @F.arrow_udf("binary")
     def encode_part(runs: pa.Array, parts: pa.Array) -> pa.Array:
@@ -188,12 +205,12 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                 piece = []
             piece.append(np.frombuffer(ids, "<u4").tolist())
         done.append(_packed(_joined(encoder(), piece)))
-        return pa.table({"id": table["id"][:1], "ids": pa.array([b"".join(done)], pa.binary())})
+        return pa.table([table["id"][:1], *outputs(pa.array([b"".join(done)], pa.binary()))], names=["id", *names])
 
-    short = rows.where(~is_long).select("id", encode("text").alias("ids"))
+    short = rows.where(~is_long).select("id", encode("text").alias("found")).select("id", "found.*")
     parts = rows.where(is_long).mapInArrow(cut, _PARTS).repartition("row_key", "part")
     long = parts.select("row_key", "id", "part", "joins", encode_part("is_run", "data").alias("ids")).groupBy(
-        "row_key").applyInArrow(gather, "id long, ids binary")
+        "row_key").applyInArrow(gather, f"id long, {fields}")
     return short.union(long)
 
 
@@ -204,26 +221,11 @@ def _joined(encoder: TreeEncoder, parts: list[list[int]]) -> list[int]:
     return parts[0] if parts else []
 
 
-def _decoder(tokenizer_file: str) -> Callable[[np.ndarray], str]:
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    if tokenizer.decoder is not None:
-        return lambda ids: tokenizer.decode(ids.tolist(), skip_special_tokens=False)
-    # Without a decoder of its own, a tokenizer puts spaces between its tokens; a table does that several times faster.
-    tokens = np.array([tokenizer.id_to_token(k) for k in range(tokenizer.get_vocab_size())], object)
-    return lambda ids: " ".join(tokens[ids])
-
-
 def decode_ids(ids: Column, tokenizer_file: str) -> Column:
     """The text that a column of ids from :func:`encode_texts` stands for, special tokens included; null for null."""
-    made: list[Callable[[np.ndarray], str]] = []
-
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        if not made:
-            made.append(_decoder(tokenizer_file))
-        return pa.array((None if x is None else made[0](np.frombuffer(x, "<u4")) for x in column.to_pylist()), pa.string())
+        return pa.array((_decoder(tokenizer_file)(x.as_py()) if x.is_valid else None for x in column), pa.string())
 
     return decode(ids)
 
@@ -231,7 +233,7 @@ def decode_ids(ids: Column, tokenizer_file: str) -> Column:
 def encode_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of tokens of each of the ``documents``, with the SHA-256 of its ids and of the text decoded from them."""
     tokenizer_file = default_tokenizer()
-    encoded = encode_texts(spark.read.parquet(f"{source_dir}/documents.parquet"), tokenizer_file)
-    return encoded.withColumn("decoded", decode_ids(F.col("ids"), tokenizer_file)).select(
+    encoded = encode_texts(spark.read.parquet(f"{source_dir}/documents.parquet"), tokenizer_file, decode=True)
+    return encoded.select(
         F.col("id").alias("doc_id"), (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

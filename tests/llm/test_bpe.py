@@ -42,13 +42,13 @@ def test_documents_of_every_kind(spark):
              "é" * 500 + " end", "<|endoftext|>" * 30, "go " * 40 + "interestingly" * 40 + "!" * 90 + " stop", "Short text's end."]
     rows = [(k % 11 if k else None, t, "x") for k, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, ids string").repartition(3)
-    encoded = encode_texts(docs, default_tokenizer(), part_bytes=64)
-    found = encoded.select("id", "ids", decode_ids(encoded["ids"], default_tokenizer()).alias("text")).collect()
+    encoded = encode_texts(docs, default_tokenizer(), part_bytes=64, decode=True)
+    found = encoded.select("id", "ids", "decoded", decode_ids(encoded["ids"], default_tokenizer()).alias("text")).collect()
     encoder = TreeEncoder(default_tokenizer())
     expected = [(name, of_library(encoder, text or "")) for name, text, _ in rows]
     ids = [(r.id, np.frombuffer(r.ids, "<u4").tolist()) for r in found]
     assert sorted(ids, key=str) == sorted(expected, key=str)
-    assert all(r.text == encoder.tokenizer.decode(i, skip_special_tokens=False) for r, (_, i) in zip(found, ids))
+    assert all(r.decoded == r.text == encoder.tokenizer.decode(i, skip_special_tokens=False) for r, (_, i) in zip(found, ids))
 
 
 def test_empty_table(spark):
