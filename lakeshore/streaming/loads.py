@@ -6,10 +6,10 @@
   or a restart after a stop neither loses nor repeats rows.
 * ``stream_daily_orders`` keeps the daily-orders mart current from a stream of
   order change rows. Each micro-batch is first landed under its batch id (an
-  overwrite, so a replayed batch lands the same rows again); keyed state (latest
-  version per order, orders per date and customer) is updated for the buckets
-  and years the batch touches, and the mart (one row per date, small) is written
-  as a new version named after the batch.
+  overwrite, so a replayed batch lands the same rows again); state (latest version
+  per order, orders per date and customer) is a log to which a batch appends what it
+  changes, and the mart (one row per date, small) is written as a new version named
+  after the batch.
 
 Every run uses ``trigger(availableNow=True)``: it processes what has landed, in
 bounded batches, and stops, which suits scheduled loads.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.json import allow_repeated_names
 from lakeshore.plans.payloads import flatten_order_payloads
-from lakeshore.sources.warehouse import list_children, path_exists
+from lakeshore.sources.warehouse import list_children, making, modified_at, path_exists, remove_made
 
 
 def read_landing(spark: SparkSession, landing: str, schema: str, fmt: str = "parquet",
@@ -73,109 +73,88 @@ def read_mart(spark: SparkSession, mart_root: str) -> DataFrame:
     return spark.read.parquet(f"{mart_root}/v={v}")
 
 
-STATE_SCHEMA = "id BIGINT, user_id BIGINT, order_date DATE, updated_at TIMESTAMP, bucket INT"
-COUNTS_SCHEMA = "order_date DATE, user_id BIGINT, n BIGINT, part_year INT"
+class StateLog:
+    """State kept as a log: batch n appends what it changes as ``new=<n>``, and every ``merge_batches`` the whole state is written as
+    ``all=<n>``, which supersedes what came before. A batch reads only folders of earlier batches and writes only its own, so it can be
+    replayed at any time."""
 
+    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame], merge_batches: int = 16):
+        self.spark, self.root, self.merge, self.merge_batches = spark, root, merge, merge_batches
 
-def _manifest_paths(spark: SparkSession, manifest: str, data: str, key: str, keys: list, before: int) -> list[str]:
-    """Folders holding the newest version, older than batch ``before``, of each key; a key
-    that was left without rows has none."""
-    if not keys or not path_exists(spark, manifest):
-        return []
-    m = (spark.read.parquet(manifest).where(F.col("version") < before).where(F.col(key).isin(keys))
-         .groupBy(key).agg(F.max(F.struct("version", "has_rows")).alias("last")).collect())
-    return [f"{data}/v={r.last.version}/{key}={r[key]}" for r in m if r.last.has_rows]
+    def _batches(self, kind: str, before: int) -> list[int]:
+        return sorted(int(n.split("=")[1]) for n in list_children(self.spark, self.root) if n.startswith(f"{kind}=") and int(n.split("=")[1]) < before)
 
+    def read(self, before: int) -> DataFrame | None:
+        """All entries that make up the state ahead of a batch; None if there are none."""
+        whole = self._batches("all", before)[-1:]
+        paths = [f"{self.root}/all={n}" for n in whole] + [f"{self.root}/new={n}" for n in self._batches("new", before) if not whole or n > whole[0]]
+        return self.spark.read.parquet(*paths) if paths else None
 
-def _record(spark: SparkSession, manifest: str, data: str, key: str, keys: list, version: int) -> None:
-    """Note which folders a batch has written for the keys it touched, and which keys it left without rows."""
-    if keys:
-        written = set(list_children(spark, f"{data}/v={version}"))
-        spark.createDataFrame([(k, version, f"{key}={k}" in written) for k in keys],
-                              f"{key} INT, version BIGINT, has_rows BOOLEAN").write.mode("append").parquet(manifest)
+    def append(self, changes: DataFrame, batch: int) -> DataFrame:
+        """Store the changes of a batch and return them as stored."""
+        changes.write.mode("overwrite").parquet(making(self.spark, f"{self.root}/new={batch}"))
+        whole = self._batches("all", batch)[-1:] or [-1]
+        if len([n for n in self._batches("new", batch + 1) if n > whole[0]]) >= self.merge_batches:
+            self.merge(self.read(batch + 1)).write.mode("overwrite").parquet(making(self.spark, f"{self.root}/all={batch}"))
+        return self.spark.read.parquet(f"{self.root}/new={batch}")
 
+    def vacuum(self, before: float) -> list[str]:
+        """Remove what the newest whole state has superseded since before that time (seconds since 1970), as far as this process made
+        it, and return the folders."""
+        whole = self._batches("all", 1 << 62)[-1:]
+        if not whole or modified_at(self.spark, f"{self.root}/all={whole[0]}") > before:
+            return []
+        old = [f"{self.root}/all={n}" for n in self._batches("all", whole[0])] + [f"{self.root}/new={n}" for n in self._batches("new", whole[0] + 1)]
+        return [path for path in old if remove_made(self.spark, path)]
 
-def daily_orders_batch(spark: SparkSession, root: str, buckets: int = 16) -> Callable[[DataFrame, int], None]:
+
+def order_state(spark: SparkSession, root: str, merge_batches: int = 16) -> tuple[StateLog, StateLog]:
+    """The two logs behind the streaming daily-orders mart: the latest version of each order, and the orders per date and customer."""
+    newest = Window.partitionBy("id").orderBy(F.col("updated_at").desc())
+    latest = StateLog(spark, f"{root}/latest", lambda rows: rows.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").drop("_rn"), merge_batches)
+    counts = StateLog(spark, f"{root}/counts", lambda rows: rows.groupBy("order_date", "user_id").agg(F.sum("n").alias("n")).where("n <> 0"), merge_batches)
+    return latest, counts
+
+
+def vacuum_daily_orders(spark: SparkSession, root: str, before: float) -> list[str]:
+    """Remove superseded state and mart versions under ``root``. Landed batches and the stream's progress stay."""
+    versions = sorted(int(n[2:]) for n in list_children(spark, f"{root}/mart") if n.startswith("v="))
+    old = [f"{root}/mart/v={v}" for v in versions[:-1]] if versions and modified_at(spark, f"{root}/mart/v={versions[-1]}") <= before else []
+    return [path for path in old if remove_made(spark, path)] + [path for log in order_state(spark, root) for path in log.vacuum(before)]
+
+
+def daily_orders_batch(spark: SparkSession, root: str, merge_batches: int = 16) -> Callable[[DataFrame, int], None]:
     """The foreachBatch function of the streaming daily-orders mart under ``root``.
 
-    State: the latest version of every order (hash-bucketed by order id) and the
-    number of orders per (order date, customer) (partitioned by year). A batch
-    reads only the buckets and years it touches: its orders' newest versions
-    replace older ones, each replacement becomes a -1 for the old (date, customer)
-    and a +1 for the new one, and the mart rows of the touched dates are rebuilt
-    from the counts. Every write goes to a folder named after the batch id and
-    small manifests name the current folder of each bucket and year, so a replayed
-    batch rewrites exactly its own folders."""
-    landed_root, work = f"{root}/landed", f"{root}/work"
-    latest_data, latest_manifest = f"{root}/latest", f"{root}/latest_manifest"
-    counts_data, counts_manifest = f"{root}/counts", f"{root}/counts_manifest"
+    The newest version of each order in the batch replaces an older one in the state: the log of orders gets the new version, that of
+    counts -1 for the old (date, customer) and +1 for the new one. The mart rows of the dates touched are rebuilt from the counts. So a
+    batch writes in proportion to its own rows and the number of dates; repeats and old versions change nothing."""
+    latest, counts = order_state(spark, root, merge_batches)
     mart_root = f"{root}/mart"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{landed_root}/batch_id={batch_id}")
-        this = spark.read.parquet(f"{landed_root}/batch_id={batch_id}")
-        newest = Window.partitionBy("id").orderBy(F.col("updated_at").desc())
-        bl_path = f"{work}/batch_id={batch_id}/batch_latest"
-        (this.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1)
-         .select("id", "user_id", "order_date", "updated_at",
-                 F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int").alias("bucket"))
-         .write.mode("overwrite").parquet(bl_path))
-        bl = spark.read.parquet(bl_path)
-        touched_buckets = [r[0] for r in bl.select("bucket").distinct().collect()]
-        old_paths = _manifest_paths(spark, latest_manifest, latest_data, "bucket", touched_buckets, batch_id)
-        old = (spark.read.option("basePath", latest_data).parquet(*old_paths).select(
-            "id", "user_id", "order_date", "updated_at", "bucket") if old_paths
-               else spark.createDataFrame([], STATE_SCHEMA))
-        prev = old.select("id", F.col("user_id").alias("_ou"), F.col("order_date").alias("_od"),
-                          F.col("updated_at").alias("_ot"))
-        changed = (bl.join(prev, "id", "left")
-                   .where(F.col("_ot").isNull() | (F.col("updated_at") > F.col("_ot"))))
-        ch_path = f"{work}/batch_id={batch_id}/changed"
-        changed.write.mode("overwrite").parquet(ch_path)
-        changed = spark.read.parquet(ch_path)
-        if changed.isEmpty():  # repeats and old versions only: state and mart stay as they are
+        batch.write.mode("overwrite").parquet(f"{root}/landed/batch_id={batch_id}")
+        newest = latest.merge(spark.read.parquet(f"{root}/landed/batch_id={batch_id}").select("id", "user_id", "order_date", "updated_at"))
+        known = latest.read(batch_id)
+        if known is None:
+            known = newest.limit(0)
+        else:
+            known = latest.merge(known.select("id", "user_id", "order_date", "updated_at").join(newest.select("id"), "id", "left_semi"))
+        before = known.select("id", F.col("user_id").alias("old_user"), F.col("order_date").alias("old_date"), F.col("updated_at").alias("old_time"))
+        changed = latest.append(newest.join(before, "id", "left").where(F.col("old_time").isNull() | (F.col("updated_at") > F.col("old_time"))), batch_id)
+        if changed.isEmpty():
             return
-
-        state = (old.join(changed.select("id"), "id", "left_anti")
-                 .unionByName(changed.select("id", "user_id", "order_date", "updated_at", "bucket")))
-        state.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{latest_data}/v={batch_id}")
-        _record(spark, latest_manifest, latest_data, "bucket", touched_buckets, batch_id)
-
-        deltas = (changed.select("order_date", "user_id", F.lit(1).alias("d"))
-                  .unionByName(changed.where(F.col("_ot").isNotNull())
-                               .select(F.col("_od").alias("order_date"), F.col("_ou").alias("user_id"),
-                                       F.lit(-1).alias("d")))
-                  .groupBy("order_date", "user_id").agg(F.sum("d").alias("dn"))
-                  .withColumn("part_year", F.coalesce(F.year("order_date"), F.lit(-1)).cast("int")))
-        touched_years = [r[0] for r in deltas.select("part_year").distinct().collect()]
-        counts_paths = _manifest_paths(spark, counts_manifest, counts_data, "part_year", touched_years, batch_id)
-        counts = (spark.read.option("basePath", counts_data).parquet(*counts_paths).select(
-            "order_date", "user_id", "n", "part_year") if counts_paths
-                  else spark.createDataFrame([], COUNTS_SCHEMA))
-        same = (counts["order_date"].eqNullSafe(deltas["order_date"])
-                & counts["user_id"].eqNullSafe(deltas["user_id"]))
-        merged = (counts.join(deltas, same, "full")
-                  .select(F.coalesce(counts["order_date"], deltas["order_date"]).alias("order_date"),
-                          F.coalesce(counts["user_id"], deltas["user_id"]).alias("user_id"),
-                          (F.coalesce(counts["n"], F.lit(0)) + F.coalesce(deltas["dn"], F.lit(0))).alias("n"),
-                          F.coalesce(counts["part_year"], deltas["part_year"]).alias("part_year"))
-                  .where(F.col("n") > 0))
-        merged.repartition("part_year").write.mode("overwrite").partitionBy("part_year") \
-            .parquet(f"{counts_data}/v={batch_id}")
-        _record(spark, counts_manifest, counts_data, "part_year", touched_years, batch_id)
-
-        touched_dates = deltas.select(F.col("order_date").alias("_d")).distinct()
-        new_counts = spark.read.schema(COUNTS_SCHEMA).parquet(f"{counts_data}/v={batch_id}")
-        fresh = (new_counts.join(touched_dates, F.col("order_date").eqNullSafe(F.col("_d")), "left_semi")
-                 .groupBy("order_date").agg(F.sum("n").cast("bigint").alias("daily_order_count"),
-                                            F.count("user_id").cast("bigint").alias("unique_customers")))
+        moved = changed.select("order_date", "user_id", F.lit(1).alias("n")).union(
+            changed.where(F.col("old_time").isNotNull()).select("old_date", "old_user", F.lit(-1)))
+        deltas = counts.append(moved.groupBy("order_date", "user_id").agg(F.sum("n").alias("n")).where("n <> 0"), batch_id)
+        touched = deltas.select(F.col("order_date").alias("_d")).distinct()
+        on_date = F.col("order_date").eqNullSafe(F.col("_d"))
+        fresh = counts.merge(counts.read(batch_id + 1).join(touched, on_date, "left_semi")).groupBy("order_date").agg(
+            F.sum("n").cast("bigint").alias("daily_order_count"), F.count("user_id").cast("bigint").alias("unique_customers"))
         previous = _latest_version(spark, mart_root, before=batch_id)
-        mart = fresh
         if previous is not None:
-            old_mart = spark.read.parquet(f"{mart_root}/v={previous}")
-            mart = fresh.unionByName(old_mart.join(touched_dates, F.col("order_date").eqNullSafe(F.col("_d")),
-                                                   "left_anti"))
-        mart.write.mode("overwrite").parquet(f"{mart_root}/v={batch_id}")
+            fresh = fresh.unionByName(spark.read.parquet(f"{mart_root}/v={previous}").join(touched, on_date, "left_anti"))
+        fresh.write.mode("overwrite").parquet(making(spark, f"{mart_root}/v={batch_id}"))
 
     return process
 
@@ -183,10 +162,10 @@ def daily_orders_batch(spark: SparkSession, root: str, buckets: int = 16) -> Cal
 def stream_daily_orders(spark: SparkSession, landing: str, root: str, checkpoint: str,
                         schema: str = "id BIGINT, user_id BIGINT, order_date DATE, status STRING, "
                                       "updated_at TIMESTAMP",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, merge_batches: int = 16) -> DataFrame:
     """Process the landed order change rows and return the current mart."""
     q = (read_landing(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
-         .writeStream.foreachBatch(daily_orders_batch(spark, root))
+         .writeStream.foreachBatch(daily_orders_batch(spark, root, merge_batches))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception():

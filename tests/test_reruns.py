@@ -20,6 +20,7 @@ from lakeshore.plans.shop import daily_orders, stage_orders
 from lakeshore.sources.raw import SCHEMAS
 from lakeshore.sources.warehouse import Warehouse
 from lakeshore.streaming import stream_daily_orders
+from lakeshore.streaming.loads import vacuum_daily_orders
 
 FEED = [(1, 1, "2024-01-01", "placed", "2024-01-01 23:30:00"), (2, 2, "2024-01-01", "placed", "2024-01-02 08:00:00"),
         (1, 1, "2024-01-01", "shipped", "2024-01-05 00:10:00"), (1, 1, "2024-01-01", "completed", "2024-02-06 08:00:00"),
@@ -86,16 +87,21 @@ def test_incremental_mart_makes_new_runs_only(spark, driver_zone):
     assert texts(sw.daily_orders_incremental_job(spark, land(spark, old + FEED), kept)) == got and files() == before
 
 
-def test_stream_survives_any_batch(spark):
+@pytest.mark.parametrize("merge_batches", [16, 2])
+def test_stream_survives_any_batch(spark, merge_batches):
     rows = [(1, 1, "2023-05-01", "placed", "2023-05-01 08:00:00"), (2, 2, None, "placed", "2023-05-02 08:00:00")]
     batches = [rows, rows, [], [(1, 1, "2024-01-01", "placed", "2024-01-01 08:00:00"), (2, 2, "2024-01-01", "placed", "2024-01-01 08:00:00")],
                [(3, 1, "2023-06-01", "placed", "2024-02-01 08:00:00"), (4, None, None, "placed", "2024-02-01 08:00:00")], rows]
-    root, seen = folder(), []
+    root, seen, removed = folder(), [], []
     for batch in batches:
         feed(spark, batch).coalesce(1).write.mode("append").parquet(f"{root}/landing")
         seen += batch
-        got = stream_daily_orders(spark, f"{root}/landing", f"{root}/state", f"{root}/checkpoint", schema=SCHEMAS["raw_orders"])
+        got = stream_daily_orders(spark, f"{root}/landing", f"{root}/state", f"{root}/checkpoint", schema=SCHEMAS["raw_orders"],
+                                  merge_batches=merge_batches)
         assert texts(got) == texts(daily_orders(stage_orders(feed(spark, seen))))
+        removed += vacuum_daily_orders(spark, f"{root}/state", float("inf"))
+        assert vacuum_daily_orders(spark, f"{root}/state", float("inf")) == []
+    assert any("/latest/new=" in path for path in removed) == (merge_batches == 2)
 
 
 KINDS = [('{"items": [1]} trailing', "INVALID", None, None), ('{"a":1}{"b":2}', "INVALID", None, None), ("1,2", "INVALID", None, None),
