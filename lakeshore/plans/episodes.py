@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import duration_seconds, parse_timestamp
@@ -66,6 +66,35 @@ def episodes_per_competition(typed: DataFrame) -> DataFrame:
         F.min("create_ts").alias("first_created"), F.max("create_ts").alias("last_created"))
 
 
+def episode_concurrency(typed: DataFrame) -> DataFrame:
+    """Per day with running episodes: how many start, the greatest number running at once and when that is first reached, and the
+    seconds that all of them run.
+
+    Starts and ends are added up per second, then per day for what is carried over, so no window sees more than the seconds of
+    one day or the days of the calendar. An episode has ended at its end time."""
+    ran = typed.where("create_ts < end_ts")
+    changes = ran.select(F.explode(F.array(F.struct(F.col("create_ts").alias("ts"), F.lit(1).alias("d"), F.lit(1).alias("s")),
+                                           F.struct(F.col("end_ts").alias("ts"), F.lit(-1).alias("d"), F.lit(0).alias("s")))).alias("c")).select("c.*")
+    moments = changes.groupBy("ts").agg(F.sum("d").alias("d"), F.sum("s").alias("s")).withColumn("day", F.to_date("ts"))
+    per_day = moments.groupBy("day").agg(F.sum("d").alias("d"))
+    calendar = per_day.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null").select(F.explode(F.sequence("a", "b")).alias("day"))
+    earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = calendar.join(per_day, "day", "left").select("day", F.coalesce(F.sum("d").over(earlier), F.lit(0)).alias("carried"))
+    midnights = carried.select(F.col("day").cast("timestamp").alias("ts"), F.col("carried").alias("d"), F.lit(0).cast("long").alias("s"), "day")
+    in_day = Window.partitionBy("day").orderBy("ts")
+    steps = moments.unionByName(midnights).groupBy("day", "ts").agg(F.sum("d").alias("d"), F.sum("s").alias("s")).select(
+        "day", "ts", "s", F.sum("d").over(in_day).alias("running"),
+        F.coalesce(F.lead("ts").over(in_day), F.date_add("day", 1).cast("timestamp")).alias("next"))
+    seconds = F.col("running") * (F.col("next").cast("long") - F.col("ts").cast("long"))
+    return steps.groupBy("day").agg(
+        F.sum("s").alias("started"), F.max("running").alias("peak"), F.min(F.struct(-F.col("running"), F.col("ts").alias("ts")))["ts"].alias("peak_at"),
+        F.sum(seconds).alias("running_seconds")).where("running_seconds > 0")
+
+
+def episode_concurrency_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return episode_concurrency(typed_episodes(read_table(spark, source_dir, "episodes")))
+
+
 def episode_analysis_report(typed: DataFrame, k: int = 10, samples: int = 5) -> DataFrame:
     """The profiling run as one long table (section, label, value): the schema, a few
     sample rows (the episode's id and the row as JSON), row count, counts per type, the duration summary and the earliest days."""
@@ -158,3 +187,16 @@ SELECT CompetitionId, count(*)::BIGINT AS n_episodes,
        max(create_ts) AS last_created
 FROM ({TYPED_EPISODES_SQL}) GROUP BY CompetitionId
 """
+
+EPISODE_CONCURRENCY_SQL = f"""
+WITH r AS (SELECT create_ts AS a, end_ts AS b FROM ({TYPED_EPISODES_SQL}) WHERE create_ts < end_ts),
+days AS (SELECT unnest(generate_series(min(a)::DATE, max(b)::DATE, INTERVAL 1 DAY))::DATE AS day FROM r),
+parts AS (SELECT day, greatest(a, day::TIMESTAMP) AS x, least(b, day + INTERVAL 1 DAY) AS y, a::DATE = day AS own
+          FROM days JOIN r ON a < day + INTERVAL 1 DAY AND b > day),
+moment AS (SELECT p.day, p.x, count(*) AS n FROM (SELECT DISTINCT day, x FROM parts) p JOIN parts q
+       ON p.day = q.day AND q.x <= p.x AND q.y > p.x GROUP BY p.day, p.x),
+top AS (SELECT day, max(n) AS peak, arg_min(x, (-n, x)) AS peak_at FROM moment GROUP BY day)
+SELECT day, count(*) FILTER (WHERE own)::BIGINT AS started, any_value(peak)::BIGINT AS peak, any_value(peak_at)::TIMESTAMP AS peak_at,
+       sum(epoch(y) - epoch(x))::BIGINT AS running_seconds
+FROM parts JOIN top USING (day) GROUP BY day
+"""

@@ -7,10 +7,13 @@ customer with a large share of all orders never weighs on a single join task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.plans.shop import STAGE_CUSTOMERS_SQL, STAGE_ORDERS_SQL, STAGE_PAYMENTS_SQL, order_totals, stage_shop
+from lakeshore.plans.shop import STAGE_CUSTOMERS_SQL, STAGE_ORDERS_SQL, STAGE_PAYMENTS_SQL, order_totals, stage_orders, stage_shop
+from lakeshore.sources.raw import read_table
 
 
 def customer_retention(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -51,6 +54,34 @@ def payment_reconciliation(customers: DataFrame, orders: DataFrame, payments: Da
 
 # ---------------------------------------------------------------- jobs
 
+def active_customers(orders: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
+    """Different customers with an order within the last n days, for every day between the first and last order and each n in
+    ``spans``.
+
+    After an order a customer is active until n days later or the next order day, whichever comes first. These periods never overlap,
+    so starts minus ends add up to a count without looking at a customer again for each day. The running sum sees one row per day."""
+    days = orders.where("order_date is not null and customer_id is not null").select("customer_id", "order_date").distinct()
+    following = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+
+    def change(day: Column, sign: int, *which: int) -> Column:
+        return F.struct(day.alias("day"), *[F.lit(sign if n in which else 0).alias(f"n_{n}") for n in spans])
+
+    changes = days.withColumn("next", following).select(F.explode(F.array(
+        change(F.col("order_date"), 1, *spans),
+        *[change(F.least("next", F.date_add("order_date", n)), -1, n) for n in spans])).alias("c")).select("c.*").groupBy("day").agg(
+        *[F.sum(f"n_{n}").alias(f"n_{n}") for n in spans])
+    calendar = orders.agg(F.min("order_date").alias("a"), F.max("order_date").alias("b")).where("a is not null").select(
+        F.explode(F.sequence("a", "b")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return calendar.join(changes, "day", "left").select(
+        "day", *[F.coalesce(F.sum(f"n_{n}").over(so_far), F.lit(0)).cast("long").alias(f"active_{n}d") for n in spans])
+
+
+def active_customers_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers active within 1, 7 and 28 days, for every calendar day."""
+    return active_customers(stage_orders(read_table(spark, source_dir, "raw_orders")))
+
+
 def customer_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
     s = stage_shop(spark, source_dir)
     return customer_retention(s.customers, s.orders, s.payments)
@@ -88,3 +119,14 @@ SELECT outcome, payment_method, count(*)::BIGINT AS n_payments,
        coalesce(sum(amount), 0)::DECIMAL(38,2) AS amount
 FROM judged GROUP BY outcome, payment_method
 """
+
+ACTIVE_CUSTOMERS_SQL = """
+WITH o AS (SELECT r.order_date, r.customer_id FROM (
+             SELECT arg_max({'order_date': order_date, 'customer_id': user_id}, updated_at) AS r FROM raw_orders GROUP BY id)
+           WHERE r.order_date IS NOT NULL),
+days AS (SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS day FROM o)
+SELECT day, count(DISTINCT customer_id) FILTER (WHERE order_date = day)::BIGINT AS active_1d,
+       count(DISTINCT customer_id) FILTER (WHERE order_date > day - 7)::BIGINT AS active_7d,
+       count(DISTINCT customer_id)::BIGINT AS active_28d
+FROM days LEFT JOIN (SELECT DISTINCT * FROM o) o ON order_date BETWEEN day - 27 AND day GROUP BY day
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.quality import Test, check_not_null, check_relationship, check_unique, run_checks, \
@@ -226,6 +226,37 @@ def order_status_transitions_job(spark: SparkSession, source_dir: str) -> DataFr
     return order_status_transitions(history)
 
 
+def order_backlog(history: DataFrame) -> DataFrame:
+    """Orders in each status at the start of every month of a type-2 order history, with the mean days since they got there.
+
+    Versions are first added up by the first and last month start at which they hold, so that only those few sums are spread over
+    the months, not the versions."""
+    def month(c: str) -> Column:
+        return F.year(c) * 12 + F.month(c) - 1
+
+    def on_start(c: str) -> Column:
+        return F.col(c) == F.date_trunc("month", c)
+
+    span = history.agg(F.min("valid_from").alias("valid_from"), F.max("valid_from").alias("end")).select(month("end").alias("last"))
+    since = F.col("valid_from").cast("timestamp").cast("long")
+    first = month("valid_from") + F.when(on_start("valid_from"), 0).otherwise(1)
+    until = F.when(F.col("valid_to").isNotNull(), month("valid_to") - F.when(on_start("valid_to"), 1).otherwise(0))
+    sums = history.select("status", first.alias("a"), until.alias("b"), "valid_from", since.alias("since")).groupBy("status", "a", "b").agg(
+        F.count("*").alias("n"), F.sum("since").alias("since"), F.min("valid_from").alias("oldest"))
+    held = sums.join(F.broadcast(span)).withColumn("b", F.least("b", "last")).where("a <= b").select(
+        "status", "n", "since", "oldest", F.explode(F.sequence("a", "b")).alias("m"))
+    as_of = F.make_date(F.floor(F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"), F.lit(1))
+    totals = held.groupBy(as_of.alias("as_of"), "status").agg(F.sum("n").alias("n_orders"), F.sum("since").alias("since"), F.min("oldest").alias("oldest_since"))
+    return totals.select("as_of", "status", "n_orders", (
+        (F.col("as_of").cast("timestamp").cast("long") - F.col("since") / F.col("n_orders")) / 86400).alias("avg_days_in_status"), "oldest_since")
+
+
+def order_backlog_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders by status at every month start, as the daily snapshots knew them then."""
+    raw = read_table(spark, source_dir, "raw_orders")
+    return order_backlog(scd2_from_observations(daily_observations(raw), "order_id", SNAPSHOT_COLUMNS, ["status"], "seen_at"))
+
+
 # ---------------------------------------------------------------- data tests
 
 SHOP_TESTS = [
@@ -460,6 +491,15 @@ FROM p WHERE n > 1 GROUP BY from_status, to_status
 """
 
 
+ORDER_BACKLOG_SQL = f"""
+WITH h AS ({ORDERS_STATUS_SNAPSHOT_SQL}),
+c AS (SELECT unnest(generate_series(date_trunc('month', min(valid_from)), max(valid_from), INTERVAL 1 MONTH))::TIMESTAMP AS c FROM h)
+SELECT c::DATE AS as_of, status, count(*)::BIGINT AS n_orders, avg(epoch(c) - epoch(valid_from)) / 86400 AS avg_days_in_status,
+       min(valid_from) AS oldest_since
+FROM c JOIN h ON valid_from <= c AND (valid_to IS NULL OR valid_to > c) GROUP BY c, status
+"""
+
+
 def _test_sql(t: Test) -> str:
     c = t.column
     if t.test == "unique":

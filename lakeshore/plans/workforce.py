@@ -39,6 +39,33 @@ def salary_history_overlap(dept_emp: DataFrame, salaries: DataFrame) -> DataFram
         F.least("dept_to_date", "salary_to_date").alias("overlap_to"))
 
 
+def employee_timeline(dept_emp: DataFrame, titles: DataFrame, salaries: DataFrame) -> DataFrame:
+    """One type-2 history per employee out of three: a row for each longest period in which department, title and salary stay the
+    same. Of several rows in force the latest one counts, then the least name or the highest salary."""
+    def rows(df: DataFrame, kind: str, value: str, rank: Column) -> DataFrame:
+        newest = F.struct((-F.unix_date("from_date")).alias("age"), rank.alias("rank"), F.col(value).cast("string").alias("value"))
+        return df.where("from_date < to_date").select("emp_no", F.lit(kind).alias("kind"), "from_date", "to_date", newest.alias("newest"))
+
+    held = rows(dept_emp, "dept", "dept_no", F.col("dept_no")).union(rows(titles, "title", "title", F.col("title"))).union(
+        rows(salaries, "salary", "salary", F.lpad((F.lit(1 << 31) - F.col("salary")).cast("string"), 10, "0"))).repartition("emp_no")
+    per_employee = Window.partitionBy("emp_no").orderBy("valid_from")
+    edges = held.select("emp_no", F.explode(F.array("from_date", "to_date")).alias("valid_from")).distinct()
+    spans = edges.withColumn("valid_to", F.lead("valid_from").over(per_employee)).where("valid_to is not null")
+    values = spans.join(held, "emp_no").where("from_date <= valid_from and valid_from < to_date").groupBy("emp_no", "valid_from", "valid_to").agg(
+        *[F.min(F.when(F.col("kind") == kind, F.col("newest")))["value"].alias(kind) for kind in ("dept", "title", "salary")])
+    same = F.lag("valid_to").over(per_employee) == F.col("valid_from")
+    for c in ("dept", "title", "salary"):
+        same = same & F.col(c).eqNullSafe(F.lag(c).over(per_employee))
+    runs = values.withColumn("new", F.when(F.coalesce(same, F.lit(False)), 0).otherwise(1)).withColumn("run", F.sum("new").over(per_employee))
+    return runs.groupBy("emp_no", "run").agg(
+        F.min("valid_from").alias("valid_from"), F.max("valid_to").alias("valid_to"), F.first("dept").alias("dept_no"), F.first("title").alias("title"),
+        F.first("salary").cast("int").alias("salary")).drop("run")
+
+
+def employee_timeline_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return employee_timeline(*(read_table(spark, source_dir, t) for t in ("dept_emp", "titles", "salaries")))
+
+
 # ---------------------------------------------------------------- monthly headcount and payroll
 
 def _month_number(day: Column) -> Column:
@@ -219,3 +246,16 @@ FROM s LEFT JOIN (SELECT DISTINCT * FROM employees) e USING (emp_no)
 LEFT JOIN d USING (emp_no, salary, from_date, to_date) LEFT JOIN t USING (emp_no, salary, from_date, to_date)
 LEFT JOIN (SELECT DISTINCT * FROM departments) n ON n.dept_no = d.dept_no
 """
+
+EMPLOYEE_TIMELINE_SQL = """
+WITH e AS (SELECT emp_no, from_date AS d FROM dept_emp UNION SELECT emp_no, to_date FROM dept_emp UNION SELECT emp_no, from_date FROM titles
+           UNION SELECT emp_no, to_date FROM titles UNION SELECT emp_no, from_date FROM salaries UNION SELECT emp_no, to_date FROM salaries),
+s AS (SELECT emp_no, d, lead(d) OVER (PARTITION BY emp_no ORDER BY d) AS z FROM e),
+v AS (SELECT *, (SELECT dept_no FROM dept_emp t WHERE t.emp_no = s.emp_no AND from_date <= d AND d < to_date ORDER BY from_date DESC, dept_no LIMIT 1) AS dept_no,
+                (SELECT title FROM titles t WHERE t.emp_no = s.emp_no AND from_date <= d AND d < to_date ORDER BY from_date DESC, title LIMIT 1) AS title,
+                (SELECT salary FROM salaries t WHERE t.emp_no = s.emp_no AND from_date <= d AND d < to_date ORDER BY from_date DESC, salary DESC LIMIT 1) AS salary
+      FROM s WHERE z IS NOT NULL),
+g AS (SELECT *, row_number() OVER (PARTITION BY emp_no ORDER BY d) - row_number() OVER (PARTITION BY emp_no, dept_no, title, salary ORDER BY d) AS run FROM v)
+SELECT emp_no, min(d) AS valid_from, max(z) AS valid_to, dept_no, title, salary FROM g
+WHERE dept_no IS NOT NULL OR title IS NOT NULL OR salary IS NOT NULL GROUP BY emp_no, dept_no, title, salary, run
+"""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.sources.warehouse import list_children
+from lakeshore.sources.warehouse import list_children, making, remove_made
 
 
 def scan_csv(spark: SparkSession, path: str, schema: str | None = None, infer: bool = False) -> DataFrame:
@@ -67,7 +69,15 @@ def scan_exact_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def write_dated_csv(df: DataFrame, root: str, as_of, partition_col: str = "run_date") -> None:
     """One export per run date under ``root/run_date=<date>``; a rerun for the same
     date replaces that folder and no other, also when it has no rows."""
-    write_csv(df, f"{root}/{partition_col}={as_of}")
+    write_csv(df, making(df.sparkSession, f"{root}/{partition_col}={as_of}"))
+
+
+def vacuum_exports(spark: SparkSession, root: str, as_of, retention_days: int, partition_col: str = "run_date") -> list[str]:
+    """Remove the exports of run dates more than ``retention_days`` before ``as_of``, as far as this process made them, and return
+    their folders. The newest export always stays."""
+    prefix, oldest = f"{partition_col}=", str(dt.date.fromisoformat(str(as_of)) - dt.timedelta(retention_days))
+    dates = sorted(n[len(prefix):] for n in list_children(spark, root) if n.startswith(prefix))
+    return [path for path in (f"{root}/{prefix}{d}" for d in dates[:-1] if d < oldest) if remove_made(spark, path)]
 
 
 def latest_partition_value(spark: SparkSession, root: str, partition_col: str = "run_date") -> str | None:
