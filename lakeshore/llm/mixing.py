@@ -1,8 +1,9 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 A source whose target is ``m`` times its size gives ``floor(m)`` whole copies of every
-document and, for the rest, a sample of fixed size: documents are ranked by random odds
-divided by inclusion odds, and the lowest ranks are taken until the words are reached.
+document and, for the rest, a sample of fixed size: a document's inclusion probability is
+in proportion to its words, documents are ranked by random odds divided by inclusion odds,
+and the lowest ranks are taken until the words are reached.
 Only built-in DataFrame functions run here.
 """
 
@@ -22,7 +23,7 @@ BROADCAST_SOURCES = 100_000
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most_copies: int = 3) -> DataFrame:
-    """Targets for ``(source, source_size)``, one row per source.
+    """Add ``target`` to ``(source, source_size)``, one row per source.
 
     Sources in code-point order, null last, weigh ``weights``, repeating, and share the
     sum of all sizes. No target exceeds ``most_copies`` times its source; what a capped
@@ -43,7 +44,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = (1, 2, 3), most_
     is_open = F.col("cap") > F.col("level") * F.col("weight")
     first_open = F.min(F.when(is_open, F.struct("place", "level"))).over(everything)
     return filled.withColumn("open_level", first_open["level"]).select(
-        "source", "source_size",
+        *sizes.columns,
         F.least("cap", F.coalesce(F.col("open_level") * F.col("weight"), F.col("cap"))).alias("target"))
 
 
@@ -57,30 +58,35 @@ def with_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
 
 def _ranked(sized: DataFrame, plan: DataFrame, source_col: str) -> DataFrame:
-    """Rows with their source's plan, and their Pareto rank scaled into 0..1."""
+    """Rows with their source's plan, and their Pareto rank scaled into 0..1. Inclusion probabilities grow with a row's words such that
+    the words expected are those wanted; what would exceed certainty is as good as certain. Rows without words come last."""
+    likely = F.least(F.col("mix_share") * F.col("mix_size") * F.col("mix_scale"), F.lit(0.999999))
     plan = F.broadcast(plan) if plan.count() <= BROADCAST_SOURCES else plan
-    odds = F.col("mix_u") / (1 - F.col("mix_u")) / (F.col("mix_share") / (1 - F.col("mix_share")))
+    odds = F.col("mix_u") / (1 - F.col("mix_u")) * (1 - likely) / F.when(likely > 0, likely)
     return sized.join(plan, F.col(source_col).eqNullSafe(F.col("mix_source"))).withColumn(
-        "mix_rank", F.when(F.col("mix_share") > 0, odds / (1 + odds)).otherwise(F.lit(1.0))).withColumn(
+        "mix_rank", F.coalesce(odds / (1 + odds), F.lit(1.0))).withColumn(
         "mix_slice", F.floor(F.col("mix_rank") * RANK_SLICES))
 
 
 def sampling_plan(sized: DataFrame, source_col: str = "source", weights: Sequence[float] = (1, 2, 3),
                   most_copies: int = 3) -> DataFrame:
     """One row per source: its target, the whole copies that it gives (``mix_whole``), the
-    inclusion probability of one copy more (``mix_share``), and where its ranking is cut.
+    share of the words that one copy more is to give (``mix_share``), what a word adds to a document's inclusion
+    probability as a multiple of that share (``mix_scale``), and where its ranking is cut.
 
     Words are summed per slice of the ranking first, combined inside each task; only the slice
     in which a source reaches its target is sorted, so a source that holds a third of the corpus
     is never sorted whole. The cut is the place where the words taken come nearest to the target.
     """
     slim = sized.select(F.col(source_col).alias("from_source"), "mix_size", "mix_u")
-    totals = slim.groupBy(F.col("from_source").alias("source")).agg(F.sum("mix_size").alias("source_size"))
+    totals = slim.groupBy(F.col("from_source").alias("source")).agg(
+        F.sum("mix_size").alias("source_size"), F.sum(F.col("mix_size").cast("double") * F.col("mix_size")).alias("squares"))
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     plan = settled(source_targets(totals, weights, most_copies).withColumn("whole", F.floor(copies + 1e-9)).select(
         F.col("source").alias("mix_source"), F.col("source_size").alias("mix_source_size"),
         F.col("target").alias("mix_target"), F.col("whole").alias("mix_whole"),
-        F.greatest(copies - F.col("whole"), F.lit(0.0)).alias("mix_share")))
+        F.greatest(copies - F.col("whole"), F.lit(0.0)).alias("mix_share"),
+        F.when(F.col("squares") > 0, F.col("source_size") / F.col("squares")).otherwise(F.lit(0.0)).alias("mix_scale")))
     wanted = F.col("mix_target") - F.col("mix_whole") * F.col("mix_source_size")
     ranked = _ranked(slim, plan, "from_source").where("mix_share > 0").withColumn("wanted", wanted)
     slices = ranked.groupBy("mix_source", "mix_slice").agg(F.sum("mix_size").alias("words"), F.first("wanted").alias("wanted"))
@@ -109,7 +115,7 @@ def mix_sources(sized: DataFrame, plan: DataFrame, source_col: str = "source") -
         (F.col("mix_slice") == F.col("edge_slice")) & (F.col("mix_rank") <= F.col("cut_rank")))
     return _ranked(sized, plan, source_col).withColumn(
         "mix_copies", F.col("mix_whole") + F.coalesce(extra, F.lit(False)).cast("long")).drop(
-        "mix_source", "mix_whole", "mix_share", "mix_rank", "mix_slice", "edge_slice", "cut_rank", "mix_u")
+        "mix_source", "mix_whole", "mix_share", "mix_scale", "mix_rank", "mix_slice", "edge_slice", "cut_rank", "mix_u")
 
 
 def mixed_rows(docs: DataFrame) -> DataFrame:

@@ -246,3 +246,13 @@ def test_leaves_hold_all_neighbours_and_stay_few():
 def test_no_text_is_shuffled_for_the_mix(spark, sf_small):
     plan = mixing.mixed_rows(spark.read.parquet(f"{sf_small}/documents.parquet"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_longer_documents_are_likelier_to_join_the_mix(spark):
+    """Documents of one and of nine words: of those the mix repeats or leaves out, nine times as large a share of the long ones comes."""
+    rows = [(k, "word " * (9 if k % 2 else 1), "a") for k in range(4000)] + [(9000 + k, "word", "b") for k in range(9000)]
+    sized = mixing.with_sizes(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    plan = mixing.sampling_plan(sized, weights=(1, 20))
+    taken = {r.mix_size: r.share for r in mixing.mix_sources(sized, plan).where("source = 'a'").groupBy("mix_size").agg({"mix_copies": "avg"}).toDF(
+        "mix_size", "share").collect()}
+    assert 6 < taken[9] / taken[1] < 13
