@@ -1,10 +1,11 @@
 """Hierarchical packing of tokenised documents into training sequences.
 
-Full windows are cut from long documents directly. What is left of each document is sorted
-into tiers by its length (powers of two). All tiers fill windows of the same size: the longest
-documents that fit come first, and the gap that stays is filled exactly from shorter tiers,
-cutting the last piece. Only the end of a group of documents gives shorter sequences. Step
-groups then get sequences so that their token counts balance. Packing works on bounded groups
+There are several context sizes, each twice the one before. Full windows of the longest size are
+cut from long documents directly. Any other document, and what is left of a long one, goes to the
+tier of the shortest context that holds it, and is packed into windows of that size. The longest
+tier comes first; the gaps in its windows are filled exactly from shorter documents, cutting the
+last piece. So a document is cut only to fill a gap, and no window needs padding. Step groups then
+get sequences so that their token counts balance. Packing works on bounded groups
 of documents inside each task, so it needs no shuffle; a task that runs again gives the same
 sequences.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect_right, insort_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,7 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WINDOW = 2048
+#: Longest and shortest context size.
+WINDOW, SHORTEST_WINDOW = 2048, 256
 #: Tokens that are packed together, words whose ids a task remembers, and token ids per step group.
 GROUP_TOKENS, CACHED_WORDS, STEP_TOKENS = 4_000_000, 500_000, 65_536
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, "
@@ -72,47 +75,44 @@ def word_encoder(tokenizer_file: str) -> Callable[[bytes], bytes]:
     return lambda text: b"".join(map(words.__getitem__, text.split()))
 
 
-def pack(lengths: list[int], window: int = WINDOW) -> list[list[tuple[int, int, int]]]:
+def pack(lengths: list[int], window: int = WINDOW, shortest: int = SHORTEST_WINDOW) -> list[list[tuple[int, int, int]]]:
     """Sequences of pieces ``(document, start, length)`` for documents of these lengths.
 
-    All sequences but those of the last documents are full windows; what those leave is cut into
-    sequences whose lengths are powers of two, so that nothing needs padding.
+    Every sequence fills a context size from ``shortest`` to ``window``. Only what the last documents leave is cut
+    into smaller powers of two, so that nothing needs padding.
     """
-    sequences, tiers = [], [[] for _ in range(window.bit_length())]
+    sequences, by_length = [], [[] for _ in range(window.bit_length())]
     for doc, length in enumerate(lengths):
         whole = length - length % window
         sequences += [[(doc, at, window)] for at in range(0, whole, window)]
         if length > whole:
-            tiers[(length - whole).bit_length() - 1].append((doc, whole, length - whole))
-    for tier in tiers:
-        tier.sort(key=lambda piece: piece[2])
+            by_length[(length - whole).bit_length() - 1].append((doc, whole, length - whole))
+    for pieces in by_length:
+        pieces.sort(key=lambda piece: piece[2])
     open_: list[tuple[int, int, int]] = []
-    room = window
-    while any(tiers):
-        # The longest tier whose documents fit; when none does, a document of the shortest is cut.
-        fits = next((t for t in reversed(tiers[:room.bit_length()]) if t and t[0][2] <= room), None)
+    size = room = 0
+    while any(by_length):
+        if not open_:
+            # The longest document left names the tier.
+            longest = next(pieces for pieces in reversed(by_length) if pieces)[-1][2]
+            size = room = max(min(shortest, window), 1 << (longest - 1).bit_length())
+        # The longest document that fits; when none does, the shortest is cut.
+        fits = next((pieces for pieces in reversed(by_length[:room.bit_length()]) if pieces and pieces[0][2] <= room), None)
         if fits is not None:
-            low, high = 0, len(fits)
-            while high - low > 1:
-                middle = (low + high) // 2
-                low, high = (middle, high) if fits[middle][2] <= room else (low, middle)
-            piece = fits.pop(low)
+            piece = fits.pop(bisect_right(fits, room, key=lambda p: p[2]) - 1)
         else:
-            source = next(t for t in tiers if t)
-            doc, at, length = source.pop(0)
+            doc, at, length = next(pieces for pieces in by_length if pieces).pop(0)
             piece, rest = (doc, at, room), (doc, at + room, length - room)
-            tier = tiers[rest[2].bit_length() - 1]
-            tier.insert(0, rest)
-            tier.sort(key=lambda p: p[2])
+            insort_left(by_length[rest[2].bit_length() - 1], rest, key=lambda p: p[2])
         open_.append(piece)
         room -= piece[2]
         if room == 0:
             sequences.append(open_)
-            open_, room = [], window
-    size = window
+            open_ = []
+    filled = size - room
     while open_:
         size //= 2
-        if window - room < size:
+        if filled < size:
             continue
         part, left = [], size
         while left:
@@ -121,7 +121,7 @@ def pack(lengths: list[int], window: int = WINDOW) -> list[list[tuple[int, int,
             if length > left:
                 open_.insert(0, (doc, at + left, length - left))
             left -= part[-1][2]
-        room += size
+        filled -= size
         sequences.append(part)
     return sequences
 
@@ -144,7 +144,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int = 1, window
     """Pack all documents; one row per piece, with its token ids (little-endian unsigned 32-bit).
 
     ``start`` counts the ids of the document before the piece, ``offset`` those of the sequence.
-    ``tier`` is the sequence's length, ``window`` or a smaller power of two; sequences of one
+    ``tier`` is the sequence's length, one of the context sizes or, at the end of a group of documents, a smaller power of two; sequences of one
     ``step_group`` make a training step. Null and blank texts are just the end id. Rows that repeat
     are packed as often as they come. An empty table gives an empty result; other columns are ignored.
     """
@@ -195,7 +195,7 @@ def default_tokenizer() -> str:
 
 
 def pack_documents_job(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All ``documents`` in sequences of 2048 tokens; each piece with the CRC-32 of its ids."""
+    """All ``documents`` in sequences of up to 2048 tokens; each piece with the CRC-32 of its ids."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     return pack_documents(docs, default_tokenizer()).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "tier",

@@ -215,6 +215,23 @@ def test_packing_round_trip(spark, sf_mid):
     assert 0 <= job.ids_crc32 < 2 ** 32
 
 
+def test_documents_get_windows_of_their_own_size():
+    draw = np.random.default_rng(3)
+    lengths = [*draw.integers(1, 3000, 3000).tolist(), *[2048, 4096, 256, 1] * 9]
+    sequences = packing.pack(lengths)
+    parts = Counter()
+    for sequence in sequences:
+        size = sum(p[2] for p in sequence)
+        assert size & (size - 1) == 0 and size <= 2048
+        parts.update({doc: length for doc, _, length in sequence})
+        # The document that names the tier would not fit the next shorter context.
+        assert size <= 256 or max(p[2] for p in sequence) > size // 2 or sequence in sequences[-11:]
+    assert [parts[k] for k in range(len(lengths))] == lengths
+    # Short documents alone get short windows.
+    assert Counter(sum(p[2] for p in s) for s in packing.pack([200, 400, 900, 56, 112, 124])) == {1024: 1, 512: 1, 256: 1}
+    assert packing.pack([5, 3], window=4) == [[(0, 0, 4)], [(1, 0, 3), (0, 4, 1)]]
+
+
 def test_packing_odd_rows(spark, odd, none):
     check_packing(ODD, packing.pack_documents(odd, packing.default_tokenizer()).collect(), [t for _, t, _ in ODD])
     strange = ["it's ÀÉ ßtraße naïve <|endoftext|> x<|startoftext|>y", "a b\x1cc é ΑΣ İ 12ab34 --!?", "don't. WORD, ok"]
