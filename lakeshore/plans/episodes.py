@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.dates import duration_seconds, parse_timestamp
 from lakeshore.functions.text import normalize_text
-from lakeshore.operators.aggregates import describe_numeric, value_counts
+from lakeshore.operators.aggregates import describe_numeric, exact_quantiles, value_counts
 from lakeshore.sources.raw import read_table
 from lakeshore.sources.warehouse import Warehouse
 
@@ -37,8 +37,7 @@ def episode_type_counts(episodes: DataFrame) -> DataFrame:
 
 def episode_duration_stats(typed: DataFrame, exact: bool = True, accuracy: int = 100000) -> DataFrame:
     """n, mean, sample stddev, min, quartiles, max of the non-NULL durations. Exact
-    quartiles interpolate between closest ranks; their memory is bounded by the
-    number of distinct durations (whole seconds), not by rows."""
+    quartiles interpolate between closest ranks; only durations near them are sorted."""
     d = describe_numeric(typed, "duration_sec", exact=exact, accuracy=accuracy)
     return d.select(F.col("n").cast("bigint"), "mean", "stddev", F.col("min").cast("bigint").alias("min"),
                     "p25", "p50", "p75", F.col("max").cast("bigint").alias("max"))
@@ -55,15 +54,18 @@ def episodes_per_competition(typed: DataFrame) -> DataFrame:
     """Per competition: episodes, public and validation episodes (type compared
     trimmed and lower-cased), median duration in seconds (exact, NULL durations
     skipped) and the first and last start. Counts and extremes combine map-side, and
-    the median's buffer holds distinct durations, so the competition holding a
-    tenth of all episodes is never gathered row by row in one task."""
+    the median is found by counting per range of durations, so the competition holding a
+    tenth of all episodes is never gathered in one task."""
     kind = normalize_text("Type")
-    return typed.groupBy("CompetitionId").agg(
+    medians = exact_quantiles(typed, ["CompetitionId"], ["duration_sec"]).select(
+        F.col("CompetitionId").alias("id"), F.col("duration_sec")[0].alias("median_duration_sec"))
+    counts = typed.groupBy("CompetitionId").agg(
         F.count(F.lit(1)).alias("n_episodes"),
         F.count_if(kind == "public").alias("public_episodes"),
         F.count_if(kind == "validation").alias("validation_episodes"),
-        F.median("duration_sec").cast("double").alias("median_duration_sec"),
         F.min("create_ts").alias("first_created"), F.max("create_ts").alias("last_created"))
+    return counts.join(medians, F.col("CompetitionId").eqNullSafe(F.col("id")), "left").select(
+        "CompetitionId", "n_episodes", "public_episodes", "validation_episodes", "median_duration_sec", "first_created", "last_created")
 
 
 def episode_concurrency(typed: DataFrame) -> DataFrame:

@@ -5,18 +5,22 @@ Every column lands as text. Cleaning turns numbers held as text into DOUBLE
 true/false flags into BOOLEAN, and ISO login dates into DATE. Cohort keys stay
 raw text, so padded or differently cased variants are separate cohorts.
 
-All of it is column expressions plus one aggregation per output; exact medians
-hold each cohort's distinct values, and the approximate variant bounds memory.
+All of it is column expressions plus one aggregation per output. Exact medians read the
+users again to sort only the values near the middle; the approximate variant reads them once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.numeric import bucketize, classify, flag_any, weighted_score
 from lakeshore.functions.text import coerce_numeric, parse_boolean, parse_iso_date
-from lakeshore.operators.aggregates import rate
+from lakeshore.operators.aggregates import exact_quantiles, rate
 from lakeshore.operators.filters import filter_groups, filter_recent
 from lakeshore.sources.files import write_csv
 from lakeshore.sources.raw import SOCIAL_FLAGS, SOCIAL_KEYS, SOCIAL_MEASURES, read_table
@@ -88,11 +92,13 @@ def social_cohort_ranking(raw: DataFrame) -> DataFrame:
         F.avg("body_mass_index").alias("avg_bmi"), rate(F.col("bp_category") == "high").alias("pct_high_bp"),
         F.avg(low).alias("pct_low_activity"), F.avg("user_engagement_score").alias("avg_engagement"),
         F.avg("stress_adjusted_engagement").alias("avg_stress_adjusted_engagement"),
-        F.median("followers_count").cast("double").alias("median_followers"),
-        F.median("following_count").cast("double").alias("median_following"),
         F.avg("ads_clicked_per_day").alias("avg_ads_clicked"),
         F.avg("notification_response_rate").alias("avg_notification_response")))
-    return (filter_groups(agg, "cohort_size", 2)
+    medians = exact_quantiles(f, COHORT_KEYS, ["followers_count", "following_count"])
+    ranked = filter_groups(agg, "cohort_size", 2).join(medians, COHORT_KEYS, "left")
+    return (ranked.select(*[c for c in agg.columns if c not in ("avg_ads_clicked", "avg_notification_response")],
+                          F.col("followers_count")[0].alias("median_followers"), F.col("following_count")[0].alias("median_following"),
+                          "avg_ads_clicked", "avg_notification_response")
             .withColumn("rank_score", weighted_score(RANK_WEIGHTS))
             .orderBy(F.col("rank_score").desc(), F.col("cohort_size").desc(), *[F.col(k) for k in COHORT_KEYS]))
 
@@ -107,8 +113,69 @@ def social_cohort_medians_approx(raw: DataFrame, accuracy: int = 10000) -> DataF
     return filter_groups(agg, "cohort_size", 2)
 
 
+# ---------------------------------------------------------------- segments
+
+def scaled_measures(raw: DataFrame) -> DataFrame:
+    """``user_id`` and ``features``: all measures as one array, each less its mean and divided by its population standard
+    deviation. A missing value counts as the mean; a measure without values or spread is 0 for everyone."""
+    users = clean_social_users(raw)
+    stats = users.agg(F.count(F.lit(1)).alias("n"), *[F.struct(
+        F.avg(c).alias("mean"), F.stddev_pop(c).alias("spread"), F.count(c).alias("n"), (F.min(c) < F.max(c)).alias("varies")).alias(c)
+        for c in SOCIAL_MEASURES]).first()
+
+    def scaled(c: str) -> Column:
+        s = stats[c]
+        if not s.varies:
+            return F.lit(0.0)
+        return F.coalesce((F.col(c) - s.mean) / (s.spread * math.sqrt(s.n / stats.n)), F.lit(0.0))
+
+    return users.select("user_id", F.array(*map(scaled, SOCIAL_MEASURES)).alias("features"))
+
+
+def nearest_centres(scaled: DataFrame, k: int, attempts: int = 10) -> DataFrame:
+    """Add ``group``, found by k-means. There are ``k`` groups, or one for each different user if those are fewer. A run that
+    leaves a group empty is repeated from other starting points: that many different users."""
+    points = scaled.withColumn("point", array_to_vector("features"))
+    different = points.groupBy("features").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    # A few rows mostly show that there are enough different users; only otherwise are all compared.
+    if points.limit(100 * k).select("features").distinct().count() < k:
+        k = different.limit(k).count()
+    if k == 1:
+        return scaled.withColumn("group", F.lit(0))
+    settings = {"k": k, "featuresCol": "point", "predictionCol": "group", "maxIter": 100, "tol": 1e-3}
+    grouped = KMeans(seed=1, **settings).fit(points).transform(points)
+    for seed in range(attempts):
+        if grouped.select("group").distinct().count() == k:
+            break
+        weighted = different.withColumn("point", array_to_vector("features"))
+        grouped = KMeans(seed=seed, initMode="random", weightCol="n", **settings).fit(weighted).transform(points)
+    return grouped.drop("point")
+
+
+def social_user_segments(scaled: DataFrame, k: int = 8) -> DataFrame:
+    """Users grouped by all their measures: segment 1 is the largest, and ``distance`` is that from the segment's centre,
+    the mean of its users. ``scaled`` comes from :func:`scaled_measures` and is read several times, so store it first."""
+    if scaled.isEmpty():
+        return scaled.select("user_id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
+    grouped = nearest_centres(scaled, k)
+    size = len(SOCIAL_MEASURES)
+    centres = grouped.groupBy("group").agg(F.count(F.lit(1)).alias("n"), F.array(*[
+        F.avg(F.col("features")[i]) for i in range(size)]).alias("centre"))
+    # One row per segment, so numbering them in one window is no burden.
+    numbered = centres.withColumn("segment", F.row_number().over(Window.orderBy(F.col("n").desc(), "group")))
+    squares = F.zip_with("features", "centre", lambda a, b: (a - b) * (a - b))
+    return grouped.join(F.broadcast(numbered), "group").select(
+        "user_id", "segment", F.sqrt(F.aggregate(squares, F.lit(0.0), lambda a, b: a + b)).alias("distance"))
+
+
 # ---------------------------------------------------------------- jobs
 
+def social_user_segments_job(spark: SparkSession, source_dir: str, k: int = 8) -> DataFrame:
+    """Clean and scale the users once, then group them into ``k`` segments."""
+    users = scaled_measures(read_table(spark, source_dir, "social_users"))
+    return social_user_segments(Warehouse(spark, job="social_segments").replace(users, "stage", "scaled_users"), k)
+
+
 def social_cohort_summary_job(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
     return social_cohort_summary(read_table(spark, source_dir, "social_users"), k)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -175,3 +176,29 @@ def test_police_stops_from_lenient_csv(spark, tmp_path):
     rows = police.typed_police_stops_from_csv(spark, str(path)).collect()
     assert rows[0].stop_hour == 13 and rows[0].search_conducted is False
     assert rows[1].stop_datetime is None and rows[1].search_conducted is None and rows[1].is_arrested is True
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_users_are_nearest_to_their_own_segment(spark, request, which):
+    source = request.getfixturevalue(which)
+    got = {r.user_id: r for r in social.social_user_segments_job(spark, source).collect()}
+    columns = ", ".join(social.SOCIAL_MEASURES)
+    _, rows = duck_rows(f"SELECT user_id, {columns} FROM ({social.CLEAN_SOCIAL_USERS_SQL})", source, ["social_users"])
+    x = np.array([r[1:] for r in rows], "f8")
+    x = np.where(np.isnan(x), np.nanmean(x, 0), x)
+    x = (x - x.mean(0)) / np.where(x.std(0) > 0, x.std(0), 1)
+    segment = np.array([got[r[0]].segment for r in rows])
+    sizes = np.bincount(segment)[1:]
+    assert len(sizes) == 8 and sizes.min() > 0 and (np.diff(sizes) <= 0).all()
+    far = np.stack([np.linalg.norm(x - x[segment == s].mean(0), axis=1) for s in range(1, 9)], 1)
+    own = far[np.arange(len(x)), segment - 1]
+    assert np.allclose(own, [got[r[0]].distance for r in rows]) and (far.min(1) < own - 1e-9).mean() <= 0.01
+
+
+def test_segments_of_few_different_users(spark):
+    rows = [(str(i), [float(i % 5 % 3)] * 37) for i in range(40)]
+    users = spark.createDataFrame(rows, "user_id string, features array<double>")
+    got = social.social_user_segments(users, 3).collect()
+    assert {r.segment for r in got} == {1, 2, 3} and max(r.distance for r in got) < 1e-9
+    assert {r.segment for r in social.social_user_segments(users, 8).collect()} == {1, 2, 3}
+    assert social.social_user_segments(users.limit(0)).count() == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import statistics
 
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.functions import cents_to_units, clip_lower, combine_date_time, duration_seconds, fill_null, \
@@ -47,6 +48,23 @@ def test_describe_matches_python(spark):
     assert (r.min, r.max) == (-1.0, 10.0) and [r.p25, r.p50, r.p75] == q
 
 
+def test_exact_quantiles_of_crowded_groups(spark):
+    """Half of all rows in one group, many equal values, NULL keys and values; also where the sketch is too coarse to help."""
+    x = F.when(F.col("id") % 7 > 0, F.pmod(F.hash("id"), F.lit(9000)))
+    df = spark.range(60000).select(F.when(F.col("id") % 2 == 0, "hot").when(F.col("id") % 3 == 0, (F.col("id") % 11).cast("string")).alias("k"), x.alias("x"),
+                                   F.floor(F.sqrt(F.col("id") % 50)).alias("y"), F.lit(None).cast("int").alias("z"))
+    shares = [0.0, 0.25, 0.5, 0.999, 1.0]
+    want = df.groupBy("k").agg(*[F.percentile(c, shares).alias(c) for c in "xyz"]).collect()
+    for margin in (0.001, 0.2):
+        got = {r.k: r for r in agg.exact_quantiles(df, ["k"], ["x", "y", "z"], shares, margin).collect()}
+        assert len(got) == len(want)
+        for r in want:
+            assert got[r.k].x == pytest.approx(r.x) and got[r.k].y == pytest.approx(r.y) and got[r.k].z is None
+    assert agg.exact_quantiles(df.limit(0), [], ["x"]).first().x is None
+    one = spark.createDataFrame([(1.0,), (None,)], "x DOUBLE")
+    assert agg.exact_quantiles(one, [], ["x"], [0.3]).first().x == [1.0]
+
+
 def test_windows(spark):
     df = _people(spark).where("d IS NOT NULL")
     order = [F.col("d"), F.col("label").asc_nulls_last()]
