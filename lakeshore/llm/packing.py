@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import os
 import re
-from bisect import bisect_right, insort_left
+from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -86,26 +86,36 @@ def pack(lengths: list[int], window: int = WINDOW, shortest: int = SHORTEST_WIND
         whole = length - length % window
         sequences += [[(doc, at, window)] for at in range(0, whole, window)]
         if length > whole:
-            by_length[(length - whole).bit_length() - 1].append((doc, whole, length - whole))
+            by_length[(length - whole).bit_length() - 1].append((length - whole, doc, whole))
     for pieces in by_length:
-        pieces.sort(key=lambda piece: piece[2])
+        pieces.sort()
     open_: list[tuple[int, int, int]] = []
     size = room = 0
-    while any(by_length):
+    low, high = 0, len(by_length) - 1  # all that is left lies between these
+    while True:
+        while low <= high and not by_length[high]:
+            high -= 1
+        if low > high:
+            break
         if not open_:
             # The longest document left names the tier.
-            longest = next(pieces for pieces in reversed(by_length) if pieces)[-1][2]
-            size = room = max(min(shortest, window), 1 << (longest - 1).bit_length())
+            size = room = max(min(shortest, window), 1 << (by_length[high][-1][0] - 1).bit_length())
         # The longest document that fits; when none does, the shortest is cut.
-        fits = next((pieces for pieces in reversed(by_length[:room.bit_length()]) if pieces and pieces[0][2] <= room), None)
-        if fits is not None:
-            piece = fits.pop(bisect_right(fits, room, key=lambda p: p[2]) - 1)
+        k = min(high, room.bit_length() - 1)
+        while k >= low and not (by_length[k] and by_length[k][0][0] <= room):
+            k -= 1
+        if k >= low:
+            pieces = by_length[k]
+            length, doc, at = pieces.pop(bisect_left(pieces, (room + 1,)) - 1)
         else:
-            doc, at, length = next(pieces for pieces in by_length if pieces).pop(0)
-            piece, rest = (doc, at, room), (doc, at + room, length - room)
-            insort_left(by_length[rest[2].bit_length() - 1], rest, key=lambda p: p[2])
-        open_.append(piece)
-        room -= piece[2]
+            while not by_length[low]:
+                low += 1
+            whole, doc, at = by_length[low].pop(0)
+            length, rest = room, whole - room
+            insort(by_length[rest.bit_length() - 1], (rest, doc, at + room))
+            low = min(low, rest.bit_length() - 1)
+        open_.append((doc, at, length))
+        room -= length
         if room == 0:
             sequences.append(open_)
             open_ = []
