@@ -25,6 +25,27 @@ def test_language_of_odd_rows(spark):
     assert {r.lang_pred for r in language.identify_language(docs, None).collect()} == {"und"}
 
 
+def test_unsure_answers_are_told_from_sure_ones():
+    """Texts in two made-up languages; a third of them mix both and are labelled at random, so no model can know them."""
+    rng = np.random.default_rng(4)
+    words = {"a": [f"ka{x}o" for x in "bdfglmnprst"], "b": [f"ui{x}ez" for x in "bdfglmnprst"]}
+
+    def draw(count):
+        for k in range(count):
+            name, is_mixed = "ab"[rng.integers(2)], k % 3 == 0
+            yield " ".join(rng.choice(words["a"] + words["b"] if is_mixed else words[name], 20)).encode(), name, is_mixed
+
+    texts, names, _ = zip(*draw(900))
+    model = language.fit([language.counted_subwords(text) for text in texts], list(names))
+    table, seen = model.table(), []
+    for text, name, is_mixed in draw(600):
+        odds = language.probabilities(text, table)
+        seen.append((odds.max() >= model.sure_from, model.languages[odds.argmax()] == name, is_mixed))
+    sure, right, mixed = np.array(seen).T
+    assert right[~mixed].all() and right[mixed].mean() < 0.7
+    assert sure[~mixed].mean() > 0.9 and sure[mixed].mean() < 0.1 and right[sure].mean() > 0.96
+
+
 def test_long_texts_are_read_whole(monkeypatch):
     text = b"ab cde. Fgh\xc3\xa9 " * 50
     whole = np.sort(np.concatenate(list(language.subwords(text))))
