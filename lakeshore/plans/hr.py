@@ -6,7 +6,8 @@ Open rows of a validity history have ``to_date = 9999-01-01``. Exact repeated
 rows are removed before any measure is taken.
 
 Scale notes: everything is keyed by ``emp_no``, so the employee-level joins run on
-one hash partitioning; department-level inputs (a dozen rows) are joined last so
+one hash partitioning, whose number of tasks grows with the rows so that the memory of
+a task does not; department-level inputs (a dozen rows) are joined last so
 adaptive execution can broadcast them after measuring them. The roll-up is built
 from one aggregate per side and never materialises the department x salary pairs.
 """
@@ -30,32 +31,43 @@ SNAPSHOT_COLUMNS = ["emp_no", "first_name", "last_name", "current_department", "
                     "sum_of_salary_raises", "avg_salary_of_department", "delta_vs_dept_avg"]
 
 
-def _by_employee(df: DataFrame) -> DataFrame:
+ROWS_PER_TASK = 250_000
+
+
+def employee_tasks(*histories: DataFrame) -> int:
+    """How many tasks share the employees, so that each gets about ``ROWS_PER_TASK`` rows of these histories. For stored tables
+    the count reads only the file footers."""
+    return 1 + sum(df.count() for df in histories) // ROWS_PER_TASK
+
+
+def by_employee(df: DataFrame, tasks: int) -> DataFrame:
     """Exact repeats removed after one shuffle by emp_no; the hash partitioning also
-    serves every later join and window on emp_no, so each input moves once."""
-    return df.repartition("emp_no").distinct()
+    serves every later join and window on emp_no, so each input moves once. A fixed number
+    of tasks is never merged into fewer, larger ones."""
+    return df.repartition(tasks, "emp_no").distinct()
 
 
-def _open_distinct(df: DataFrame) -> DataFrame:
-    return _by_employee(df.where(is_open("to_date")))
+def _open_distinct(df: DataFrame, tasks: int) -> DataFrame:
+    return by_employee(df.where(is_open("to_date")), tasks)
 
 
-def department_salary_benchmark(dept_emp: DataFrame, salaries: DataFrame) -> DataFrame:
+def department_salary_benchmark(dept_emp: DataFrame, salaries: DataFrame, tasks: int | None = None) -> DataFrame:
     """Mean current salary of each department's current staff. Every (open
     department row, open salary row) pair of an employee counts once; the pairs
     are summed per employee first, so no pair is materialised."""
-    pay = (_open_distinct(salaries).groupBy("emp_no")
+    tasks = tasks or employee_tasks(salaries)
+    pay = (_open_distinct(salaries, tasks).groupBy("emp_no")
            .agg(F.sum("salary").alias("pay_sum"), F.count(F.lit(1)).alias("pay_n")))
-    return (_open_distinct(dept_emp).join(pay, "emp_no", "inner")
+    return (_open_distinct(dept_emp, tasks).join(pay, "emp_no", "inner")
             .groupBy("dept_no")
             .agg((F.sum("pay_sum") / F.sum("pay_n")).cast("double").alias("avg_dept_salary")))
 
 
-def salary_raises(salaries: DataFrame) -> DataFrame:
+def salary_raises(salaries: DataFrame, tasks: int | None = None) -> DataFrame:
     """Per employee: number of raises and their total; cuts and equal salaries add 0.
-    Rows are hash-partitioned by emp_no once; de-duplication, the lag window and
-    the final aggregate all reuse that partitioning."""
-    s = _by_employee(salaries)
+    Rows are hash-partitioned by emp_no once; the lag window and the final aggregate
+    reuse that partitioning. A repeated row follows its equal, so it adds 0 too."""
+    s = salaries.repartition(tasks or employee_tasks(salaries), "emp_no")
     w = Window.partitionBy("emp_no").orderBy("from_date", "to_date", "salary")
     change = F.col("salary") - F.coalesce(F.lag("salary").over(w), F.col("salary"))
     return (s.withColumn("change", change)
@@ -80,13 +92,14 @@ def _snapshot_columns(df: DataFrame, as_of) -> DataFrame:
 def employee_snapshot(employees: DataFrame, departments: DataFrame, dept_emp: DataFrame, titles: DataFrame,
                       salaries: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One row per current employee x open department x open title x open salary."""
-    de = _open_distinct(dept_emp).select("emp_no", "dept_no")
-    t = _open_distinct(titles).select("emp_no", "title")
-    s = _open_distinct(salaries).select("emp_no", "salary")
-    people = (_by_employee(employees).join(de, "emp_no").join(t, "emp_no").join(s, "emp_no")
-              .join(salary_raises(salaries), "emp_no", "left"))
+    tasks = employee_tasks(salaries)
+    de = _open_distinct(dept_emp, tasks).select("emp_no", "dept_no")
+    t = _open_distinct(titles, tasks).select("emp_no", "title")
+    s = _open_distinct(salaries, tasks).select("emp_no", "salary")
+    people = (by_employee(employees, tasks).join(de, "emp_no").join(t, "emp_no").join(s, "emp_no")
+              .join(salary_raises(salaries, tasks), "emp_no", "left"))
     out = (people.join(departments.distinct(), "dept_no")
-           .join(department_salary_benchmark(dept_emp, salaries), "dept_no", "left"))
+           .join(department_salary_benchmark(dept_emp, salaries, tasks), "dept_no", "left"))
     return _snapshot_columns(out, as_of)
 
 
@@ -96,30 +109,32 @@ def employee_lookup(employees: DataFrame, departments: DataFrame, dept_emp: Data
     leavers included: current values come from the open row with the greatest
     from_date and are NULL without one. Department means use all staff.
 
-    A list becomes an ``IN`` filter that reaches every Parquet scan; a DataFrame of
-    keys is applied with semi-joins."""
+    A list becomes an ``IN`` filter that reaches every Parquet scan; a DataFrame of keys picks the
+    employees, to whom the other tables are joined."""
+    tasks = employee_tasks(salaries)
     if isinstance(emp_nos, DataFrame):
-        keys = emp_nos.select("emp_no").distinct()
+        people = by_employee(employees, tasks).join(by_employee(emp_nos.select("emp_no"), tasks), "emp_no", "left_semi")
 
         def chosen(df: DataFrame) -> DataFrame:
-            return df.join(keys, "emp_no", "left_semi")
+            return df
     else:
         wanted = [int(e) for e in emp_nos]
 
         def chosen(df: DataFrame) -> DataFrame:
             return df.where(F.col("emp_no").isin(wanted))
 
+        people = by_employee(chosen(employees), tasks)
+
     def latest_open(df: DataFrame, value: str) -> DataFrame:
-        return (chosen(_open_distinct(df)).groupBy("emp_no")
+        return (chosen(df).where(is_open("to_date")).repartition(tasks, "emp_no").groupBy("emp_no")
                 .agg(F.max_by(value, F.struct("from_date", value)).alias(value)))
 
-    people = (chosen(_by_employee(employees))
-              .join(latest_open(dept_emp, "dept_no"), "emp_no", "left")
+    people = (people.join(latest_open(dept_emp, "dept_no"), "emp_no", "left")
               .join(latest_open(titles, "title"), "emp_no", "left")
               .join(latest_open(salaries, "salary"), "emp_no", "left")
-              .join(salary_raises(chosen(salaries)), "emp_no", "left"))
+              .join(salary_raises(chosen(salaries), tasks), "emp_no", "left"))
     out = (people.join(departments.distinct(), "dept_no", "left")
-           .join(department_salary_benchmark(dept_emp, salaries), "dept_no", "left"))
+           .join(department_salary_benchmark(dept_emp, salaries, tasks), "dept_no", "left"))
     return _snapshot_columns(out, as_of)
 
 
@@ -127,29 +142,31 @@ def employee_history(employees: DataFrame, departments: DataFrame, dept_emp: Dat
                      salaries: DataFrame) -> DataFrame:
     """Each department row of an employee paired with each of their salary rows,
     whatever the dates; employees and departments must exist."""
-    de = _by_employee(dept_emp).select("emp_no", "dept_no")
-    s = _by_employee(salaries).select("emp_no", "salary", F.col("from_date").alias("salary_from_date"),
-                                      F.col("to_date").alias("salary_to_date"))
-    return (_by_employee(employees).join(de, "emp_no").join(s, "emp_no")
+    tasks = employee_tasks(salaries)
+    de = by_employee(dept_emp, tasks).select("emp_no", "dept_no")
+    s = by_employee(salaries, tasks).select("emp_no", "salary", F.col("from_date").alias("salary_from_date"),
+                                            F.col("to_date").alias("salary_to_date"))
+    return (by_employee(employees, tasks).join(de, "emp_no").join(s, "emp_no")
             .join(departments.distinct(), "dept_no")
             .select("emp_no", "birth_date", "first_name", "last_name", "gender", "hire_date", "dept_no",
                     "dept_name", "salary", "salary_from_date", "salary_to_date"))
 
 
 def employee_rollup(employees: DataFrame, departments: DataFrame, dept_emp: DataFrame,
-                    salaries: DataFrame) -> DataFrame:
+                    salaries: DataFrame, tasks: int | None = None) -> DataFrame:
     """One summary row per employee of the history view. Every salary row occurs once
     per department row, so counts multiply and the mean is the salary mean; both
     sides are aggregated separately and joined one-to-one."""
-    dept_side = (_by_employee(dept_emp).join(departments.distinct(), "dept_no")
+    tasks = tasks or employee_tasks(salaries)
+    dept_side = (by_employee(dept_emp, tasks).join(departments.distinct(), "dept_no")
                  .groupBy("emp_no")
                  .agg(F.count(F.lit(1)).alias("_dept_rows"), F.count_distinct("dept_no").alias("departments_worked"),
                       F.min("dept_no").alias("first_dept_no"), F.min("dept_name").alias("first_dept_name")))
-    pay_side = (_by_employee(salaries).groupBy("emp_no")
+    pay_side = (by_employee(salaries, tasks).groupBy("emp_no")
                 .agg(F.count(F.lit(1)).alias("_pay_rows"), F.min("from_date").alias("first_salary_from_date"),
                      F.max("to_date").alias("last_salary_to_date"), F.min("salary").alias("min_salary"),
                      F.max("salary").alias("max_salary"), F.avg("salary").alias("avg_salary")))
-    return (_by_employee(employees).join(dept_side, "emp_no").join(pay_side, "emp_no")
+    return (by_employee(employees, tasks).join(dept_side, "emp_no").join(pay_side, "emp_no")
             .select("emp_no", "birth_date", "first_name", "last_name", "gender", "hire_date",
                     F.col("departments_worked").cast("bigint").alias("departments_worked"),
                     "first_dept_no", "first_dept_name", "first_salary_from_date", "last_salary_to_date",
@@ -230,8 +247,8 @@ def employee_rollup_from_database(spark: SparkSession, url: str, warehouse: Ware
         return scan_jdbc(spark, url, table, "emp_no", lo, hi, num_partitions, properties)
 
     departments = scan_jdbc(spark, url, "departments", properties=properties)
-    return wh.replace(employee_rollup(extract("employees"), departments, extract("dept_emp"), extract("salaries")),
-                      "marts", "emp_rollup")
+    return wh.replace(employee_rollup(extract("employees"), departments, extract("dept_emp"), extract("salaries"),
+                                      num_partitions), "marts", "emp_rollup")
 
 
 def _clustered_salaries(spark: SparkSession, source_dir: str, warehouse: Warehouse | None) -> str:

@@ -114,3 +114,13 @@ def test_rollup_from_database_equals_rollup_from_files(spark, sf_mid):
     from_files = hr.employee_rollup_job(spark, sf_mid)
     assert from_db.count() == from_files.count()
     assert from_db.exceptAll(from_files).count() == 0
+
+
+def test_tasks_grow_with_the_rows(spark, monkeypatch):
+    rows = [(e, 100 + y, f"200{y}-01-01", f"200{y + 1}-01-01") for e in range(100) for y in range(5)]
+    salaries = spark.createDataFrame(rows, "emp_no long, salary int, from_date string, to_date string").selectExpr(
+        "emp_no", "salary", "date(from_date) from_date", "date(to_date) to_date")
+    monkeypatch.setattr(hr, "ROWS_PER_TASK", 50)
+    raises = hr.salary_raises(salaries)
+    assert raises.rdd.getNumPartitions() == 11
+    assert {tuple(r)[1:] for r in raises.collect()} == {(4, 4)}
