@@ -3,8 +3,8 @@ headcount and payroll, and a star schema that keeps every department and title
 an employee ever had.
 
 A validity row holds from its ``from_date`` up to, but not including, its ``to_date``;
-exact repeated rows count once. Histories are shuffled by ``emp_no`` once, and
-every step that looks at an employee's own rows reuses that partitioning.
+exact repeated rows count once. Histories are shuffled by ``emp_no`` once, into tasks of
+bounded size, and every step that looks at an employee's own rows reuses that partitioning.
 """
 
 from __future__ import annotations
@@ -12,23 +12,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.plans.hr import DEFAULT_AS_OF
+from lakeshore.plans.hr import DEFAULT_AS_OF, by_employee, employee_tasks
 from lakeshore.sources.raw import read_table
 from lakeshore.sources.warehouse import Warehouse
 
 STAR_SOURCES = ["employees", "departments", "dept_emp", "titles", "salaries"]
 
 
-def _by_employee(df: DataFrame) -> DataFrame:
-    return df.repartition("emp_no").distinct()
-
-
 def salary_history_overlap(dept_emp: DataFrame, salaries: DataFrame) -> DataFrame:
     """Each department row with each salary row of the employee that is in force on at
     least one common day, and the period they share."""
-    d = _by_employee(dept_emp).where("from_date < to_date").select(
+    tasks = employee_tasks(salaries)
+    d = by_employee(dept_emp, tasks).where("from_date < to_date").select(
         "emp_no", "dept_no", F.col("from_date").alias("dept_from_date"), F.col("to_date").alias("dept_to_date"))
-    s = _by_employee(salaries).where("from_date < to_date").select(
+    s = by_employee(salaries, tasks).where("from_date < to_date").select(
         F.col("emp_no").alias("_emp"), "salary", F.col("from_date").alias("salary_from_date"),
         F.col("to_date").alias("salary_to_date"))
     common = ((F.col("emp_no") == F.col("_emp")) & (F.col("dept_from_date") < F.col("salary_to_date"))
@@ -90,11 +87,13 @@ def workforce_by_month(dept_emp: DataFrame, salaries: DataFrame, as_of=DEFAULT_A
 
     Assignments that touch or overlap are merged into stays, so headcount is a running balance of stays begun and
     ended. Only payroll looks at single months, because the salary that counts (the latest begun, then the
-    highest) can change in each; its months are summed per department before they are shuffled."""
+    highest) can change in each; its months are summed per department before they are shuffled. Repeated rows
+    change neither a stay nor the salary that counts."""
+    tasks = employee_tasks(salaries)
     last = _month_number(F.date_add(F.lit(as_of).cast("date"), 1)) - 1
     earlier = Window.partitionBy("emp_no", "dept_no").orderBy("_a", "_b")
     reach = F.max("_b").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    stays = (_month_spans(_by_employee(dept_emp), last)
+    stays = (_month_spans(dept_emp.repartition(tasks, "emp_no"), last)
              .withColumn("_new", F.when(F.col("_a") <= reach + 1, 0).otherwise(1))
              .withColumn("_stay", F.sum("_new").over(earlier.rowsBetween(Window.unboundedPreceding, 0)))
              .groupBy("emp_no", "dept_no", "_stay").agg(F.min("_a").alias("_a"), F.max("_b").alias("_b")))
@@ -114,7 +113,7 @@ def workforce_by_month(dept_emp: DataFrame, salaries: DataFrame, as_of=DEFAULT_A
                      F.when(moved, F.col("leavers")).otherwise(0).alias("leavers"))
              .where("headcount > 0 OR leavers > 0"))
 
-    pay = _month_spans(_by_employee(salaries), last).select(
+    pay = _month_spans(salaries.repartition(tasks, "emp_no"), last).select(
         F.col("emp_no").alias("_emp"), F.struct("from_date", "salary").alias("_pay"), F.col("_a").alias("_pa"),
         F.col("_b").alias("_pb"))
     paid = (stays.join(pay, (F.col("emp_no") == F.col("_emp")) & (F.col("_a") <= F.col("_pb"))

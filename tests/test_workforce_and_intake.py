@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from lakeshore.plans import intake, shop_analysis, workforce
+from lakeshore.plans import hr, intake, shop_analysis, workforce
 from lakeshore.sources.files import scan_exact_csv, write_exact_csv
 from lakeshore.sources.raw import RAW_TABLES, SCHEMAS, read_table
 from lakeshore.sources.warehouse import Warehouse
@@ -98,3 +98,15 @@ def test_profile_delivers_sample_rows(spark, sf_small):
     wh = Warehouse(spark, root=_folder())
     intake.raw_table_profile_job(spark, sf_small, wh)
     assert wh.read("samples", "episodes").count() == 5
+
+
+def test_months_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    rows = [(e, 100, "2020-01-15", "2020-03-15") for e in range(200)]
+    salaries = spark.createDataFrame(rows, "emp_no long, salary int, f string, t string").selectExpr(
+        "emp_no", "salary", "date(f) from_date", "date(t) to_date")
+    staff = salaries.selectExpr("emp_no", "'d1' dept_no", "from_date", "to_date")
+    monkeypatch.setattr(hr, "ROWS_PER_TASK", 20)
+    months = workforce.workforce_by_month(staff.union(staff), salaries.union(salaries))
+    assert "hashpartitioning(emp_no" in (plan := months._jdf.queryExecution().executedPlan().toString()) and ", 21), REPARTITION_BY_NUM" in plan
+    assert sorted((str(r.month_end), r.headcount, r.payroll) for r in months.collect()) == [
+        ("2020-01-31", 200, 20000), ("2020-02-29", 200, 20000), ("2020-03-31", 0, 0)]
