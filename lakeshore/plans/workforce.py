@@ -44,7 +44,7 @@ def employee_timeline(dept_emp: DataFrame, titles: DataFrame, salaries: DataFram
         return df.where("from_date < to_date").select("emp_no", F.lit(kind).alias("kind"), "from_date", "to_date", newest.alias("newest"))
 
     held = rows(dept_emp, "dept", "dept_no", F.col("dept_no")).union(rows(titles, "title", "title", F.col("title"))).union(
-        rows(salaries, "salary", "salary", F.lpad((F.lit(1 << 31) - F.col("salary")).cast("string"), 10, "0"))).repartition("emp_no")
+        rows(salaries, "salary", "salary", F.lpad((F.lit(1 << 31) - F.col("salary")).cast("string"), 10, "0"))).repartition(employee_tasks(dept_emp, titles, salaries), "emp_no")
     per_employee = Window.partitionBy("emp_no").orderBy("valid_from")
     edges = held.select("emp_no", F.explode(F.array("from_date", "to_date")).alias("valid_from")).distinct()
     spans = edges.withColumn("valid_to", F.lead("valid_from").over(per_employee)).where("valid_to is not null")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from lakeshore.plans import activity, episodes, payloads, shop_analysis, shop_warehouse, workforce
+from lakeshore.plans import activity, episodes, hr, payloads, shop_analysis, shop_warehouse, workforce
 from lakeshore.sources.warehouse import Warehouse
 from tests.oracle import check_against_sql
 from tests.test_reruns import folder, texts
@@ -39,3 +39,11 @@ def test_items_named_twice_are_the_same_everywhere(spark):
     twice = spark.createDataFrame([(1, '{"items": [{"sku": "a"}], "items": [{"sku": "b"}, {"sku": "c"}]}')], "order_id long, raw_payload string")
     payloads.allow_repeated_names(spark)
     assert payloads.payload_json_kinds(twice).first().n_items == payloads.payload_line_items(twice).count() == 2
+
+
+def test_timelines_are_built_in_tasks_of_bounded_size(spark, monkeypatch):
+    held = spark.range(300).selectExpr("id emp_no", "'d1' dept_no", "'Engineer' title", "100 salary", "date'2020-01-01' from_date", "date'2021-01-01' to_date")
+    monkeypatch.setattr(hr, "ROWS_PER_TASK", 100)
+    timeline = workforce.employee_timeline(*(held.select("emp_no", c, "from_date", "to_date") for c in ("dept_no", "title", "salary")))
+    assert timeline.rdd.getNumPartitions() == 10
+    assert timeline.count() == 300
