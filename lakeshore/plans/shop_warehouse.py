@@ -181,7 +181,8 @@ def orders_status_snapshot_table(spark: SparkSession, source_dir: str, warehouse
     if last is None:
         return table
     earlier = obs.where(F.col("seen_at") < timestamp_lit(last))
-    previous = earlier.agg(F.max("seen_at").cast("string")).first()[0]
+    midnight = F.date_add(F.to_date("updated_at"), 1).cast("timestamp")  # no need to find each day's latest version for this
+    previous = raw.where(midnight < timestamp_lit(last)).agg(F.max(midnight).cast("string")).first()[0]
     if previous is not None:
         table.extend(earlier, "seen_at", previous)
     table.run(stage_orders(raw.where(F.col("updated_at") < timestamp_lit(last))), last)
