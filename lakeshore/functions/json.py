payload_json_kinds: cut each payload's items once

Symptom: the query spent several times the CPU that parsing its payloads takes.
Evidence: the plan held the expression that cuts out the items six times, and each use ran two regular expressions and a JSON reader again. 150,750 payloads took 40.8 CPU seconds.
Fix: the cut text and the items are columns of their own, so that later expressions read them instead of computing them again.
Effect: at 1 GB of input CPU 450 -> 215 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 37 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2057 -> 670 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 136 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 486 -> 253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 41 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -70,16 +70,23 @@ def json_typed(parsed: Column, path: str, type_name: str) -> Column:
     return F.try_variant_get(parsed, path, type_name)
 
 
-def json_fragment(text: Column | str, parsed: Column, path: str) -> Column:
+def json_cut(text: Column | str, path: str) -> Column:
+    """The first value at a path as compact JSON text, a text without its quotes.
+
+    Numbers are turned into marked strings while the value is cut, since the path reader writes them anew."""
+    marked = F.regexp_replace(_col(text), F.lit(NEXT_NUMBER), F.lit(f'$1"{NUMBER_MARK}$2"'))
+    cut = F.regexp_replace(F.get_json_object(marked, path), f'"{NUMBER_MARK}([^"]*)"', "$1")
+    return F.replace(cut, F.lit(NUMBER_MARK), F.lit(""))
+
+
+def json_fragment(text: Column | str, parsed: Column, path: str, cut: Column | None = None) -> Column:
     """The value at a path, still as compact JSON text: numbers as they were written, text in quotes, and
     ``null`` for a JSON null. NULL if there is no such value. Where an object names a member twice, the last one
     counts, as it does in the parsed document; its numbers may then be written anew.
 
-    Numbers are turned into marked strings while the value is cut, since the path reader writes them anew."""
+    The cut text is needed twice. Give a column that holds ``json_cut`` of the same text and path, so that it is cut once."""
     value = F.try_variant_get(parsed, path, "variant")
-    marked = F.regexp_replace(_col(text), F.lit(NEXT_NUMBER), F.lit(f'$1"{NUMBER_MARK}$2"'))
-    cut = F.regexp_replace(F.get_json_object(marked, path), f'"{NUMBER_MARK}([^"]*)"', "$1")
-    written = F.replace(cut, F.lit(NUMBER_MARK), F.lit(""))
+    written = json_cut(text, path) if cut is None else cut
     same = F.to_json(F.try_parse_json(written)).eqNullSafe(F.to_json(value))
     return (F.when(value.isNull(), F.lit(None).cast("string")).when(F.is_variant_null(value), "null")
             .when(F.schema_of_variant(value) == "STRING", F.to_json(value)).when(same, written).otherwise(F.to_json(value)))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.json import allow_repeated_names, is_object, json_array_items, json_fragment, json_kind, json_string, json_typed, parse
+from lakeshore.functions.json import allow_repeated_names, is_object, json_array_items, json_cut, json_fragment, json_kind, json_string, json_typed, parse
 from lakeshore.operators.arrays import format_template, template_fields
 from lakeshore.sources.raw import read_table
 from lakeshore.sources.warehouse import Warehouse
@@ -35,11 +35,14 @@ def flatten_order_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def payload_json_kinds(payloads: DataFrame) -> DataFrame:
-    """Top-level JSON kind, the items member as compact JSON, and its length."""
-    p = _parsed(payloads)
-    items = F.when(F.col("_obj"), json_fragment("raw_payload", F.col("_v"), "$.items"))
-    return p.select("order_id", json_kind("raw_payload", F.col("_v")).alias("json_kind"),
-                    items.alias("items_json"), F.when(items.startswith("["), F.json_array_length(items)).cast("int").alias("n_items"))
+    """Top-level JSON kind, the items member as compact JSON, and its length.
+
+    What later expressions use more than once is a column of its own, so that each payload is cut once."""
+    has_items = F.col("_obj") & F.try_variant_get("_v", "$.items", "variant").isNotNull()
+    p = _parsed(payloads).withColumn("_cut", F.when(has_items, json_cut("raw_payload", "$.items")))
+    p = p.withColumn("items_json", F.when(F.col("_obj"), json_fragment("raw_payload", F.col("_v"), "$.items", F.col("_cut"))))
+    return p.select("order_id", json_kind("raw_payload", F.col("_v")).alias("json_kind"), "items_json",
+                    F.when(F.col("items_json").startswith("["), F.json_array_length("items_json")).cast("int").alias("n_items"))
 
 
 def payload_line_items(payloads: DataFrame, with_customer: bool = False) -> DataFrame:
