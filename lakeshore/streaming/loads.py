@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.json import allow_repeated_names
@@ -76,27 +76,32 @@ def read_mart(spark: SparkSession, mart_root: str) -> DataFrame:
 class StateLog:
     """State kept as a log: batch n appends what it changes as ``new=<n>``, and every ``merge_batches`` the whole state is written as
     ``all=<n>``, which supersedes what came before. A batch reads only folders of earlier batches and writes only its own, so it can be
-    replayed at any time."""
+    replayed at any time. ``merge`` leaves one entry of each key; within a folder, keys are unique already."""
 
-    def __init__(self, spark: SparkSession, root: str, merge: Callable[[DataFrame], DataFrame], merge_batches: int = 16):
-        self.spark, self.root, self.merge, self.merge_batches = spark, root, merge, merge_batches
+    def __init__(self, spark: SparkSession, root: str, columns: list[str], merge: Callable[[DataFrame], DataFrame], merge_batches: int = 16):
+        self.spark, self.root, self.columns, self.merge, self.merge_batches = spark, root, columns, merge, merge_batches
 
     def _batches(self, kind: str, before: int) -> list[int]:
         return sorted(int(n.split("=")[1]) for n in list_children(self.spark, self.root) if n.startswith(f"{kind}=") and int(n.split("=")[1]) < before)
 
-    def read(self, before: int) -> DataFrame | None:
-        """All entries that make up the state ahead of a batch; None if there are none."""
+    def read(self, before: int, having: DataFrame | None = None, on: str | Column | None = None) -> DataFrame | None:
+        """The state ahead of a batch, only as far as it matches a row of ``having``, if given; None if there is no state."""
         whole = self._batches("all", before)[-1:]
         paths = [f"{self.root}/all={n}" for n in whole] + [f"{self.root}/new={n}" for n in self._batches("new", before) if not whole or n > whole[0]]
-        return self.spark.read.parquet(*paths) if paths else None
+        if not paths:
+            return None
+        entries = self.spark.read.parquet(*paths).select(*self.columns)
+        if having is not None:
+            entries = entries.join(having, on, "left_semi")
+        return self.merge(entries) if len(paths) > 1 else entries
 
     def append(self, changes: DataFrame, batch: int) -> DataFrame:
         """Store the changes of a batch and return them as stored."""
         changes.write.mode("overwrite").parquet(making(self.spark, f"{self.root}/new={batch}"))
         whole = self._batches("all", batch)[-1:] or [-1]
         if len([n for n in self._batches("new", batch + 1) if n > whole[0]]) >= self.merge_batches:
-            self.merge(self.read(batch + 1)).write.mode("overwrite").parquet(making(self.spark, f"{self.root}/all={batch}"))
-        return self.spark.read.parquet(f"{self.root}/new={batch}")
+            self.read(batch + 1).write.mode("overwrite").parquet(making(self.spark, f"{self.root}/all={batch}"))
+        return self.spark.read.schema(changes.schema).parquet(f"{self.root}/new={batch}")
 
     def vacuum(self, before: float) -> list[str]:
         """Remove what the newest whole state has superseded since before that time (seconds since 1970), as far as this process made
@@ -111,8 +116,10 @@ class StateLog:
 def order_state(spark: SparkSession, root: str, merge_batches: int = 16) -> tuple[StateLog, StateLog]:
     """The two logs behind the streaming daily-orders mart: the latest version of each order, and the orders per date and customer."""
     newest = Window.partitionBy("id").orderBy(F.col("updated_at").desc())
-    latest = StateLog(spark, f"{root}/latest", lambda rows: rows.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").drop("_rn"), merge_batches)
-    counts = StateLog(spark, f"{root}/counts", lambda rows: rows.groupBy("order_date", "user_id").agg(F.sum("n").alias("n")).where("n <> 0"), merge_batches)
+    latest = StateLog(spark, f"{root}/latest", ["id", "user_id", "order_date", "updated_at"],
+                      lambda rows: rows.withColumn("_rn", F.row_number().over(newest)).where("_rn = 1").drop("_rn"), merge_batches)
+    counts = StateLog(spark, f"{root}/counts", ["order_date", "user_id", "n"],
+                      lambda rows: rows.groupBy("order_date", "user_id").agg(F.sum("n").alias("n")).where("n <> 0"), merge_batches)
     return latest, counts
 
 
@@ -134,24 +141,25 @@ def daily_orders_batch(spark: SparkSession, root: str, merge_batches: int = 16)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/landed/batch_id={batch_id}")
-        newest = latest.merge(spark.read.parquet(f"{root}/landed/batch_id={batch_id}").select("id", "user_id", "order_date", "updated_at"))
-        known = latest.read(batch_id)
+        landed = spark.read.schema(batch.schema).parquet(f"{root}/landed/batch_id={batch_id}").select(*latest.columns)
+        newest = latest.merge(landed)
+        known = latest.read(batch_id, newest.select("id"), "id")
         if known is None:
             known = newest.limit(0)
-        else:
-            known = latest.merge(known.select("id", "user_id", "order_date", "updated_at").join(newest.select("id"), "id", "left_semi"))
         before = known.select("id", F.col("user_id").alias("old_user"), F.col("order_date").alias("old_date"), F.col("updated_at").alias("old_time"))
         changed = latest.append(newest.join(before, "id", "left").where(F.col("old_time").isNull() | (F.col("updated_at") > F.col("old_time"))), batch_id)
         if changed.isEmpty():
             return
-        moved = changed.select("order_date", "user_id", F.lit(1).alias("n")).union(
-            changed.where(F.col("old_time").isNotNull()).select("old_date", "old_user", F.lit(-1)))
+        moved = changed.select(F.stack(
+            F.lit(2), "order_date", "user_id", F.lit(1), "old_date", "old_user", F.when(F.col("old_time").isNotNull(), -1).otherwise(0),
+        ).alias("order_date", "user_id", "n")).where("n <> 0")
         deltas = counts.append(moved.groupBy("order_date", "user_id").agg(F.sum("n").alias("n")).where("n <> 0"), batch_id)
         touched = deltas.select(F.col("order_date").alias("_d")).distinct()
         on_date = F.col("order_date").eqNullSafe(F.col("_d"))
-        fresh = counts.merge(counts.read(batch_id + 1).join(touched, on_date, "left_semi")).groupBy("order_date").agg(
-            F.sum("n").cast("bigint").alias("daily_order_count"), F.count("user_id").cast("bigint").alias("unique_customers"))
         previous = _latest_version(spark, mart_root, before=batch_id)
+        held = counts.read(batch_id + 1) if previous is None else counts.read(batch_id + 1, touched, on_date)
+        fresh = held.groupBy("order_date").agg(
+            F.sum("n").cast("bigint").alias("daily_order_count"), F.count("user_id").cast("bigint").alias("unique_customers"))
         if previous is not None:
             fresh = fresh.unionByName(spark.read.parquet(f"{mart_root}/v={previous}").join(touched, on_date, "left_anti"))
         fresh.write.mode("overwrite").parquet(making(spark, f"{mart_root}/v={batch_id}"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.plans.shop import daily_orders, stage_orders
 from lakeshore.sources.raw import SCHEMAS
-from lakeshore.streaming import stream_append_load, stream_daily_orders
+from lakeshore.streaming import loads, stream_append_load, stream_daily_orders
 
 
 def _root() -> str:
@@ -62,3 +62,26 @@ def test_stream_daily_orders_matches_batch(spark):
     expected = sorted((tuple(r) for r in daily_orders(stage_orders(df)).collect()), key=str)
     assert sorted((tuple(r) for r in out.collect()), key=str) == expected
     assert sorted((tuple(r) for r in again.collect()), key=str) == expected
+
+
+def test_state_in_one_folder_is_not_merged_again(spark, monkeypatch):
+    """The order changes are made up for the test: a repeated row, and one without date or customer."""
+    merged, logs = [], loads.order_state
+
+    def noted(*args):
+        latest, counts = logs(*args)
+        merge = counts.merge
+        counts.merge = lambda rows: merged.append(rows) or merge(rows)
+        return latest, counts
+
+    monkeypatch.setattr(loads, "order_state", noted)
+    root, t = _root(), dt.datetime
+    first = [(1, 1, dt.date(2024, 1, 1), "placed", t(2024, 1, 1, 9))] * 2 + [(2, None, None, "placed", t(2024, 1, 1, 10))]
+    moved = [(1, 1, dt.date(2024, 1, 3), "shipped", t(2024, 1, 3, 9))]
+    process, seen = loads.daily_orders_batch(spark, root), []
+    for batch, (rows, merges) in enumerate([(first, 0), (moved, 1)]):
+        process(spark.createDataFrame(rows, SCHEMAS["raw_orders"]), batch)
+        seen += rows
+        expected = daily_orders(stage_orders(spark.createDataFrame(seen, SCHEMAS["raw_orders"])))
+        assert sorted(map(str, loads.read_mart(spark, f"{root}/mart").collect())) == sorted(map(str, expected.collect()))
+        assert len(merged) == merges
