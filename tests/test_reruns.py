@@ -135,3 +135,25 @@ def test_rerun_without_paid_orders_empties_the_export(spark):
     assert export_city_metrics(spark, make("paid"), customers, day, root).count() == 1
     assert export_city_metrics(spark, make("open"), customers, day, root).count() == 0
     assert latest_city_export(spark, root).count() == 0
+
+
+def test_exports_of_several_dates_sum_the_orders_up_once(spark):
+    """The same files as by one export for each date, with a city that is missing, an order that comes twice, and no orders at all."""
+    orders = [(1, 1, "paid"), (1, 1, "paid"), (2, 2, "paid"), (3, None, "paid"), (4, 1, "open")]
+    customers, days = spark.createDataFrame([(1, "Riga"), (2, None)], "customer_id long, city string"), [dt.date(2024, 1, 1), dt.date(2024, 1, 9)]
+    for some in (orders, []):
+        read, one, several = spark.sparkContext.accumulator(0), folder(), folder()
+
+        def counted(rows):
+            for row in rows:
+                read.add(1)
+                yield row
+
+        made = spark.createDataFrame(some, "order_id long, customer_id long, status string").withColumn("amount_usd", F.lit(5).cast("decimal(10,2)"))
+        for day in days:
+            export_city_metrics(spark, made, customers, day, one)
+        watched = spark.createDataFrame(made.rdd.mapPartitions(counted), made.schema)
+        assert texts(export_city_metrics(spark, watched, customers, days, several)) == texts(spark.read.csv(f"{one}/run_date={days[-1]}", header=True))
+        assert read.value == len(some)
+        for day in days:
+            assert texts(spark.read.csv(f"{several}/run_date={day}")) == texts(spark.read.csv(f"{one}/run_date={day}"))
