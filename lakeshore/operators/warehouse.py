@@ -166,16 +166,23 @@ class Scd2Table:
         return self.spark.read.schema(fields).parquet(f"{self.root}/versions").where(F.col("run_seq") <= last.run_seq)
 
     def _open(self, last) -> DataFrame:
-        """Open versions with the run that opened them."""
-        rows = self._versions(last).where(F.col("run_seq") >= last.open_version)
-        closed = rows.where((F.col("state") == "closed") & (F.col("run_seq") > last.open_version)).select("scd_id", "opened_in")
-        return rows.where(F.col("state") == "open").select(*self.cols, "opened_in").join(closed, ["scd_id", "opened_in"], "left_anti")
+        """Open versions with the run that opened them.
+
+        The versions closed since the last whole open set are read from their own folders. Spark then knows how few they are, and need
+        not shuffle the open set to leave them out."""
+        opened = self._versions(last).where((F.col("run_seq") >= last.open_version) & (F.col("state") == "open")).select(*self.cols, "opened_in")
+        folders = [f"{self._run_path(n)}/state=closed" for n in range(last.open_version + 1, last.run_seq + 1)]
+        folders = [path for path in folders if path_exists(self.spark, path)]
+        if not folders:
+            return opened
+        closed = self.spark.read.schema(StructType.fromJson(json.loads(last.fields))).parquet(*folders).select("scd_id", "opened_in")
+        return opened.join(closed, ["scd_id", "opened_in"], "left_anti")
 
     def history(self) -> DataFrame:
         last = self._last()
         if last is None:
             raise ValueError(f"no snapshot run has been made under {self.root}")
-        return self._versions(last).where(F.col("state") == "closed").select(*self.cols).unionByName(self.current())
+        return self._versions(last).where(F.col("state") == "closed").select(*self.cols).unionByName(self._open(last).select(*self.cols))
 
     def current(self) -> DataFrame:
         last = self._last()

@@ -177,14 +177,14 @@ def orders_status_snapshot_table(spark: SparkSession, source_dir: str, warehouse
     raw = read_table(spark, source_dir, "raw_orders")
     table = Scd2Table(spark, wh.path("snapshots", "orders_snapshot"), "order_id", SNAPSHOT_COLUMNS, ["status"])
     obs = daily_observations(raw)
-    last = raw.agg(F.date_add(F.to_date(F.max("updated_at")), 1)).first()[0]
-    if last is None:
+    # The last two runs. There is no need to find each day's latest version for this.
+    days = raw.where("updated_at is not null").select(F.date_add(F.to_date("updated_at"), 1).alias("day")).distinct()
+    runs = days.select("day", F.col("day").cast("timestamp").cast("string").alias("midnight")).orderBy(F.col("day").desc()).limit(2).collect()
+    if not runs:
         return table
-    earlier = obs.where(F.col("seen_at") < timestamp_lit(last))
-    midnight = F.date_add(F.to_date("updated_at"), 1).cast("timestamp")  # no need to find each day's latest version for this
-    previous = raw.where(midnight < timestamp_lit(last)).agg(F.max(midnight).cast("string")).first()[0]
-    if previous is not None:
-        table.extend(earlier, "seen_at", previous)
+    last = runs[0].day
+    if len(runs) > 1:
+        table.extend(obs.where(F.col("seen_at") < timestamp_lit(last)), "seen_at", runs[1].midnight)
     table.run(stage_orders(raw.where(F.col("updated_at") < timestamp_lit(last))), last)
     return table
 

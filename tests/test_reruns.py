@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.json import allow_repeated_names
 from lakeshore.operators.windows import moving_average_bucketed
+from lakeshore.operators.warehouse import Scd2Table
 from lakeshore.plans import shop_warehouse as sw
 from lakeshore.plans.payloads import flatten_order_payloads, payload_json_kinds
 from lakeshore.plans.retail import export_city_metrics, latest_city_export
@@ -157,3 +158,12 @@ def test_exports_of_several_dates_sum_the_orders_up_once(spark):
         assert read.value == len(some)
         for day in days:
             assert texts(spark.read.csv(f"{several}/run_date={day}")) == texts(spark.read.csv(f"{one}/run_date={day}"))
+
+
+def test_open_versions_are_joined_only_with_closed_ones(spark):
+    history = Scd2Table(spark, folder(), "id", ["status"], ["status"])
+    history.run(spark.createDataFrame([(1, "placed"), (2, None), (None, "placed")], "id long, status string"), "2024-01-01")
+    assert "Join" not in history.current()._jdf.queryExecution().executedPlan().toString()
+    history.run(spark.createDataFrame([(1, "shipped"), (2, None)], "id long, status string"), "2024-01-02")
+    assert sorted(map(str, ((r.id, r.status) for r in history.current().collect()))) == ["(1, 'shipped')", "(2, None)", "(None, 'placed')"]
+    assert history.history().count() == 4
